@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 
 from portalpub.functions.links import Signer, sql_hmac_signer
-from portalpub.operators.portal import DryRunPortal, Transport
+from portalpub.operators.portal import DryRunPortal, FlakyDryRunPortal, Transport
 from portalpub.schemas import LINK_TTL_SECONDS, MAX_EXTRACT_BYTES
 
 
@@ -32,3 +32,6 @@ class RunSettings:
 # the portal is the deterministic dry-run stand-in.
 SAMPLE_NOW = datetime(2024, 2, 1, tzinfo=timezone.utc)
 SAMPLE_SETTINGS = RunSettings(now=SAMPLE_NOW, signer=sql_hmac_signer("test-key"))
+
+# The same rehearsal against a portal whose first attempt fails for ids ending in 0.
+FLAKY_SAMPLE_SETTINGS = replace(SAMPLE_SETTINGS, transport=FlakyDryRunPortal())
