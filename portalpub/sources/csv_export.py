@@ -44,8 +44,14 @@ WRITE_OPTIONS = {
     "compression": "none",
 }
 
-READ_OPTIONS = {**{k: v for k, v in WRITE_OPTIONS.items() if k not in ("compression", "lineSep")},
-                "multiLine": "true", "mode": "FAILFAST"}
+# Reading takes the same options, except that an empty field reads as empty text
+# (``emptyValue`` names what an empty value turns into on each side).
+READ_OPTIONS = {
+    **{k: v for k, v in WRITE_OPTIONS.items() if k not in ("compression", "lineSep", "emptyValue")},
+    "emptyValue": "",
+    "multiLine": "true",
+    "mode": "FAILFAST",
+}
 
 MANIFEST_SCHEMA = "path string, rows bigint, bytes bigint, error string"
 TOO_LARGE = "too large"
