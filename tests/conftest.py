@@ -29,6 +29,13 @@ def tables_dir(scale: str) -> str:
     return os.path.join(data_root(), scale)
 
 
+_HERE = os.path.dirname(os.path.abspath(__file__))
+# Python workers import the package and transports defined in tests by name.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [os.path.dirname(_HERE), _HERE] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+)
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = (
