@@ -111,7 +111,10 @@ def publish_spoke(
         F.lit(None).cast("timestamp").alias("last_updated_date"), F.lit(True).alias("_new"),
         *PROVIDER_VALUE_COLUMNS,
     )
-    work = pending.unionByName(fresh)
+    # Written once: every later step (calls, ledger, log) reads this instead of
+    # recomputing the provider state and the ledger joins.
+    pending.unionByName(fresh).write.mode("overwrite").parquet(f"{store_dir}/work")
+    work = spark.read.parquet(f"{store_dir}/work")
 
     need_pkg = work.where(F.col("package_id").isNull())
     made = create_packages(spark, need_pkg, transport, f"{store_dir}/package_replies", partitions)
@@ -145,6 +148,8 @@ def publish_spoke(
         F.when(touched, _ts(now)).otherwise(F.col("last_updated_date")).alias("last_updated_date"),
         (F.col("_new") | ((status == PUBLISHED) & (F.col("status") != PUBLISHED))).alias("_published_now"),
     )
+    finished.write.mode("overwrite").parquet(f"{store_dir}/finished")
+    finished = spark.read.parquet(f"{store_dir}/finished")
     next_ledger = untouched.unionByName(finished.drop("_published_now"))
     published = published_rows(finished.where("_published_now"), now)
     errors = error_rows(pkg_errors, now).unionByName(error_rows(res_errors, now))

@@ -14,6 +14,7 @@ when the cap is exceeded.
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
 
@@ -175,15 +176,39 @@ def fits_one_file(manifest: DataFrame, max_bytes: int = MAX_EXTRACT_BYTES) -> bo
     return total <= max_bytes
 
 
+def _place_file(source: str, target: str) -> int:
+    """Put the bytes of ``source`` at ``target`` without streaming them; returns the size.
+
+    An extract is never edited in place (a new export is renamed over it), so
+    on a local or shared POSIX file system a hard link stands in for a copy;
+    elsewhere the file system's own copy is used (server-side on object stores).
+    """
+    filesystem, src = _filesystem(source)
+    _, dst = _filesystem(target)
+    filesystem.create_dir(dst.rsplit("/", 1)[0], recursive=True)
+    temporary = f"{dst}.tmp-{uuid.uuid4().hex}"
+    linked = False
+    if isinstance(filesystem, pafs.LocalFileSystem):
+        try:
+            os.link(src, temporary)
+            linked = True
+        except OSError:
+            linked = False
+    if not linked:
+        filesystem.copy_file(src, temporary)
+    filesystem.move(temporary, dst)
+    return filesystem.get_file_info(dst).size
+
+
 def copy_files(copies: DataFrame, partitions: int) -> DataFrame:
-    """Copy ``source`` to ``target`` for each row of ``copies``, in parallel on
-    executors; returns ``copies`` plus ``bytes`` copied."""
+    """Place ``source`` at ``target`` for each row of ``copies``, in parallel on
+    executors; returns ``copies`` plus the ``bytes`` of each target."""
     schema = T.StructType(copies.schema.fields + [T.StructField("bytes", T.LongType(), True)])
 
-    def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = pdf.copy()
-            out["bytes"] = [_join_files([s], t) for s, t in zip(pdf["source"], pdf["target"])]
+            out["bytes"] = [_place_file(s, t) for s, t in zip(pdf["source"], pdf["target"])]
             yield out
 
-    return copies.repartition(partitions).mapInPandas(copy, schema)
+    return copies.repartition(partitions).mapInPandas(place, schema)
