@@ -231,6 +231,8 @@ def publish_with_retries(
         failed = made.where(F.col("id").isNull()).unionByName(res.where(F.col("id").isNull()), allowMissingColumns=True)
         round_errors = audit.error_rows(failed, settings.now)
         errors = round_errors if errors is None else errors.unionByName(round_errors)
+        if state.where(F.col("package_id").isNull() | F.col("resource_id").isNull()).isEmpty():
+            break
     audit.append_audit(errors, f"{run}/audit_log")
     ids = state.select("package_name", F.col("package_id").alias("_pkg"), F.col("resource_id").alias("_rid"))
     named = table.withColumn("package_name", names.package_name()).join(ids, on="package_name", how="left")

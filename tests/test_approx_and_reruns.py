@@ -96,3 +96,35 @@ def test_rerun_of_a_finished_spoke_run_calls_nothing(spark, sf001, tmp_path):
     again = spoke_jobs.publish_spoke(spark, str(folder), replace(SAMPLE_SETTINGS, transport=Counting()))
     assert spark_rows(again)[1] == spark_rows(ledger)[1]
     assert not calls
+
+
+@dataclass(frozen=True)
+class RefusingPortal(DryRunPortal):
+    """Fails the test if any call is made."""
+
+    def __call__(self, action, body, attempt=1):
+        raise AssertionError(f"unexpected call {action}")
+
+
+def test_rerun_of_a_finished_batch_publish_calls_nothing(spark, sf001, tmp_path):
+    first = publish_jobs.publish_datasets(spark, sf001)
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    first.write.parquet(str(folder / "registry.parquet"))
+    for name in ("publish_requests", "table_listing", "view_listing", "service_requests"):
+        os.symlink(os.path.join(sf001, f"{name}.parquet"), folder / f"{name}.parquet")
+    again = publish_jobs.publish_datasets(spark, str(folder), replace(SAMPLE_SETTINGS, transport=RefusingPortal()))
+    assert spark_rows(again)[1] == spark_rows(first)[1]
+
+
+def test_registry_scan_rejects_a_changed_schema(spark, tmp_path):
+    import pytest
+
+    from portalpub.sources.tables import SchemaMismatch, registry_scan
+
+    path = str(tmp_path / "registry.parquet")
+    # A made-up registry missing resource_id and storing status as a number.
+    spark.createDataFrame([("p", 1)], "package_id string, status int").write.parquet(path)
+    with pytest.raises(SchemaMismatch) as err:
+        registry_scan(spark, path)
+    assert "missing column resource_id" in str(err.value) and "status is int" in str(err.value)
