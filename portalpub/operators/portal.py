@@ -34,6 +34,10 @@ RESOURCE_UPDATE = "resource_update"
 
 Transport = Callable[[str, dict, int], tuple]
 
+# Default number of partitions (and so of concurrent connections) calling the
+# portal; the cluster's size must not decide how hard the portal is hit.
+DEFAULT_CALL_PARTITIONS = 16
+
 
 def _md5(text: str) -> str:
     return hashlib.md5(text.encode("utf-8")).hexdigest()
@@ -125,10 +129,17 @@ REPLY_FIELDS = [
 
 def _caller(action: str, transport: Transport, body_col: str, attempt_col: str | None):
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyspark import TaskContext
+
+        context = TaskContext.get()
+        # A re-run task may have sent some of its calls already: mark them as repeats.
+        repeated = context is not None and context.attemptNumber() > 0
         for pdf in batches:
             statuses, replies = [], []
             for i, body in enumerate(pdf[body_col]):
                 attempt = 1 if attempt_col is None else int(pdf[attempt_col].iloc[i])
+                if repeated:
+                    attempt = max(attempt, 2)
                 if body is None:
                     statuses.append(None)
                     replies.append(None)
@@ -157,11 +168,12 @@ def call_portal(
     """Send one ``action`` per row of ``calls`` and return the rows with
     ``http_status``, ``reply``, ``id`` (from the reply) and ``error``.
 
-    The partition count caps the number of concurrent connections. Replies
+    The partition count caps the number of concurrent connections
+    (``DEFAULT_CALL_PARTITIONS`` unless given). Replies
     are stored at ``store_path`` and read back, so the calls run exactly once
     per successful task.
     """
-    n = partitions or spark.sparkContext.defaultParallelism
+    n = partitions or min(spark.sparkContext.defaultParallelism, DEFAULT_CALL_PARTITIONS)
     schema = T.StructType(calls.schema.fields + REPLY_FIELDS)
     replied = calls.repartition(n).mapInPandas(_caller(action, transport, body_col, attempt_col), schema)
     replied.write.mode("overwrite").parquet(store_path)
