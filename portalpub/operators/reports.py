@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from portalpub.functions.json_fields import reply_id
 from portalpub.functions.names import key_unsafe, package_name
-from portalpub.operators.changes import current_state
+from portalpub.operators.changes import current_state, dedup_writes, with_previous_write
 from portalpub.schemas import KEY, PROVIDER_VALUE_COLUMNS, PUBLISHED, REFRESH_PREFIX, REGISTRY_COLUMNS
 
 
@@ -225,3 +225,35 @@ def link_age_quantiles(resource_log: DataFrame, now: datetime, accuracy: int = 1
         F.col("_q")[1].cast("double").alias("p90"),
         F.col("_q")[2].cast("double").alias("p99"),
     )
+
+
+def oversized_sources(registry: DataFrame, tables: DataFrame, max_bytes: int) -> DataFrame:
+    """Registered tables whose catalog size already exceeds the single-extract cap.
+
+    A CSV extract is never smaller than the stored table's data in practice, so
+    these cannot be exported as one file and need part files instead.
+    """
+    keys = registry.select(*KEY).distinct()
+    listed = tables.select(
+        "database_name", "schema_name", F.col("name").alias("table_name"), "bytes", "rows"
+    ).where(F.col("bytes") > max_bytes)
+    return keys.join(listed, on=KEY, how="inner")
+
+
+def key_history(log: DataFrame, key: list[str], value_cols: list[str], link_col: str = "presigned_url") -> DataFrame:
+    """Per key of a version log: writes, deletes, re-adds, link changes, first and
+    last source time, and whether the key is present now. Replays count once."""
+    writes = dedup_writes(log.select(*key, *value_cols, "seq", "deleted", "written_at"))
+    scanned = with_previous_write(writes, key, ["deleted", link_col])
+    prev = F.col("prev")
+    readd = ~F.col("deleted") & prev.isNotNull() & prev["deleted"]
+    link_change = ~F.col("deleted") & prev.isNotNull() & ~prev["deleted"] & ~F.col(link_col).eqNullSafe(prev[link_col])
+    return scanned.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("writes"),
+        F.count(F.when(F.col("deleted"), 1)).alias("deletes"),
+        F.count(F.when(readd, 1)).alias("re_adds"),
+        F.count(F.when(link_change, 1)).alias("link_changes"),
+        F.min("written_at").alias("first_written_at"),
+        F.max("written_at").alias("last_written_at"),
+        (~F.max(F.struct("seq", "deleted"))["deleted"]).alias("present"),
+    )

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from portalpub.operators import reports
 from portalpub.plans.common import load
 from portalpub.plans.registry_jobs import registry
+from portalpub.schemas import MAX_EXTRACT_BYTES
 from portalpub.sources import catalog
 
 # The database and schema the sample table picker narrows to.
@@ -64,3 +66,16 @@ SELECT created_on, name, database_name, schema_name, kind FROM (
 WHERE NOT EXISTS (SELECT 1 FROM registry r WHERE r.database_name = l.database_name
                   AND r.schema_name = l.schema_name AND r.table_name = l.name)
 """
+
+
+def oversized_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered tables whose listed size exceeds the single-extract cap of 5 GiB."""
+    return reports.oversized_sources(registry(spark, tables_dir), load(spark, tables_dir, "table_listing"), MAX_EXTRACT_BYTES)
+
+
+OVERSIZED_SOURCES_SQL = """
+SELECT k.database_name, k.schema_name, k.table_name, t.bytes, t.rows
+FROM (SELECT DISTINCT database_name, schema_name, table_name FROM registry) k
+JOIN table_listing t ON t.database_name = k.database_name AND t.schema_name = k.schema_name AND t.name = k.table_name
+WHERE t.bytes > 5368709120
+"""

@@ -173,3 +173,23 @@ SELECT resource_id, table_name, to_timestamp(expires) AS expires_at, seq FROM (
   FROM (SELECT *, regexp_extract(presigned_url, '[?&]expires=([^&#]*)', 1) AS e FROM {_RES_NEW_SQL}))
 WHERE expires <= {_NOW_EPOCH}
 """
+
+
+def provider_key_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn of each provider table key: writes, deletes, re-adds and link changes."""
+    return reports.key_history(provider_log(spark, tables_dir), KEY, PROVIDER_VALUE_COLUMNS)
+
+
+PROVIDER_KEY_HISTORY_SQL = f"""
+SELECT {_KEY_SQL}, count(*) AS writes, count(*) FILTER (WHERE deleted) AS deletes,
+  count(*) FILTER (WHERE NOT deleted AND p_seq IS NOT NULL AND p_deleted) AS re_adds,
+  count(*) FILTER (WHERE NOT deleted AND p_seq IS NOT NULL AND NOT p_deleted
+                   AND presigned_url IS DISTINCT FROM p_url) AS link_changes,
+  min(written_at) AS first_written_at, max(written_at) AS last_written_at,
+  NOT arg_max(deleted, seq) AS present
+FROM (
+  SELECT *, lag(seq) OVER w AS p_seq, lag(deleted) OVER w AS p_deleted, lag(presigned_url) OVER w AS p_url
+  FROM (SELECT DISTINCT * FROM provider_versions)
+  WINDOW w AS (PARTITION BY {_KEY_SQL} ORDER BY seq))
+GROUP BY ALL
+"""

@@ -33,6 +33,8 @@ PAIRS = [
     (ch.provider_current_state, ch.PROVIDER_CURRENT_STATE_SQL),
     (ch.provider_changes_between, ch.PROVIDER_CHANGES_BETWEEN_SQL),
     (ch.expired_provider_links, ch.EXPIRED_PROVIDER_LINKS_SQL),
+    (ch.provider_key_history, ch.PROVIDER_KEY_HISTORY_SQL),
+    (cj.oversized_sources, cj.OVERSIZED_SOURCES_SQL),
     (aj.response_ids, aj.RESPONSE_IDS_SQL),
     (aj.error_records, aj.ERROR_RECORDS_SQL),
     (aj.portal_call_outcomes, aj.PORTAL_CALL_OUTCOMES_SQL),
