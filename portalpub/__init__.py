@@ -15,4 +15,13 @@ Subpackages:
 * ``streaming`` - Structured Streaming consumers of version logs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions and classes of this package that run in Python workers (portal
+# transports, per-partition callers, signers) are pickled by value, so the
+# executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
