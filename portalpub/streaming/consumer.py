@@ -9,7 +9,12 @@ stream. Each micro-batch in ``foreachBatch``:
    included) with one aggregation;
 3. hands the batch to a handler, which writes its outputs under a folder
    named by the batch id;
-4. writes the new state under a folder named by the batch id.
+4. writes the new images of the keys it touched as a delta named by the batch
+   id, and every ``compact_every`` batches a full snapshot instead.
+
+The state before a batch is the latest snapshot folded with the deltas
+after it; images are ordered by ``seq``, so folding is a ``max`` per key and
+a batch writes only what it changed.
 
 Everything a batch writes is named by its id and overwritten on replay, and
 the state a batch starts from is the latest one of a lower id, so a batch
@@ -105,6 +110,7 @@ class VersionLogConsumer:
         handler: Handler | None = None,
         max_files_per_trigger: int | None = None,
         clock: Callable[[], datetime] | None = None,
+        compact_every: int = 16,
     ):
         self.spark = spark
         self.source = source
@@ -115,6 +121,7 @@ class VersionLogConsumer:
         self.handler = handler
         self.max_files_per_trigger = max_files_per_trigger
         self.clock = clock or (lambda: datetime.now(timezone.utc))
+        self.compact_every = compact_every
         self.handled: list[int] = []
 
     @property
@@ -142,17 +149,37 @@ class VersionLogConsumer:
         fields = [self.schema[k] for k in self.key] + [T.StructField("image", image_type)]
         return self.spark.createDataFrame([], T.StructType(fields))
 
-    def state_before(self, batch_id: int) -> DataFrame:
-        earlier = [b for b in committed_batches(self.state_dir) if b < batch_id]
-        if not earlier:
+    @property
+    def _full_dir(self) -> str:
+        return f"{self.state_dir}/full"
+
+    @property
+    def _delta_dir(self) -> str:
+        return f"{self.state_dir}/delta"
+
+    def _layers(self, batch_id: int | None) -> tuple[int | None, list[int]]:
+        """The latest snapshot before ``batch_id`` and the deltas written after it."""
+        below = (lambda b: True) if batch_id is None else (lambda b: b < batch_id)
+        fulls = [b for b in committed_batches(self._full_dir) if below(b)]
+        base = fulls[-1] if fulls else None
+        deltas = [b for b in committed_batches(self._delta_dir) if below(b) and (base is None or b > base)]
+        return base, deltas
+
+    def state_before(self, batch_id: int | None) -> DataFrame:
+        """Per key the latest image written by batches before ``batch_id`` (all batches if None)."""
+        base, deltas = self._layers(batch_id)
+        paths = ([f"{self._full_dir}/batch={base}"] if base is not None else []) + [
+            f"{self._delta_dir}/batch={d}" for d in deltas
+        ]
+        if not paths:
             return self._empty_state()
-        return self.spark.read.parquet(f"{self.state_dir}/batch={earlier[-1]}")
+        layers = self.spark.read.parquet(*paths)
+        if len(paths) == 1:
+            return layers
+        return layers.groupBy(*self.key).agg(F.max("image").alias("image"))
 
     def latest_state(self) -> DataFrame:
-        done = committed_batches(self.state_dir)
-        if not done:
-            return self._empty_state()
-        return self.spark.read.parquet(f"{self.state_dir}/batch={done[-1]}")
+        return self.state_before(None)
 
     def live_rows(self) -> DataFrame:
         """Present rows of the latest state: key, value columns and seq."""
@@ -195,7 +222,11 @@ class VersionLogConsumer:
                     scratch_dir=f"{self.base_dir}/scratch/batch={batch_id}",
                 )
             )
-        new_state.write.mode("overwrite").parquet(f"{self.state_dir}/batch={batch_id}")
+        base, deltas = self._layers(batch_id)
+        if base is None or len(deltas) + 1 >= self.compact_every:
+            new_state.write.mode("overwrite").parquet(f"{self._full_dir}/batch={batch_id}")
+        else:
+            merged.write.mode("overwrite").parquet(f"{self._delta_dir}/batch={batch_id}")
         self.handled.append(batch_id)
 
     def start(self, available_now: bool = True, processing_time: str = "1 minute") -> StreamingQuery:

@@ -53,7 +53,7 @@ def test_consumer_many_batches_and_restart(spark, sf001):
         batch.changes(["resource_id"], ["presigned_url", "table_name"]).write.mode("overwrite").parquet(batch.out_dir)
 
     first = VersionLogConsumer(spark, folder, schema, ["resource_id"], ["presigned_url", "table_name"], base, count,
-                               max_files_per_trigger=4)
+                               max_files_per_trigger=4, compact_every=8)
     first.run_available()
     assert len(handled) == 2
     # A restart from the same checkpoint with no new files runs no batch.
@@ -70,7 +70,7 @@ def test_independent_consumers_on_one_log(spark, sf001):
     folder = _split_log(log, 3)
     schema = spark.read.parquet(log).schema
     one = VersionLogConsumer(spark, folder, schema, ["resource_id"], ["presigned_url", "table_name"],
-                             tempfile.mkdtemp(prefix="c1-"), max_files_per_trigger=1)
+                             tempfile.mkdtemp(prefix="c1-"), max_files_per_trigger=1, compact_every=2)
     two = VersionLogConsumer(spark, folder, schema, ["resource_id"], ["presigned_url", "table_name"],
                              tempfile.mkdtemp(prefix="c2-"))
     one.run_available()
