@@ -310,8 +310,11 @@ def publish_datasets(spark: SparkSession, tables_dir: str, settings: RunSettings
         before.where(F.col("resource_id").isNull() & F.col("_ok")).groupBy("package_id").agg(F.min("table_name").alias("table_name")),
         on="package_id", how="inner",
     )
-    failures = made.where(F.col("id").isNull()).select("http_status", "reply").unionByName(
-        res.where(F.col("id").isNull()).select("http_status", "reply")
+    # One ERROR row per failed call: calls were made per package name and per package id.
+    failures = (
+        made.where(F.col("id").isNull() & F.col("package_name").isNotNull())
+        .dropDuplicates(["package_name"]).select("http_status", "reply")
+        .unionByName(res.where(F.col("id").isNull()).dropDuplicates(["package_id"]).select("http_status", "reply"))
     )
     log_rows = audit.published_rows(newly, settings.now).unionByName(audit.error_rows(failures, settings.now))
     audit.append_audit(log_rows, f"{run}/audit_log")
