@@ -51,8 +51,8 @@ def completion_row(spark: SparkSession, marker: str, now: datetime) -> DataFrame
 
 
 def day_of(col: str = "dt") -> Column:
-    """UTC calendar date of a timestamp (the session time zone is UTC)."""
-    return F.to_date(F.col(col))
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(col)) / F.lit(86400)).cast("int"))
 
 
 def is_refresh() -> Column:

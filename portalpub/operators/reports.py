@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portalpub.functions.json_fields import reply_id
+from portalpub.operators.audit import day_of
 from portalpub.functions.names import key_unsafe, package_name
 from portalpub.operators.changes import current_state, dedup_writes, with_previous_write
 from portalpub.schemas import KEY, PROVIDER_VALUE_COLUMNS, PUBLISHED, REFRESH_PREFIX, REGISTRY_COLUMNS
@@ -98,7 +99,7 @@ def portal_call_outcomes(replies: DataFrame) -> DataFrame:
     """Calls per action and day with how many returned an id, failed or timed out."""
     has_id = reply_id("body").isNotNull()
     return (
-        replies.groupBy(F.to_date("sent_at").alias("day"), "action")
+        replies.groupBy(day_of("sent_at").alias("day"), "action")
         .agg(
             F.count(F.lit(1)).alias("calls"),
             F.count(F.when(has_id, 1)).alias("succeeded"),

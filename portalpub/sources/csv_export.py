@@ -40,6 +40,7 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
     "timestampNTZFormat": TIMESTAMP_FORMAT,
+    "timeZone": "UTC",
     "encoding": "UTF-8",
     "lineSep": "\n",
     "compression": "none",
