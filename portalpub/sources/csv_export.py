@@ -113,6 +113,13 @@ def _join_files(sources: list[str], target: str, chunk: int = 1 << 22) -> int:
     return written
 
 
+def _remove_folder(path: str) -> None:
+    """Remove a staging folder this module created (never a caller's path)."""
+    filesystem, folder = _filesystem(path)
+    if filesystem.get_file_info(folder).type == pafs.FileType.Directory:
+        filesystem.delete_dir(folder)
+
+
 def _run_on_executor(spark: SparkSession, jobs: pd.DataFrame, fn, schema: str) -> DataFrame:
     """Run ``fn`` over rows of a small task list on executors, one task per row."""
     n = max(len(jobs), 1)
@@ -136,21 +143,26 @@ def export_csv(
     """Export ``df`` as one CSV file at ``target``; returns a one-row manifest
     (path, rows, bytes, error). Over ``max_bytes`` nothing is replaced and the
     error is ``too large``."""
+    made_staging = staging is None
     staging = staging or f"{target}.parts-{uuid.uuid4().hex}"
-    write_parts(df, staging)
-    parts = list_parts(staging)
-    total = sum(size for _, size in parts)
-    if total > max_bytes:
-        return spark.createDataFrame([(target, None, None, TOO_LARGE)], MANIFEST_SCHEMA)
-    rows = df.count()
-    sources = [p for p, _ in parts]
-
-    def join(pdf: pd.DataFrame) -> pd.DataFrame:
-        size = _join_files(sources, str(pdf["target"].iloc[0]))
-        return pd.DataFrame({"path": [str(pdf["target"].iloc[0])], "bytes": [size]})
-
-    joined = _run_on_executor(spark, pd.DataFrame({"target": [target]}), join, "path string, bytes bigint").collect()
-    return spark.createDataFrame([(target, rows, joined[0]["bytes"], None)], MANIFEST_SCHEMA)
+    try:
+        write_parts(df, staging)
+        parts = list_parts(staging)
+        total = sum(size for _, size in parts)
+        if total > max_bytes:
+            return spark.createDataFrame([(target, None, None, TOO_LARGE)], MANIFEST_SCHEMA)
+        rows = df.count()
+        sources = [p for p, _ in parts]
+
+        def join(pdf: pd.DataFrame) -> pd.DataFrame:
+            size = _join_files(sources, str(pdf["target"].iloc[0]))
+            return pd.DataFrame({"path": [str(pdf["target"].iloc[0])], "bytes": [size]})
+
+        joined = _run_on_executor(spark, pd.DataFrame({"target": [target]}), join, "path string, bytes bigint").collect()
+        return spark.createDataFrame([(target, rows, joined[0]["bytes"], None)], MANIFEST_SCHEMA)
+    finally:
+        if made_staging:
+            _remove_folder(staging)
 
 
 def export_csv_parts(spark: SparkSession, df: DataFrame, folder: str, max_bytes: int = MAX_EXTRACT_BYTES) -> DataFrame:
