@@ -70,12 +70,12 @@ def publish_status_summary(registry: DataFrame) -> DataFrame:
     )
 
 
-def expired_links(registry: DataFrame, audit: DataFrame, now: datetime, ttl: int) -> DataFrame:
-    """Published resources whose last signed link is older than ``ttl`` seconds, or unknown.
+def last_signed(registry: DataFrame, audit: DataFrame) -> DataFrame:
+    """Per published resource id: the smallest package id of its rows and when its link
+    was last signed (its latest REFRESH row, else the latest log row of its package).
 
-    A link was last signed at the latest REFRESH row of the resource, else at
-    the latest log row of its package. The log is reduced to one row per id
-    before the join, so its hot markers never meet the registry.
+    The log is reduced to one row per id before the joins, so its hot markers
+    never meet the registry.
     """
     last = audit.where(F.col("packageid").isNotNull()).groupBy("packageid").agg(
         F.max(F.when(F.col("table_name").startswith(REFRESH_PREFIX), F.col("dt"))).alias("last_refresh"),
@@ -87,10 +87,27 @@ def expired_links(registry: DataFrame, audit: DataFrame, now: datetime, ttl: int
     by_resource = last.select(F.col("packageid").alias("resource_id"), "last_refresh")
     by_package = last.select(F.col("packageid").alias("package_id"), "last_any")
     joined = rows.join(by_resource, on="resource_id", how="left").join(by_package, on="package_id", how="left")
-    per_resource = joined.groupBy("resource_id").agg(
+    return joined.groupBy("resource_id").agg(
         F.min("package_id").alias("package_id"),
         F.coalesce(F.max("last_refresh"), F.max("last_any")).alias("last_signed_at"),
     )
+
+
+def expiring_links(registry: DataFrame, audit: DataFrame, now: datetime, ttl: int, horizon: int) -> DataFrame:
+    """Published resources whose last signed link is still valid at ``now`` but
+    expires within ``horizon`` seconds."""
+    expires = F.col("last_signed_at") + F.make_dt_interval(secs=F.lit(ttl))
+    at = F.lit(now).cast("timestamp")
+    return (
+        last_signed(registry, audit)
+        .withColumn("expires_at", expires)
+        .where((F.col("expires_at") > at) & (F.col("expires_at") <= at + F.make_dt_interval(secs=F.lit(horizon))))
+    )
+
+
+def expired_links(registry: DataFrame, audit: DataFrame, now: datetime, ttl: int) -> DataFrame:
+    """Published resources whose last signed link is older than ``ttl`` seconds, or unknown."""
+    per_resource = last_signed(registry, audit)
     limit = F.lit(now).cast("timestamp") - F.make_dt_interval(secs=F.lit(ttl))
     return per_resource.where(F.col("last_signed_at").isNull() | (F.col("last_signed_at") <= limit))
 

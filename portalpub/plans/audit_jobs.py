@@ -164,6 +164,32 @@ WHERE last_signed_at IS NULL OR last_signed_at <= {NOW_SQL} - INTERVAL 604800 SE
 """
 
 
+# How far ahead the sample expiry report looks, in seconds (two days).
+SAMPLE_EXPIRY_HORIZON = 172800
+
+
+def expiring_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published resources whose link expires within the next two days."""
+    return reports.expiring_links(
+        registry(spark, tables_dir), audit_log(spark, tables_dir), SAMPLE_NOW, LINK_TTL_SECONDS, SAMPLE_EXPIRY_HORIZON
+    )
+
+
+EXPIRING_LINKS_SQL = f"""
+WITH p AS (SELECT resource_id, package_id FROM registry WHERE status = 'PUBLISHED' AND resource_id IS NOT NULL),
+r AS (SELECT packageid, max(dt) AS last_refresh FROM audit_log WHERE starts_with(table_name, 'REFRESH: ') GROUP BY packageid),
+a AS (SELECT packageid, max(dt) AS last_any FROM audit_log GROUP BY packageid),
+per AS (
+  SELECT p.resource_id, min(p.package_id) AS package_id,
+    coalesce(max(r.last_refresh), max(a.last_any)) AS last_signed_at
+  FROM p LEFT JOIN r ON r.packageid = p.resource_id LEFT JOIN a ON a.packageid = p.package_id
+  GROUP BY p.resource_id)
+SELECT resource_id, package_id, last_signed_at, last_signed_at + INTERVAL 604800 SECOND AS expires_at FROM per
+WHERE last_signed_at + INTERVAL 604800 SECOND > {NOW_SQL}
+  AND last_signed_at + INTERVAL 604800 SECOND <= {NOW_SQL} + INTERVAL 172800 SECOND
+"""
+
+
 def audit_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append a published row for every published package the log does not record yet.
 

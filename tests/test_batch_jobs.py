@@ -44,6 +44,7 @@ PAIRS = [
     (aj.error_summary, aj.ERROR_SUMMARY_SQL),
     (aj.refresh_run_gaps, aj.REFRESH_RUN_GAPS_SQL),
     (aj.expired_links, aj.EXPIRED_LINKS_SQL),
+    (aj.expiring_links, aj.EXPIRING_LINKS_SQL),
     (aj.audit_log_append, aj.AUDIT_LOG_APPEND_SQL),
     (aj.audit_log_partition, aj.AUDIT_LOG_PARTITION_SQL),
     (aj.flatten_json_array, aj.FLATTEN_JSON_ARRAY_SQL),
