@@ -78,3 +78,28 @@ def test_days_and_extract_times_do_not_follow_the_session_zone(spark, sf001, tmp
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert shifted == utc
     assert "2024-01-02 23:30:00.000000" in text
+
+
+def test_expiring_links_window(spark):
+    from datetime import datetime, timezone
+
+    from portalpub.operators import reports
+
+    now = datetime(2024, 2, 1, tzinfo=timezone.utc)
+    cols = ["package_id", "notes", "accesslevel", "contact_name", "contact_email", "rights", "accrualperiodicity",
+            "tag_string", "owner_org", "database_name", "schema_name", "table_name", "status", "resource_id"]
+    # Made-up registry and log rows: r1 signed 6 days ago, r2 4.75 days ago, r3 8 days ago, r4 only published.
+    reg = spark.createDataFrame(
+        [tuple(f"p{i}" if c == "package_id" else f"r{i}" if c == "resource_id" else "PUBLISHED" if c == "status" else "x"
+               for c in cols) for i in (1, 2, 3, 4)],
+        ", ".join(f"{c} string" for c in cols),
+    )
+    log = spark.createDataFrame(
+        [("2024-01-26 00:00:00", "r1", "REFRESH: x"), ("2024-01-27 06:00:00", "r2", "REFRESH: x"),
+         ("2024-01-24 00:00:00", "r3", "REFRESH: x"), ("2024-01-26 12:00:00", "p4", "x")],
+        "dt string, packageid string, table_name string",
+    ).withColumn("dt", F.col("dt").cast("timestamp"))
+    soon = {r["resource_id"] for r in reports.expiring_links(reg, log, now, 604800, 172800).collect()}
+    gone = {r["resource_id"] for r in reports.expired_links(reg, log, now, 604800).collect()}
+    assert soon == {"r1", "r4"}
+    assert gone == {"r3"}
