@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from portalpub.operators import changes, reports
 from portalpub.plans.common import EXPIRES_EPOCH, change_rows_sql, latest_sql, load

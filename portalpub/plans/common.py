@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,4 +88,3 @@ SELECT {n_cols}, 'INSERT', true FROM {old} o JOIN {new} n ON {on} WHERE {diff}
 """
 
 
-PROVIDER_VALUES = PROVIDER_VALUE_COLUMNS

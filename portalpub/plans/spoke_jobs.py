@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portalpub.operators import audit, publishing, reports, spoke
-from portalpub.plans.common import NOW_SQL, PACKAGE_NAME_SQL, distinct_sql, latest_sql, load
+from portalpub.plans.common import NOW_SQL, PACKAGE_NAME_SQL, latest_sql, load
 from portalpub.schemas import AUDIT_SCHEMA, KEY, LEDGER_COLUMNS, PROVIDER_COLUMNS, PROVIDER_VALUE_COLUMNS
 from portalpub.session import new_run_dir
 from portalpub.settings import SAMPLE_SETTINGS, RunSettings
@@ -184,4 +184,3 @@ WHERE led.done IS NULL OR st.table_name IS NULL OR NOT led.done
 """
 
 
-PROVIDER_STATE_COLUMNS = PROVIDER_COLUMNS

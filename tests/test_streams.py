@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, spark_rows
 from portalpub.operators.changes import current_state
-from portalpub.settings import SAMPLE_SETTINGS
 from portalpub.streaming import jobs as sj
 from portalpub.streaming.consumer import VersionLogConsumer
 
