@@ -57,6 +57,17 @@ def export_round_trip(spark: SparkSession, tables_dir: str, settings: RunSetting
     return csv_export.read_csv_extract(spark, target, df.schema)
 
 
+# What reading an extract back gives: the table's values, nested photo_urls as
+# JSON text, and a text equal to the NULL marker read as NULL.
+EXPORT_ROUND_TRIP_SQL = """
+SELECT case_id, opened_at, closed_at, category,
+  CASE WHEN description = '\\N' THEN NULL ELSE description END AS description,
+  street_address, ward, latitude, longitude, fee, labels_json,
+  CAST(to_json(photo_urls) AS VARCHAR) AS photo_urls, status
+FROM service_requests
+"""
+
+
 def export_tables(
     spark: SparkSession,
     keys: DataFrame,

@@ -18,6 +18,7 @@ PAIRS = [
     (sj.shared_resource_ids, sj.SHARED_RESOURCE_IDS_SQL),
     (sj.ledger_provider_drift, sj.LEDGER_PROVIDER_DRIFT_SQL),
     (pj.refresh_links, pj.REFRESH_LINKS_SQL),
+    (pj.export_round_trip, pj.EXPORT_ROUND_TRIP_SQL),
     (pj.publish_with_retries, pj.PUBLISH_WITH_RETRIES_SQL),
     (pj.publish_datasets, pj.PUBLISH_DATASETS_SQL),
 ]
