@@ -103,3 +103,22 @@ def test_expiring_links_window(spark):
     gone = {r["resource_id"] for r in reports.expired_links(reg, log, now, 604800).collect()}
     assert soon == {"r1", "r4"}
     assert gone == {"r3"}
+
+
+def test_http_portal_looks_up_a_repeated_creation_first():
+    from portalpub.operators.portal import HttpPortal
+
+    sent = []
+
+    class Recording(HttpPortal):
+        def _post(self, action, body):
+            sent.append(action)
+            return (200, '{"result": {"id": "known"}}') if action == "package_show" else (201, "{}")
+
+    # Made-up endpoint and key for the test; nothing is sent anywhere.
+    portal = Recording("https://portal.invalid", lambda: "not-a-key")
+    portal("package_create", {"name": "db_s_t"}, 1)
+    assert sent == ["package_create"]
+    sent.clear()
+    status, text = portal("package_create", {"name": "db_s_t"}, 2)
+    assert sent == ["package_show"] and "known" in text
