@@ -128,3 +128,24 @@ def test_registry_scan_rejects_a_changed_schema(spark, tmp_path):
     with pytest.raises(SchemaMismatch) as err:
         registry_scan(spark, path)
     assert "missing column resource_id" in str(err.value) and "status is int" in str(err.value)
+
+
+def test_idle_daily_refresh_logs_only_its_completion(spark, sf001, tmp_path):
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    registry = spark.read.parquet(os.path.join(sf001, "registry.parquet"))
+    registry.where(F.col("status") != "PUBLISHED").write.parquet(str(folder / "registry.parquet"))
+    rows = publish_jobs.refresh_links(spark, str(folder)).collect()
+    assert [(r["packageid"], r["table_name"]) for r in rows] == [("SCHEDULED REFRESH", "COMPLETE")]
+
+
+def test_idle_resource_stream_writes_nothing(spark, sf001, tmp_path):
+    from portalpub.streaming import jobs as stream_jobs
+
+    log = spark.read.parquet(os.path.join(sf001, "resource_versions.parquet"))
+    source = str(tmp_path / "log")
+    log.where(F.lit(False)).write.parquet(source)
+    consumer = stream_jobs.resource_refresh_consumer(spark, source, str(tmp_path / "consumer"))
+    consumer.run_available()
+    assert consumer.handled == []
+    assert consumer.outputs("dt timestamp, packageid string, table_name string").count() == 0
