@@ -29,6 +29,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyarrow import fs as pafs
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -196,11 +197,17 @@ class VersionLogConsumer:
             .where(F.col("_applied").isNull() | (F.col("seq") > F.col("_applied")))
             .drop("_applied")
         )
-        staged = f"{self.base_dir}/fresh/batch={batch_id}"
-        fresh.write.mode("overwrite").parquet(staged)
-        fresh = spark.read.parquet(staged)
-        if fresh.isEmpty():
-            return
+        # Kept for the batch's several uses; the source files are immutable, so
+        # a lost executor's share is recomputed from them.
+        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if not fresh.isEmpty():
+                self._apply(fresh, prev, batch_id)
+        finally:
+            fresh.unpersist()
+
+    def _apply(self, fresh: DataFrame, prev: DataFrame, batch_id: int) -> None:
+        spark = self.spark
         touched = fresh.groupBy(*self.key).agg(F.max(self._image()).alias("_new"))
         before = prev.join(touched.select(*self.key), on=self.key, how="inner")
         merged = (
