@@ -10,7 +10,7 @@ Row shapes (``dt``, ``packageid``, ``table_name``):
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,7 +102,10 @@ def error_summary(audit: DataFrame) -> DataFrame:
 def refresh_run_gaps(spark: SparkSession, audit: DataFrame, first: date, last: date, marker: str) -> DataFrame:
     """Days in ``[first, last]`` with no completion row of ``marker``, with that day's
     ERROR and REFRESH row counts."""
-    per_day = audit.groupBy(day_of().alias("day")).agg(
+    start = datetime(first.year, first.month, first.day, tzinfo=timezone.utc)
+    end = datetime(last.year, last.month, last.day, tzinfo=timezone.utc) + timedelta(days=1)
+    window = (F.col("dt") >= F.lit(start).cast("timestamp")) & (F.col("dt") < F.lit(end).cast("timestamp"))
+    per_day = audit.where(window).groupBy(day_of().alias("day")).agg(
         F.max((F.col("packageid") == marker) & (F.col("table_name") == COMPLETE)).alias("_done"),
         F.count(F.when(F.col("packageid") == ERROR, 1)).alias("errors"),
         F.count(F.when(is_refresh(), 1)).alias("refreshes"),
