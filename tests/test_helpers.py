@@ -122,3 +122,11 @@ def test_http_portal_looks_up_a_repeated_creation_first():
     sent.clear()
     status, text = portal("package_create", {"name": "db_s_t"}, 2)
     assert sent == ["package_show"] and "known" in text
+
+
+def test_command_line_runs_a_job(spark, sf001, tmp_path):
+    from portalpub.__main__ import main
+
+    out = str(tmp_path / "daily")
+    main(["portalpub.plans.audit_jobs:refresh_counts_daily", sf001, out])
+    assert spark.read.parquet(out).count() > 0
