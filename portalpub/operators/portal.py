@@ -164,18 +164,26 @@ def call_portal(
     body_col: str = "body",
     attempt_col: str | None = None,
     partitions: int | None = None,
+    ordered_by: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Send one ``action`` per row of ``calls`` and return the rows with
     ``http_status``, ``reply``, ``id`` (from the reply) and ``error``.
 
     The partition count caps the number of concurrent connections
-    (``DEFAULT_CALL_PARTITIONS`` unless given). Replies
+    (``DEFAULT_CALL_PARTITIONS`` unless given). With ``ordered_by`` =
+    (target column, order column), calls to one target are sent by one task
+    in that order, so the last call a target gets is its newest. Replies
     are stored at ``store_path`` and read back, so the calls run exactly once
     per successful task.
     """
     n = partitions or min(spark.sparkContext.defaultParallelism, DEFAULT_CALL_PARTITIONS)
     schema = T.StructType(calls.schema.fields + REPLY_FIELDS)
-    replied = calls.repartition(n).mapInPandas(_caller(action, transport, body_col, attempt_col), schema)
+    if ordered_by is None:
+        spread = calls.repartition(n)
+    else:
+        target, order = ordered_by
+        spread = calls.repartition(n, target).sortWithinPartitions(target, order)
+    replied = spread.mapInPandas(_caller(action, transport, body_col, attempt_col), schema)
     replied.write.mode("overwrite").parquet(store_path)
     stored = spark.read.parquet(store_path)
     ident = reply_id("reply")

@@ -52,6 +52,19 @@ class Batch:
     state: DataFrame   # the whole state after the batch: key + ``image``
     scratch_dir: str   # folder for intermediate files of this batch (stored replies)
 
+    carry_dir: str = ""  # folder of rows a batch hands to the next one (by batch id)
+
+    def carried(self, schema: T.StructType | str) -> DataFrame:
+        """Rows the latest earlier batch handed on with :meth:`carry` (none if it handed none)."""
+        earlier = [b for b in committed_batches(self.carry_dir) if b < self.batch_id]
+        if not earlier:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.carry_dir}/batch={earlier[-1]}")
+
+    def carry(self, rows: DataFrame) -> None:
+        """Hand rows (such as failed calls) to the next batch; written even when empty."""
+        rows.write.mode("overwrite").parquet(f"{self.carry_dir}/batch={self.batch_id}")
+
     def changes(self, key: list[str], value_cols: list[str]) -> DataFrame:
         """Net change rows of the batch (as between two snapshots of the touched keys)."""
         pairs = self.before.join(self.after, on=key, how="full_outer").select(
@@ -227,6 +240,7 @@ class VersionLogConsumer:
                     out_dir=f"{self.out_dir}/batch={batch_id}",
                     state=new_state,
                     scratch_dir=f"{self.base_dir}/scratch/batch={batch_id}",
+                    carry_dir=f"{self.base_dir}/carry",
                 )
             )
         base, deltas = self._layers(batch_id)

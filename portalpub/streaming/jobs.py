@@ -48,13 +48,30 @@ def writes_with_previous(batch: Batch, key: list[str], value_cols: list[str]) ->
     return both.where(~F.col("_carried")).drop("_carried")
 
 
+SEND_SCHEMA = "resource_id string, presigned_url string, table_name string, seq bigint"
+
+
 def _send_updates(batch: Batch, rows: DataFrame, settings: RunSettings, marker: str, table_col: str) -> None:
-    """Send one update per row (``resource_id``, ``presigned_url``) and log each and the batch."""
-    calls = rows.withColumn("body", update_body(F.col("resource_id"), F.col("presigned_url")))
+    """Send one update per row (``resource_id``, ``presigned_url``) and log each and the batch.
+
+    A resource's updates are sent by one task in ``seq`` order, so its
+    newest link is applied last. When a resource's newest update fails it is
+    handed to the next batch and sent again there, unless that batch sends a
+    newer link; a portal error delays a refresh but does not lose it.
+    """
+    rows = rows.select("resource_id", "presigned_url", F.col(table_col).alias("table_name"), "seq")
+    retry = batch.carried(SEND_SCHEMA).join(rows.select("resource_id"), on="resource_id", how="left_anti")
+    calls = rows.unionByName(retry).withColumn("body", update_body(F.col("resource_id"), F.col("presigned_url")))
     done = call_portal(batch.spark, calls, RESOURCE_UPDATE, settings.transport, f"{batch.scratch_dir}/replies",
-                       partitions=settings.call_partitions)
+                       partitions=settings.call_partitions, ordered_by=("resource_id", "seq"))
+    newest = done.groupBy("resource_id").agg(
+        F.max(F.struct("seq", F.col("id").isNull().alias("failed"), "presigned_url", "table_name")).alias("_n")
+    )
+    batch.carry(newest.where("_n.failed").select(
+        "resource_id", "_n.presigned_url", "_n.table_name", "_n.seq"
+    ))
     log_rows = (
-        audit.refresh_rows(done.where(F.col("id").isNotNull()), batch.run_time, "id", table_col)
+        audit.refresh_rows(done.where(F.col("id").isNotNull()), batch.run_time, "id", "table_name")
         .unionByName(audit.error_rows(done.where(F.col("id").isNull()), batch.run_time))
         .unionByName(audit.completion_row(batch.spark, marker, batch.run_time))
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from dataclasses import dataclass, replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, spark_rows
 from portalpub.operators.changes import current_state
+from portalpub.operators.portal import DryRunPortal
+from portalpub.settings import SAMPLE_SETTINGS
 from portalpub.streaming import jobs as sj
 from portalpub.streaming.consumer import VersionLogConsumer
 
@@ -114,3 +117,37 @@ def test_spoke_publisher_restart_keeps_published_keys(spark, sf001):
     assert spark_rows(final)[1] == mid
     keys = final.select("database_name", "schema_name", "table_name").distinct().count()
     assert final.count() >= keys
+
+
+@dataclass(frozen=True)
+class FailsFirstTimePortal(DryRunPortal):
+    """Fails the first update of each resource id ending in 0; marks it in a shared folder."""
+
+    marks: str = ""
+
+    def __call__(self, action, body, attempt=1):
+        rid = body.get("id") or ""
+        mark = os.path.join(self.marks, rid)
+        if action == "resource_update" and rid.endswith("0") and not os.path.exists(mark):
+            open(mark, "w").close()
+            return 503, '{"success": false}'
+        return super().__call__(action, body, attempt)
+
+
+def test_failed_refreshes_are_retried_in_the_next_batch(spark, sf001):
+    ordered = _seq_ordered_copy(os.path.join(sf001, "resource_versions.parquet"))
+    folder = _split_log(ordered, 3)
+    marks = tempfile.mkdtemp(prefix="marks-")
+    flaky = replace(SAMPLE_SETTINGS, transport=FailsFirstTimePortal(marks=marks))
+    consumer = sj.resource_refresh_consumer(spark, folder, tempfile.mkdtemp(prefix="retry-"), flaky,
+                                            max_files_per_trigger=1)
+    consumer.run_available()
+    logged = consumer.outputs("dt timestamp, packageid string, table_name string")
+    failed_first = {f for f in os.listdir(marks)}
+    errors = logged.where(F.col("packageid") == "ERROR").count()
+    refreshed = {r["packageid"] for r in logged.where(F.col("table_name").startswith("REFRESH: ")).collect()}
+    assert failed_first and errors == len(failed_first)
+    # Every id that failed before the last batch was refreshed later.
+    last = max(consumer.handled)
+    carried_last = {r["resource_id"] for r in spark.read.parquet(f"{consumer.base_dir}/carry/batch={last}").collect()}
+    assert failed_first - refreshed == carried_last
