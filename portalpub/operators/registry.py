@@ -6,11 +6,21 @@ join against the rows that changed and the result is written to a new place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portalpub.functions.names import any_null
-from portalpub.schemas import KEY, METADATA_COLUMNS, PENDING, PUBLISHED, REGISTRY_COLUMNS, REQUIRED_COLUMNS
+from portalpub.schemas import (
+    KEY,
+    LEDGER_COLUMNS,
+    METADATA_COLUMNS,
+    PENDING,
+    PUBLISHED,
+    REGISTRY_COLUMNS,
+    REQUIRED_COLUMNS,
+)
 
 
 def rows_with_status(df: DataFrame, status: str) -> DataFrame:
@@ -18,15 +28,36 @@ def rows_with_status(df: DataFrame, status: str) -> DataFrame:
     return df.where(F.col("status") == status)
 
 
-def conform_rows(registry: DataFrame, default_status: str = PENDING) -> DataFrame:
-    """Apply the declared default status and list each row's NOT NULL violations.
+def conform_rows(
+    df: DataFrame,
+    columns: list[str] = REGISTRY_COLUMNS,
+    required: list[str] = REQUIRED_COLUMNS,
+    defaults: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Apply declared defaults and list each row's NOT NULL violations.
 
     A Parquet table accepts but does not enforce NOT NULL, so the check is a
-    column: the names of required columns that are NULL, in declared order.
+    column: ``violations`` names the required columns that are NULL after the
+    defaults, in declared order (empty when the row conforms). The registry
+    defaults ``status`` to PENDING; the ledger also defaults its update time.
     """
-    filled = registry.withColumn("status", F.coalesce(F.col("status"), F.lit(default_status)))
-    violations = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_COLUMNS]))
-    return filled.select(*REGISTRY_COLUMNS, violations.alias("violations"))
+    defaults = {"status": F.lit(PENDING)} if defaults is None else defaults
+    filled = df.select(
+        *[F.coalesce(F.col(c), defaults[c]).alias(c) if c in defaults else F.col(c) for c in columns]
+    )
+    violations = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required]))
+    return filled.select(*columns, violations.alias("violations"))
+
+
+def conform_ledger(ledger: DataFrame, now: datetime) -> DataFrame:
+    """The ledger's NOT NULL check: table key and status required; status defaults
+    to PENDING and the update time to ``now``."""
+    return conform_rows(
+        ledger,
+        LEDGER_COLUMNS,
+        ["database_name", "schema_name", "table_name", "status"],
+        {"status": F.lit(PENDING), "last_updated_date": F.lit(now).cast("timestamp")},
+    )
 
 
 def needs_package(df: DataFrame) -> DataFrame:
@@ -34,7 +65,7 @@ def needs_package(df: DataFrame) -> DataFrame:
     return df.where(F.col("package_id").isNull() & (F.col("status") == PENDING))
 
 
-def publishable(df: DataFrame, unsafe: "F.Column") -> DataFrame:
+def publishable(df: DataFrame, unsafe: Column) -> DataFrame:
     """Rows whose key may reach a path and whose required columns are all set."""
     return df.where(~unsafe & ~any_null(REQUIRED_COLUMNS))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portalpub.functions.json_fields import reply_id
@@ -211,7 +211,7 @@ def heavy_keys(log: DataFrame, key: str, share: float) -> DataFrame:
     return counts.where(F.col("rows") >= F.lit(total * share))
 
 
-def link_expiry(url_col: str = "presigned_url") -> "F.Column":
+def link_expiry(url_col: str = "presigned_url") -> Column:
     """Epoch seconds of the ``expires`` query parameter; NULL if absent or not a number."""
     raw = F.regexp_extract(F.col(url_col), r"[?&]expires=([^&#]*)", 1)
     return F.when(raw.rlike(r"^[0-9]+$"), raw.cast("bigint"))

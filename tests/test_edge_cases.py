@@ -218,3 +218,14 @@ def test_signing_matches_python_hmac(spark, texts):
     assert got == [hmac.new(b"test-key", t.encode("utf-8"), hashlib.sha256).hexdigest() for t in texts]
     enc = [r[0] for r in df.select(links.percent_encode(F.col("m"))).collect()]
     assert enc == [urllib.parse.quote(t, safe="") for t in texts]
+
+
+def test_ledger_conformance_applies_defaults(spark):
+    from datetime import datetime, timezone
+
+    schema = ("package_id string, database_name string, schema_name string, table_name string, status string, "
+              "resource_id string, last_updated_date timestamp")
+    ledger = spark.createDataFrame([("p", "D", "S", "T", None, None, None), ("q", None, "S", "T", "PUBLISHED", "r", None)], schema)
+    rows = registry.conform_ledger(ledger, datetime(2024, 2, 1, tzinfo=timezone.utc)).orderBy("package_id").collect()
+    assert rows[0]["status"] == "PENDING" and rows[0]["last_updated_date"] is not None and rows[0]["violations"] == []
+    assert rows[1]["violations"] == ["database_name"]
