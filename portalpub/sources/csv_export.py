@@ -93,14 +93,17 @@ def list_parts(path: str) -> list[tuple[str, int]]:
     return sorted(parts)
 
 
-def _join_files(sources: list[str], target: str, chunk: int = 1 << 22) -> int:
-    """Concatenate files into ``target`` (via a temporary name, then a rename); returns its size."""
+def _join_files(sources: list[str], target: str, chunk: int = 1 << 22, prefix: bytes = b"") -> int:
+    """Concatenate ``prefix`` and files into ``target`` (via a temporary name, then a
+    rename); returns its size."""
     filesystem, target_path = _filesystem(target)
     parent = target_path.rsplit("/", 1)[0]
     filesystem.create_dir(parent, recursive=True)
     temporary = f"{target_path}.tmp-{uuid.uuid4().hex}"
-    written = 0
+    written = len(prefix)
     with filesystem.open_output_stream(temporary) as out:
+        if prefix:
+            out.write(prefix)
         for src in sources:
             with filesystem.open_input_stream(src) as stream:
                 while True:
@@ -134,28 +137,47 @@ def _run_on_executor(spark: SparkSession, jobs: pd.DataFrame, fn, schema: str) -
 
 
 def write_parts(df: DataFrame, folder: str) -> None:
+    """Write ``df`` as headerless CSV part files, in parallel."""
     csv_ready(df).write.mode("overwrite").options(**WRITE_OPTIONS).csv(folder)
 
 
+def header_line(columns: list[str]) -> bytes:
+    """The CSV line of column names, quoted like values when they need it."""
+
+    def quote(name: str) -> str:
+        if any(ch in name for ch in ',"\n\r') or name != name.strip():
+            return '"' + name.replace('"', '""') + '"'
+        return name
+
+    return (",".join(quote(c) for c in columns) + "\n").encode("utf-8")
+
+
 def export_csv(
-    spark: SparkSession, df: DataFrame, target: str, max_bytes: int = MAX_EXTRACT_BYTES, staging: str | None = None
+    spark: SparkSession,
+    df: DataFrame,
+    target: str,
+    max_bytes: int = MAX_EXTRACT_BYTES,
+    staging: str | None = None,
+    header: bool = False,
 ) -> DataFrame:
     """Export ``df`` as one CSV file at ``target``; returns a one-row manifest
     (path, rows, bytes, error). Over ``max_bytes`` nothing is replaced and the
-    error is ``too large``."""
+    error is ``too large``. With ``header`` the file starts with one line of
+    column names."""
     made_staging = staging is None
     staging = staging or f"{target}.parts-{uuid.uuid4().hex}"
     try:
         write_parts(df, staging)
         parts = list_parts(staging)
-        total = sum(size for _, size in parts)
+        prefix = header_line(df.columns) if header else b""
+        total = len(prefix) + sum(size for _, size in parts)
         if total > max_bytes:
             return spark.createDataFrame([(target, None, None, TOO_LARGE)], MANIFEST_SCHEMA)
         rows = df.count()
         sources = [p for p, _ in parts]
 
         def join(pdf: pd.DataFrame) -> pd.DataFrame:
-            size = _join_files(sources, str(pdf["target"].iloc[0]))
+            size = _join_files(sources, str(pdf["target"].iloc[0]), prefix=prefix)
             return pd.DataFrame({"path": [str(pdf["target"].iloc[0])], "bytes": [size]})
 
         joined = _run_on_executor(spark, pd.DataFrame({"target": [target]}), join, "path string, bytes bigint").collect()

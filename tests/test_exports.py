@@ -114,3 +114,11 @@ def test_export_manifest_counts_rows(spark, folder, request):
     row = publish_jobs.export_csv(spark, path).collect()[0]
     assert row["rows"] == spark.read.parquet(os.path.join(path, "service_requests.parquet")).count()
     assert os.path.getsize(row["path"]) == row["bytes"]
+
+
+def test_header_line_when_asked(spark, tmp_path):
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string")
+    target = str(tmp_path / "h.csv")
+    csv_export.export_csv(spark, df, target, header=True)
+    lines = open(target).read().splitlines()
+    assert lines[0] == "id,name" and sorted(lines[1:]) == ["1,a", "2,b"]
