@@ -74,22 +74,32 @@ def last_signed(registry: DataFrame, audit: DataFrame) -> DataFrame:
     """Per published resource id: the smallest package id of its rows and when its link
     was last signed (its latest REFRESH row, else the latest log row of its package).
 
-    The log is reduced to one row per id before the joins, so its hot markers
-    never meet the registry.
+    The log is reduced to one row per id first, so its hot markers never meet
+    the registry; each resource then looks up its own id and its package's id
+    in one join, so the log is scanned once.
     """
     last = audit.where(F.col("packageid").isNotNull()).groupBy("packageid").agg(
         F.max(F.when(F.col("table_name").startswith(REFRESH_PREFIX), F.col("dt"))).alias("last_refresh"),
         F.max("dt").alias("last_any"),
     )
-    rows = registry.where((F.col("status") == PUBLISHED) & F.col("resource_id").isNotNull()).select(
-        "resource_id", "package_id"
-    )
-    by_resource = last.select(F.col("packageid").alias("resource_id"), "last_refresh")
-    by_package = last.select(F.col("packageid").alias("package_id"), "last_any")
-    joined = rows.join(by_resource, on="resource_id", how="left").join(by_package, on="package_id", how="left")
+    rows = registry.where((F.col("status") == PUBLISHED) & F.col("resource_id").isNotNull())
+    lookups = rows.select(
+        "resource_id",
+        "package_id",
+        F.explode(
+            F.array(
+                F.struct(F.col("resource_id").alias("id"), F.lit(True).alias("own")),
+                F.struct(F.col("package_id").alias("id"), F.lit(False).alias("own")),
+            )
+        ).alias("_l"),
+    ).select("resource_id", "package_id", F.col("_l.id").alias("packageid"), F.col("_l.own").alias("own"))
+    joined = lookups.join(last, on="packageid", how="left")
     return joined.groupBy("resource_id").agg(
         F.min("package_id").alias("package_id"),
-        F.coalesce(F.max("last_refresh"), F.max("last_any")).alias("last_signed_at"),
+        F.coalesce(
+            F.max(F.when(F.col("own"), F.col("last_refresh"))),
+            F.max(F.when(~F.col("own"), F.col("last_any"))),
+        ).alias("last_signed_at"),
     )
 
 
