@@ -122,16 +122,16 @@ def refresh_run_gaps(spark: SparkSession, audit: DataFrame, first: date, last: d
 
 
 def missing_published_rows(registry: DataFrame, audit: DataFrame, now: datetime) -> DataFrame:
-    """Published rows the log lacks: one per published package id with no log row of that id."""
-    published = (
-        registry.where((F.col("status") == PUBLISHED) & F.col("package_id").isNotNull())
-        .select("package_id")
-        .distinct()
+    """Published rows the log lacks: one per published package id with no log row of
+    that id, named by the smallest table name among the package's registry rows."""
+    packages = (
+        registry.where(F.col("package_id").isNotNull())
+        .groupBy("package_id")
+        .agg(F.max(F.col("status") == PUBLISHED).alias("_published"), F.min("table_name").alias("table_name"))
+        .where("_published")
     )
-    names = registry.where(F.col("package_id").isNotNull()).groupBy("package_id").agg(F.min("table_name").alias("table_name"))
     logged = audit.where(F.col("packageid").isNotNull()).select(F.col("packageid").alias("package_id")).distinct()
-    todo = published.join(logged, on="package_id", how="left_anti").join(names, on="package_id", how="left")
-    return published_rows(todo, now)
+    return published_rows(packages.join(logged, on="package_id", how="left_anti"), now)
 
 
 def with_day(audit: DataFrame) -> DataFrame:
