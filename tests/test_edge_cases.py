@@ -23,6 +23,7 @@ REGISTRY_SCHEMA = ", ".join(f"{c} string" for c in REGISTRY_COLUMNS)
 
 
 def request(i, **over):
+    """A made-up publish request for the tests (names and addresses are invented)."""
     base = dict(
         request_id=i, notes="Notes", accesslevel="Public", contact_name="Ann", contact_email="ann@example.org",
         rights="Public Use", frequency="Monthly", tag_string="a,b", owner_org="org", database_name="DB",
@@ -33,6 +34,7 @@ def request(i, **over):
 
 
 def reg_row(**over):
+    """A made-up registry row for the tests."""
     base = dict(
         package_id=None, notes="n", accesslevel="public", contact_name="c", contact_email="c@x.org", rights="r",
         accrualperiodicity="R/P1M", tag_string="t", owner_org="o", database_name="D", schema_name="S",

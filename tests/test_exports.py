@@ -117,6 +117,7 @@ def test_export_manifest_counts_rows(spark, folder, request):
 
 
 def test_header_line_when_asked(spark, tmp_path):
+    # Made-up rows for the test.
     df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string")
     target = str(tmp_path / "h.csv")
     csv_export.export_csv(spark, df, target, header=True)
