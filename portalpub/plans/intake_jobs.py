@@ -107,10 +107,16 @@ decided AS (
 
 
 def request_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accept or reject every request; rejected ones go to a quarantine table with their messages."""
-    decided = intake.request_intake(requests(spark, tables_dir), registry(spark, tables_dir))
+    """Accept or reject every request. Rejected ones go to a quarantine table with
+    their messages; accepted ones are appended to the registry as PENDING rows."""
+    table = registry(spark, tables_dir)
     run = new_run_dir(spark, "request_intake")
-    decided.where(~F.col("accepted")).write.mode("overwrite").parquet(f"{run}/quarantine")
+    # The decisions are written once; quarantine, registry and result all read them.
+    intake.request_intake(requests(spark, tables_dir), table).write.parquet(f"{run}/decided")
+    decided = spark.read.parquet(f"{run}/decided")
+    decided.where(~F.col("accepted")).write.parquet(f"{run}/quarantine")
+    accepted = intake.normalize_requests(decided.where("accepted")).select(*REGISTRY_COLUMNS)
+    table.select(*REGISTRY_COLUMNS).unionByName(accepted).write.parquet(f"{run}/registry")
     return decided.select("request_id", "accepted", "errors")
 
 

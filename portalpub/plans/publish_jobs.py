@@ -42,10 +42,19 @@ def export_csv(spark: SparkSession, tables_dir: str, settings: RunSettings = SAM
 
 
 def export_csv_parts(spark: SparkSession, tables_dir: str, settings: RunSettings = SAMPLE_SETTINGS) -> DataFrame:
-    """Export the sample source table as parallel part files; one manifest row per part."""
+    """Export the sample source table as parallel part files (one manifest row per
+    part); when their total fits the cap, they are also joined into one file."""
     run = new_run_dir(spark, "export_csv_parts")
     df = load(spark, tables_dir, SAMPLE_SOURCE)
-    return csv_export.export_csv_parts(spark, df, f"{run}/{SAMPLE_SOURCE}", settings.max_extract_bytes)
+    folder = f"{run}/{SAMPLE_SOURCE}"
+    manifest = csv_export.export_csv_parts(spark, df, folder, settings.max_extract_bytes)
+    manifest.write.parquet(f"{run}/parts_manifest")
+    manifest = spark.read.parquet(f"{run}/parts_manifest")
+    rows = manifest.agg(F.sum("rows")).first()[0]
+    csv_export.join_parts(spark, folder, f"{run}/{SAMPLE_SOURCE}.csv", rows, settings.max_extract_bytes).write.parquet(
+        f"{run}/joined_manifest"
+    )
+    return manifest
 
 
 def export_round_trip(spark: SparkSession, tables_dir: str, settings: RunSettings = SAMPLE_SETTINGS) -> DataFrame:

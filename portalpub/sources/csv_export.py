@@ -152,6 +152,31 @@ def header_line(columns: list[str]) -> bytes:
     return (",".join(quote(c) for c in columns) + "\n").encode("utf-8")
 
 
+def join_parts(
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    rows: int | None,
+    max_bytes: int = MAX_EXTRACT_BYTES,
+    prefix: bytes = b"",
+) -> DataFrame:
+    """Join the part files of ``folder`` into one file at ``target``, after checking
+    their total size against ``max_bytes``; returns the manifest row (path, rows,
+    bytes, error). Over the cap nothing is written and the error is ``too large``."""
+    parts = list_parts(folder)
+    total = len(prefix) + sum(size for _, size in parts)
+    if total > max_bytes:
+        return spark.createDataFrame([(target, None, None, TOO_LARGE)], MANIFEST_SCHEMA)
+    sources = [p for p, _ in parts]
+
+    def join(pdf: pd.DataFrame) -> pd.DataFrame:
+        size = _join_files(sources, str(pdf["target"].iloc[0]), prefix=prefix)
+        return pd.DataFrame({"path": [str(pdf["target"].iloc[0])], "bytes": [size]})
+
+    joined = _run_on_executor(spark, pd.DataFrame({"target": [target]}), join, "path string, bytes bigint").collect()
+    return spark.createDataFrame([(target, rows, joined[0]["bytes"], None)], MANIFEST_SCHEMA)
+
+
 def export_csv(
     spark: SparkSession,
     df: DataFrame,
@@ -168,20 +193,10 @@ def export_csv(
     staging = staging or f"{target}.parts-{uuid.uuid4().hex}"
     try:
         write_parts(df, staging)
-        parts = list_parts(staging)
         prefix = header_line(df.columns) if header else b""
-        total = len(prefix) + sum(size for _, size in parts)
-        if total > max_bytes:
+        if len(prefix) + sum(size for _, size in list_parts(staging)) > max_bytes:
             return spark.createDataFrame([(target, None, None, TOO_LARGE)], MANIFEST_SCHEMA)
-        rows = df.count()
-        sources = [p for p, _ in parts]
-
-        def join(pdf: pd.DataFrame) -> pd.DataFrame:
-            size = _join_files(sources, str(pdf["target"].iloc[0]), prefix=prefix)
-            return pd.DataFrame({"path": [str(pdf["target"].iloc[0])], "bytes": [size]})
-
-        joined = _run_on_executor(spark, pd.DataFrame({"target": [target]}), join, "path string, bytes bigint").collect()
-        return spark.createDataFrame([(target, rows, joined[0]["bytes"], None)], MANIFEST_SCHEMA)
+        return join_parts(spark, staging, target, df.count(), max_bytes, prefix)
     finally:
         if made_staging:
             _remove_folder(staging)
