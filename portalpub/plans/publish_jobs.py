@@ -255,7 +255,13 @@ def publish_with_retries(
             break
     audit.append_audit(errors, f"{run}/audit_log")
     ids = state.select("package_name", F.col("package_id").alias("_pkg"), F.col("resource_id").alias("_rid"))
-    named = table.withColumn("package_name", names.package_name()).join(ids, on="package_name", how="left")
+    eligible = (
+        F.col("package_id").isNull() & (F.col("status") == PENDING)
+        & ~names.key_unsafe() & ~names.any_null(REQUIRED_COLUMNS)
+    )
+    named = table.withColumn("package_name", F.when(eligible, names.package_name())).join(
+        ids, on="package_name", how="left"
+    )
     done = named.select(
         F.coalesce("package_id", "_pkg").alias("package_id"),
         *[c for c in REGISTRY_COLUMNS if c not in ("package_id", "status", "resource_id")],
