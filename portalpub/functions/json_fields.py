@@ -65,6 +65,7 @@ def reply_id(body: str | Column = "body") -> Column:
 
 
 def response_ids(replies: DataFrame) -> DataFrame:
+    """``reply_id``, ``action`` and the id read from each reply body."""
     return replies.select("reply_id", "action", reply_id("body").alias("id"))
 
 

@@ -80,6 +80,7 @@ def pandas_hmac_signer(load_key: Callable[[], str]) -> Signer:
 
 
 def expiry_epoch(now: datetime, ttl: int = LINK_TTL_SECONDS) -> int:
+    """Epoch second at which a link signed at ``now`` expires."""
     return int(now.timestamp()) + ttl
 
 

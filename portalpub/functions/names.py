@@ -19,6 +19,7 @@ def package_name(database: str = "database_name", schema: str = "schema_name", t
 
 
 def qualified_name() -> Column:
+    """``database.schema.table``; NULL when a part is NULL."""
     return F.concat(F.col("database_name"), F.lit("."), F.col("schema_name"), F.lit("."), F.col("table_name"))
 
 
@@ -52,6 +53,7 @@ def key_has_path_chars(cols: list[str] = KEY) -> Column:
 
 
 def any_null(cols: list[str]) -> Column:
+    """True when any of ``cols`` is NULL."""
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
 
@@ -61,4 +63,5 @@ def fingerprint() -> Column:
 
 
 def row_fingerprint(registry: DataFrame) -> DataFrame:
+    """Every registry row with its ``fingerprint``."""
     return registry.withColumn("fingerprint", fingerprint())

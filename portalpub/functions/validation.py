@@ -37,6 +37,7 @@ def email_ok(col: str = "contact_email") -> Column:
 
 
 def validate_email(df: DataFrame, col: str = "contact_email") -> DataFrame:
+    """Add ``email_ok``."""
     return df.withColumn("email_ok", email_ok(col))
 
 
@@ -48,6 +49,7 @@ def frequency_code(col: str = "frequency", codes: dict[str, str] = FREQUENCY_COD
 
 
 def map_frequency(df: DataFrame, col: str = "frequency") -> DataFrame:
+    """Add ``accrualperiodicity``, the code of each frequency label."""
     return df.withColumn("accrualperiodicity", frequency_code(col))
 
 
@@ -76,4 +78,5 @@ def request_errors(access_levels: list[str] = ACCESS_LEVELS, codes: dict[str, st
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
+    """``request_id`` and the ordered ``errors`` of every request."""
     return requests.select("request_id", request_errors().alias("errors"))

@@ -33,6 +33,7 @@ def refresh_rows(df: DataFrame, now: datetime, id_col: str = "id", table_col: st
 
 
 def published_rows(df: DataFrame, now: datetime, id_col: str = "package_id", table_col: str = "table_name") -> DataFrame:
+    """Published rows: the package id and the published table's name."""
     return df.select(_now(now).alias("dt"), F.col(id_col).alias("packageid"), F.col(table_col).alias("table_name"))
 
 
@@ -56,6 +57,7 @@ def day_of(col: str = "dt") -> Column:
 
 
 def is_refresh() -> Column:
+    """True for link-refresh rows of the log."""
     return F.col("table_name").startswith(REFRESH_PREFIX)
 
 
@@ -135,6 +137,7 @@ def missing_published_rows(registry: DataFrame, audit: DataFrame, now: datetime)
 
 
 def with_day(audit: DataFrame) -> DataFrame:
+    """Log rows with their UTC ``day``."""
     return audit.select(*AUDIT_COLUMNS, day_of().alias("day"))
 
 
@@ -148,6 +151,7 @@ def write_audit_partitioned(audit: DataFrame, path: str, mode: str = "append") -
 
 
 def read_audit_partitioned(spark: SparkSession, path: str) -> DataFrame:
+    """A day-partitioned log read back with ``day`` as a date column."""
     schema = "dt timestamp, packageid string, table_name string, day date"
     return spark.read.schema(schema).parquet(path)
 

@@ -76,6 +76,7 @@ def extract_schema(schema: T.StructType) -> T.StructType:
 
 
 def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read an extract (a file or a folder of parts) back with the table's schema."""
     return spark.read.schema(extract_schema(schema)).options(**READ_OPTIONS).csv(path)
 
 
@@ -222,6 +223,7 @@ def export_csv_parts(spark: SparkSession, df: DataFrame, folder: str, max_bytes:
 
 
 def fits_one_file(manifest: DataFrame, max_bytes: int = MAX_EXTRACT_BYTES) -> bool:
+    """Whether the parts of a manifest together stay within the single-file cap."""
     total = manifest.agg(F.sum("bytes")).first()[0] or 0
     return total <= max_bytes
 

@@ -9,10 +9,12 @@ from portalpub.schemas import REGISTRY_SCHEMA
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` in a folder of Parquet tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of a folder of Parquet tables, with its stored schema."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
