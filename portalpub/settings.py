@@ -16,6 +16,8 @@ class RunSettings:
 
     ``now`` is always passed in, so a run can be repeated with the same
     result. ``signer`` signs extract links; ``transport`` talks to the portal.
+    Streams stamp each batch with ``now`` while ``pinned`` (rehearsals), and
+    with the batch's real start time otherwise.
     """
 
     now: datetime
@@ -25,6 +27,11 @@ class RunSettings:
     link_ttl: int = LINK_TTL_SECONDS
     max_extract_bytes: int = MAX_EXTRACT_BYTES
     call_partitions: int | None = None
+    pinned: bool = True
+
+    def batch_time(self) -> datetime:
+        """The time a stream batch is stamped with."""
+        return self.now if self.pinned else datetime.now(timezone.utc)
 
 
 # The rehearsal settings that the bundled sample tables are built around: their

@@ -96,7 +96,7 @@ def consume_changes(spark: SparkSession, tables_dir: str, settings: RunSettings
 
     consumer = VersionLogConsumer(
         spark, source, _schema(spark, source), RESOURCE_KEY, RESOURCE_VALUES,
-        new_run_dir(spark, "consume_changes"), store_changes, clock=lambda: settings.now,
+        new_run_dir(spark, "consume_changes"), store_changes, clock=settings.batch_time,
     )
     consumer.run_available()
     return consumer.live_rows()
@@ -116,7 +116,7 @@ def resource_refresh_consumer(spark: SparkSession, source: str, base_dir: str, s
 
     return VersionLogConsumer(
         spark, source, _schema(spark, source), RESOURCE_KEY, RESOURCE_VALUES, base_dir, refresh,
-        max_files_per_trigger, lambda: settings.now,
+        max_files_per_trigger, settings.batch_time,
     )
 
 
@@ -146,7 +146,7 @@ def spoke_refresh_consumer(spark: SparkSession, source: str, ledger_path: str, b
 
     return VersionLogConsumer(
         spark, source, _schema(spark, source), KEY, PROVIDER_VALUE_COLUMNS, base_dir, refresh,
-        max_files_per_trigger, lambda: settings.now,
+        max_files_per_trigger, settings.batch_time,
     )
 
 
@@ -177,7 +177,7 @@ class SpokePublisher:
         self.settings = settings
         self.consumer = VersionLogConsumer(
             spark, source, _schema(spark, source), KEY, PROVIDER_VALUE_COLUMNS, base_dir, self._publish,
-            max_files_per_trigger, lambda: settings.now,
+            max_files_per_trigger, settings.batch_time,
         )
 
     def ledger(self, before: int | None = None) -> DataFrame:

@@ -130,3 +130,13 @@ def test_command_line_runs_a_job(spark, sf001, tmp_path):
     out = str(tmp_path / "daily")
     main(["portalpub.plans.audit_jobs:refresh_counts_daily", sf001, out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_live_settings_stamp_batches_with_the_real_time():
+    from datetime import datetime, timezone
+
+    from portalpub.settings import SAMPLE_SETTINGS
+
+    assert SAMPLE_SETTINGS.batch_time() == SAMPLE_SETTINGS.now
+    live = replace(SAMPLE_SETTINGS, pinned=False)
+    assert live.batch_time() > datetime(2025, 1, 1, tzinfo=timezone.utc)
