@@ -39,7 +39,10 @@ def _split_log(source: str, parts: int) -> str:
     table = pq.read_table(source)
     step = -(-table.num_rows // parts)
     for i in range(parts):
-        pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i:03d}.parquet"))
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(table.slice(i * step, step), path)
+        # A file stream takes files oldest first; give the parts their intended order.
+        os.utime(path, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
     return folder
 
 
