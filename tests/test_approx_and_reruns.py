@@ -149,3 +149,18 @@ def test_idle_resource_stream_writes_nothing(spark, sf001, tmp_path):
     consumer.run_available()
     assert consumer.handled == []
     assert consumer.outputs("dt timestamp, packageid string, table_name string").count() == 0
+
+
+def test_daily_refresh_logs_failures_and_keeps_the_rest(spark, sf001):
+    registry = spark.read.parquet(os.path.join(sf001, "registry.parquet"))
+    published = registry.where((F.col("status") == "PUBLISHED") & F.col("resource_id").isNotNull())
+    failing_ids = published.where(F.col("resource_id").endswith("0")).count()
+    rows = publish_jobs.refresh_links(spark, sf001, replace(SAMPLE_SETTINGS, transport=FailingOncePortal())).collect()
+    errors = [r for r in rows if r["packageid"] == "ERROR"]
+    refreshes = [r for r in rows if r["table_name"] is not None and r["table_name"].startswith("REFRESH: ")]
+    done = [r for r in rows if r["table_name"] == "COMPLETE"]
+    assert failing_ids > 0
+    assert len(errors) == failing_ids
+    assert len(refreshes) == published.count() - failing_ids
+    assert len(done) == 1
+    assert all(json.loads(r["table_name"])["SQLCODE"] == 500 for r in errors)
