@@ -140,3 +140,42 @@ def test_live_settings_stamp_batches_with_the_real_time():
     assert SAMPLE_SETTINGS.batch_time() == SAMPLE_SETTINGS.now
     live = replace(SAMPLE_SETTINGS, pinned=False)
     assert live.batch_time() > datetime(2025, 1, 1, tzinfo=timezone.utc)
+
+
+class _Conf:
+    def __init__(self, values):
+        self.values = values
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+
+class _Context:
+    def __init__(self):
+        self.folder = None
+
+    def getCheckpointDir(self):
+        return self.folder
+
+    def setCheckpointDir(self, folder):
+        self.folder = folder
+
+
+class _Session:
+    """A stand-in with just the parts of a session that choose the work folder."""
+
+    def __init__(self, values):
+        self.conf = _Conf(values)
+        self.sparkContext = _Context()
+
+
+def test_work_folder_comes_from_the_session():
+    import pytest
+
+    from portalpub.session import work_root
+
+    assert work_root(_Session({"spark.checkpoint.dir": "hdfs://shared/ckpt/"})) == "hdfs://shared/ckpt"
+    with pytest.raises(RuntimeError):
+        work_root(_Session({"spark.master": "yarn"}))
+    local = _Session({"spark.master": "local[4]"})
+    assert work_root(local) == local.sparkContext.folder
