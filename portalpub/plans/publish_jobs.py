@@ -296,9 +296,13 @@ def publish_datasets(spark: SparkSession, tables_dir: str, settings: RunSettings
     a rerun of a finished run calls nothing.
     """
     run = new_run_dir(spark, "publish_datasets")
-    current, rejects = intake.register_requests(registry(spark, tables_dir), load(spark, tables_dir, "publish_requests"))
-    rejects.write.mode("overwrite").parquet(f"{run}/quarantine")
-    current.write.mode("overwrite").parquet(f"{run}/registry-0")
+    table = registry(spark, tables_dir)
+    # Intake decisions are written once; the quarantine and the next registry read them.
+    intake.request_intake(load(spark, tables_dir, "publish_requests"), table).write.parquet(f"{run}/decided")
+    decided = spark.read.parquet(f"{run}/decided")
+    decided.where(~F.col("accepted")).write.parquet(f"{run}/quarantine")
+    accepted = intake.normalize_requests(decided.where("accepted")).select(*REGISTRY_COLUMNS)
+    table.select(*REGISTRY_COLUMNS).unionByName(accepted).write.parquet(f"{run}/registry-0")
     current = spark.read.parquet(f"{run}/registry-0")
 
     _export_pending(spark, tables_dir, current, run, settings)
