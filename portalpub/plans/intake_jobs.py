@@ -125,10 +125,13 @@ REQUEST_INTAKE_SQL = INTAKE_SQL + "SELECT request_id, len(errors) = 0 AS accepte
 
 def register_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The registry after appending accepted requests; rejected ones are quarantined."""
-    nxt, rejects = intake.register_requests(registry(spark, tables_dir), requests(spark, tables_dir))
+    table = registry(spark, tables_dir)
     run = new_run_dir(spark, "register_requests")
-    rejects.write.mode("overwrite").parquet(f"{run}/quarantine")
-    return nxt.select(*REGISTRY_COLUMNS)
+    intake.request_intake(requests(spark, tables_dir), table).write.parquet(f"{run}/decided")
+    decided = spark.read.parquet(f"{run}/decided")
+    decided.where(~F.col("accepted")).write.parquet(f"{run}/quarantine")
+    accepted = intake.normalize_requests(decided.where("accepted")).select(*REGISTRY_COLUMNS)
+    return table.select(*REGISTRY_COLUMNS).unionByName(accepted)
 
 
 REGISTER_REQUESTS_SQL = (
