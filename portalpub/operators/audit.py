@@ -74,6 +74,27 @@ def refresh_counts_daily(audit: DataFrame) -> DataFrame:
     )
 
 
+def refresh_coverage_daily(audit: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per day: distinct published resources refreshed, resources published now, and
+    the share refreshed. Only refreshes of currently published resources count."""
+    published = (
+        registry.where((F.col("status") == PUBLISHED) & F.col("resource_id").isNotNull())
+        .select(F.col("resource_id").alias("packageid"))
+        .distinct()
+    )
+    total = published.count()
+    refreshed = (
+        audit.where(is_refresh() & F.col("packageid").isNotNull())
+        .join(published, on="packageid", how="left_semi")
+        .groupBy(day_of().alias("day"))
+        .agg(F.count_distinct("packageid").alias("refreshed"))
+    )
+    return refreshed.select(
+        "day", "refreshed", F.lit(total).cast("bigint").alias("published"),
+        (F.col("refreshed") / F.lit(total)).cast("double").alias("share"),
+    )
+
+
 def approx_refreshed_resources_daily(audit: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per day, a HyperLogLog++ estimate of distinct resources refreshed.
 

@@ -107,6 +107,21 @@ FROM audit_log WHERE starts_with(table_name, 'REFRESH: ') GROUP BY ALL
 """
 
 
+def refresh_coverage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, how many of the currently published resources had their link refreshed."""
+    return audit.refresh_coverage_daily(audit_log(spark, tables_dir), registry(spark, tables_dir))
+
+
+REFRESH_COVERAGE_DAILY_SQL = f"""
+WITH p AS (SELECT DISTINCT resource_id FROM registry WHERE status = 'PUBLISHED' AND resource_id IS NOT NULL),
+r AS (SELECT {DAY_SQL} AS day, count(DISTINCT packageid) AS refreshed FROM audit_log
+      WHERE starts_with(table_name, 'REFRESH: ') AND packageid IN (SELECT resource_id FROM p) GROUP BY ALL)
+SELECT day, refreshed, (SELECT count(*) FROM p) AS published,
+  CAST(refreshed AS DOUBLE) / (SELECT count(*) FROM p) AS share
+FROM r
+"""
+
+
 def approx_refreshed_resources_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A sketch-based estimate of distinct resources refreshed per day."""
     return audit.approx_refreshed_resources_daily(audit_log(spark, tables_dir))

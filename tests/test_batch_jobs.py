@@ -41,6 +41,7 @@ PAIRS = [
     (aj.reply_id_conflicts, aj.REPLY_ID_CONFLICTS_SQL),
     (aj.retry_queue, aj.RETRY_QUEUE_SQL),
     (aj.refresh_counts_daily, aj.REFRESH_COUNTS_DAILY_SQL),
+    (aj.refresh_coverage_daily, aj.REFRESH_COVERAGE_DAILY_SQL),
     (aj.error_summary, aj.ERROR_SUMMARY_SQL),
     (aj.refresh_run_gaps, aj.REFRESH_RUN_GAPS_SQL),
     (aj.expired_links, aj.EXPIRED_LINKS_SQL),
