@@ -7,9 +7,11 @@ text, UTF-8. Reading a file back with :func:`read_csv_extract` gives the
 table's values, except that a text equal to ``\\N`` reads back as NULL.
 
 A single-file extract is written as parallel part files first; their total
-size is checked against the cap, and only then one executor task joins the
-bytes into the target, replacing it atomically. The earlier file is kept
-when the cap is exceeded.
+size is checked against the cap, and only then the parts are joined into the
+target, replacing it atomically: on POSIX storage each part is copied by its
+own task into its place in one preallocated file, elsewhere one executor
+task streams them in order. The earlier file is kept when the cap is
+exceeded.
 """
 
 from __future__ import annotations
@@ -153,6 +155,46 @@ def header_line(columns: list[str]) -> bytes:
     return (",".join(quote(c) for c in columns) + "\n").encode("utf-8")
 
 
+def _join_by_offsets(spark: SparkSession, parts: list[tuple[str, int]], target: str, prefix: bytes) -> int:
+    """Join parts on POSIX storage by writing each part at its offset of one
+    preallocated file, one task per part; returns the file size.
+
+    The driver only creates, sizes and renames the file (metadata); every byte
+    is copied by the tasks, and a retried task rewrites the same bytes.
+    """
+    _, dst = _filesystem(target)
+    os.makedirs(dst.rsplit("/", 1)[0] or "/", exist_ok=True)
+    temporary = f"{dst}.tmp-{uuid.uuid4().hex}"
+    total = len(prefix) + sum(size for _, size in parts)
+    with open(temporary, "wb") as handle:
+        handle.write(prefix)
+        handle.truncate(total)
+    offsets, at = [], len(prefix)
+    for path, size in parts:
+        offsets.append((path, at))
+        at += size
+
+    def place(pdf: pd.DataFrame) -> pd.DataFrame:
+        written = []
+        fd = os.open(temporary, os.O_WRONLY)
+        try:
+            for source, offset in zip(pdf["source"], pdf["offset"]):
+                done = 0
+                with open(source, "rb") as stream:
+                    while block := stream.read(1 << 22):
+                        os.pwrite(fd, block, int(offset) + done)
+                        done += len(block)
+                written.append(done)
+        finally:
+            os.close(fd)
+        return pd.DataFrame({"bytes": written})
+
+    tasks = pd.DataFrame({"source": [p for p, _ in offsets], "offset": [o for _, o in offsets]})
+    _run_on_executor(spark, tasks, place, "bytes bigint").collect()
+    os.replace(temporary, dst)
+    return total
+
+
 def join_parts(
     spark: SparkSession,
     folder: str,
@@ -163,11 +205,19 @@ def join_parts(
 ) -> DataFrame:
     """Join the part files of ``folder`` into one file at ``target``, after checking
     their total size against ``max_bytes``; returns the manifest row (path, rows,
-    bytes, error). Over the cap nothing is written and the error is ``too large``."""
+    bytes, error). Over the cap nothing is written and the error is ``too large``.
+
+    On POSIX storage the parts are copied in parallel into their places in the
+    file; elsewhere one task streams them in order.
+    """
     parts = list_parts(folder)
     total = len(prefix) + sum(size for _, size in parts)
     if total > max_bytes:
         return spark.createDataFrame([(target, None, None, TOO_LARGE)], MANIFEST_SCHEMA)
+    filesystem, _ = _filesystem(target)
+    if isinstance(filesystem, pafs.LocalFileSystem) and len(parts) > 1:
+        size = _join_by_offsets(spark, parts, target, prefix)
+        return spark.createDataFrame([(target, rows, size, None)], MANIFEST_SCHEMA)
     sources = [p for p, _ in parts]
 
     def join(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -123,3 +123,20 @@ def test_header_line_when_asked(spark, tmp_path):
     csv_export.export_csv(spark, df, target, header=True)
     lines = open(target).read().splitlines()
     assert lines[0] == "id,name" and sorted(lines[1:]) == ["1,a", "2,b"]
+
+
+def test_many_parts_join_into_one_exact_file(spark, sf001, tmp_path):
+    source = spark.read.parquet(os.path.join(sf001, "service_requests.parquet")).repartition(5)
+    staging = str(tmp_path / "parts")
+    target = str(tmp_path / "joined.csv")
+    row = csv_export.export_csv(spark, source, target, staging=staging).collect()[0]
+    parts = csv_export.list_parts(staging)
+    assert len(parts) == 5
+    assert row["bytes"] == os.path.getsize(target) == sum(size for _, size in parts)
+    joined = b"".join(open(p, "rb").read() for p, _ in parts)
+    assert open(target, "rb").read() == joined
+    back = csv_export.read_csv_extract(spark, target, source.schema)
+    expected = source.withColumn("photo_urls", F.to_json("photo_urls")).withColumn(
+        "description", F.when(F.col("description") != "\\N", F.col("description"))
+    )
+    assert spark_rows(back)[1] == spark_rows(expected)[1]
