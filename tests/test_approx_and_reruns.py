@@ -164,3 +164,23 @@ def test_daily_refresh_logs_failures_and_keeps_the_rest(spark, sf001):
     assert len(refreshes) == published.count() - failing_ids
     assert len(done) == 1
     assert all(json.loads(r["table_name"])["SQLCODE"] == 500 for r in errors)
+
+
+def test_batch_publish_logs_one_row_per_new_package(spark, odd):
+    from portalpub.session import work_root
+
+    before = spark.read.parquet(os.path.join(odd, "registry.parquet"))
+    after = publish_jobs.publish_datasets(spark, odd)
+    runs = os.path.join(work_root(spark), "runs")
+    latest = max((d for d in os.listdir(runs) if d.startswith("publish_datasets-")),
+                 key=lambda d: os.path.getmtime(os.path.join(runs, d)))
+    log = spark.read.parquet(os.path.join(runs, latest, "audit_log"))
+    published = log.where(F.col("packageid") != "ERROR")
+    assert published.count() == published.select("packageid").distinct().count() > 0
+    # Packages that got a resource in this run: their resource id is new.
+    new_packages = (
+        after.where(F.col("resource_id").isNotNull()).select("package_id", "resource_id").distinct()
+        .join(before.select("resource_id").distinct(), "resource_id", "left_anti")
+        .select("package_id").distinct()
+    )
+    assert published.count() == new_packages.count()
