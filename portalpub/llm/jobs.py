@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portalpub.llm import mixing, sharding, token_files, warc
+from portalpub.llm import mixing, near_duplicates, sharding, token_files, warc
 from portalpub.session import new_run_dir, work_root
 from portalpub.sources.tables import read_table
 
@@ -44,3 +44,8 @@ def tokenize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     manifest = token_files.write_token_files(read_table(spark, tables_dir, "documents"), new_run_dir(spark, "tokens"), tokenizer)
     return token_files.read_token_files(manifest)
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group all documents whose runs of five words agree by three quarters."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
