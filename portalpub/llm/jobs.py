@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portalpub.llm import mixing, near_duplicates, sharding, token_files, warc
+from portalpub.llm import decontamination, language_id, mixing, near_duplicates, quality, sharding, token_files, warc
 from portalpub.session import new_run_dir, work_root
 from portalpub.sources.tables import read_table
 
@@ -49,3 +49,28 @@ def tokenize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group all documents whose runs of five words agree by three quarters."""
     return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict the language of all documents, learning from three quarters of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language_id.fit_languages(docs.where(~held_out))
+    return language_id.predict_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of low quality or toxic, by its text and its source."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = quality.fit_quality(docs, read_table(spark, tables_dir, "labels"))
+    return quality.score_documents(docs, model, host="source", path="lang")
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold runs of ten words of benchmark items, and of which items."""
+    found = decontamination.find_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    n_hit = F.aggregate("hits", F.lit(0).cast("bigint"), lambda total, run: total + run["stop"] - run["start"])
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+    )

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from portalpub.llm.prefix_sums import running_totals
 from portalpub.session import work_root
 
-WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]+"
 
 
 def count_words(text: str) -> Column:
     """Number of words between ASCII white space; 0 for NULL."""
-    return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("bigint")
+    return F.coalesce(F.size(F.array_remove(F.split(text, SPACE), "")), F.lit(0)).cast("bigint")
 
 
 def source_targets(sizes: DataFrame, weights: list[int], share: float, most: int) -> DataFrame:

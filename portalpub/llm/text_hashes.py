@@ -75,10 +75,9 @@ class WordHasher:
         last[tails] = inside[tails]
         return np.flatnonzero(first), np.flatnonzero(last) + 1
 
-    def words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all words in order, and where each text's words begin among them."""
-        starts, ends = self.spans(data, offsets)
-        hashes = np.empty(len(starts), np.uint64)
+    def hashes(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, parts: tuple[int, ...] = ()) -> np.ndarray:
+        """Hashes of words, and below them those of their ``parts``: first (or, if negative, last) so many bytes."""
+        out = np.empty((1 + len(parts), len(starts)), np.uint64)
         at = 0
         while at < len(starts):
             # Whole words of about one piece of the text, so that memory doesn't grow with it.
@@ -87,10 +86,18 @@ class WordHasher:
             self._grow(high - low + 1)
             sums = np.zeros(high - low + 1, np.uint64)
             np.cumsum(self.codes[data[low:high]] * self.powers[: high - low], out=sums[1:])
-            begin = starts[at:stop] - low
-            hashes[at:stop] = (sums[ends[at:stop] - low] - sums[begin]) * self.inverse[begin]
+            first, last = starts[at:stop] - low, ends[at:stop] - low
+            for row, part in enumerate((0, *parts)):
+                begin = np.maximum(first, last + part) if part < 0 else first
+                end = np.minimum(last, first + part) if part > 0 else last
+                out[row, at:stop] = (sums[end] - sums[begin]) * self.inverse[begin] + np.uint64(part % 1000)
             at = stop
-        return mix(hashes), np.searchsorted(starts, offsets)
+        return mix(out)
+
+    def words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all words in order, and where each text's words begin among them."""
+        starts, ends = self.spans(data, offsets)
+        return self.hashes(data, starts, ends)[0], np.searchsorted(starts, offsets)
 
 
 def shingles(words: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
