@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portalpub.llm import decontamination, language_id, mixing, near_duplicates, quality, sharding, token_files, warc
+from portalpub.llm import decontamination, language_id, mixing, near_duplicates, quality, repeated_passages, sharding, token_files, warc
 from portalpub.session import new_run_dir, work_root
 from portalpub.sources.tables import read_table
 
@@ -74,3 +74,12 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
     )
+
+
+def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut every string of 200 bytes that starts twice in the corpus out of all documents."""
+    cut = repeated_passages.cut_repeats(read_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["stop"] - span["start"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256"
+    )

@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,31 +33,63 @@ FOOTER_BYTES = 4 * 8 + len(MAGIC)
 MANIFEST = "path string, range_no int, documents bigint, tokens bigint"
 
 
-class WordCache(dict):
-    """Token ids (uint32 bytes) of a text's pieces, each piece encoded once.
+class Pieces(dict):
+    """Token ids (uint32 bytes) of text pieces after a fixed ``lead``, each piece encoded once.
 
-    A byte-level tokenizer always starts a new word at a single space between two other
-    characters, so the pieces' ids in a row are the text's. Long pieces aren't kept, and
-    the cache starts anew when it is full.
+    Long pieces aren't kept, and the cache starts anew when it is full.
     """
 
-    def __init__(self, tokenizer, most: int = 400_000):
+    def __init__(self, tokenizer, lead: str, most: int = 900_000):
         super().__init__()
-        self.tokenizer, self.most = tokenizer, most
-        self.odd_space = re.compile(r"\s \s?|\s$|^\s|  ").search
-        self.single_space = re.compile(r"(?<=\S) (?=\S)").split
+        self.tokenizer, self.lead, self.most = tokenizer, lead, most
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(piece) <= 64:
+        ids = array("I", self.tokenizer.encode(self.lead + piece, add_special_tokens=False).ids).tobytes()
+        if len(piece) <= 32:
             if len(self) >= self.most:
                 self.clear()
             self[piece] = ids
         return ids
 
+
+class TextEncoder:
+    """Encodes texts piece by piece with a byte-level tokenizer.
+
+    Such a tokenizer always starts a new word at a single space or line break between two other
+    characters, so the ids of the pieces between them, in a row, are those of the text.
+    """
+
+    def __init__(self, tokenizer):
+        self.words, self.starts = Pieces(tokenizer, " "), Pieces(tokenizer, "")
+        self.single_space = re.compile(r"(?<=\S) (?=\S)").split
+
     def encode(self, text: str) -> bytes:
-        words = self.single_space(text) if self.odd_space(text) or "\n " in text else text.split(" ")
-        return self[words[0]] + b"".join([self[w] for w in map(" ".__add__, words[1:])])
+        if not text:
+            return b""
+        # Printable text has no white space but the plain space.
+        plain = text.replace("\n", "").isprintable() and text[0] not in " \n" and text[-1] not in " \n"
+        if not plain or "  " in text or " \n" in text or "\n " in text or "\n\n" in text:
+            first, *rest = self.single_space(text)
+            return self.starts[first] + b"".join(map(self.words.__getitem__, rest))
+        lines = []
+        for line in text.split("\n"):
+            first, *rest = line.split(" ")
+            lines.append(self.starts[first] + b"".join(map(self.words.__getitem__, rest)))
+        return self.starts["\n"].join(lines)
+
+
+def text_encoder(tokenizer_file: str) -> TextEncoder:
+    """The encoder of this process.
+
+    Spark runs many tasks in one Python worker, and what one has encoded serves the next. The encoder is
+    kept with the tokenizers module because the code of a task is sent by value and keeps nothing itself.
+    """
+    import tokenizers
+
+    kept = vars(tokenizers).setdefault("_text_encoders", {})
+    if tokenizer_file not in kept:
+        kept[tokenizer_file] = TextEncoder(tokenizers.Tokenizer.from_file(tokenizer_file))
+    return kept[tokenizer_file]
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0) -> DataFrame:
@@ -73,9 +106,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     run = uuid.uuid4().hex
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        cache = WordCache(Tokenizer.from_file(tokenizer_file))
+        encoder = text_encoder(tokenizer_file)
         end = np.array([end_id], "<u4").tobytes()
         task = TaskContext.get()
         out = None
@@ -104,7 +135,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                         name = f"tokens-{task.partitionId():06d}-{run}-{task.taskAttemptId()}.bin"
                         filesystem.create_dir(inner, recursive=True)
                         out = filesystem.open_output_stream(f"{inner}/{name}")
-                    coded = (cache.encode(text) if text else b"") + end
+                    coded = encoder.encode(text or "") + end
                     ids.append(doc_id)
                     tokens.append(len(coded) // 4)
                     waiting.append(coded)
@@ -146,7 +177,8 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                 with filesystem.open_input_file(inner) as file:
                     yield from _documents(file, start)
 
-    return files.repartition("path").mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    # A number of its own keeps Spark from putting many small tasks into one.
+    return files.repartition(max(manifest.count(), 1), "path").mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
 def token_ids(file, blocks_at_once: int = 4096) -> Iterator[np.ndarray]:
