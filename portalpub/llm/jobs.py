@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portalpub.llm import decontamination, language_id, mixing, near_duplicates, quality, repeated_passages, sharding, token_files, warc
+from portalpub.llm import decontamination, language_id, mixing, near_duplicates, neighbours, quality, repeated_passages, sharding, token_files, warc
 from portalpub.session import new_run_dir, work_root
 from portalpub.sources.tables import read_table
 
@@ -83,3 +83,9 @@ def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256"
     )
+
+
+def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest of all embeddings to every fiftieth one."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0))
