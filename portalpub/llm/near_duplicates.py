@@ -150,42 +150,30 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, words: int = WORDS
 
     Equal sets are merged before anything is compared, and a bucket is never expanded into pairs: all its
     members are compared with the one that shares most buckets with others, then, without it, with the
-    next, as long as that finds links. Finer buckets, of two bands each, then look for links that had a
-    stranger for a centre.
+    next, as long as that finds links.
     """
     work_root(docs.sparkSession)
     sketches = sketch_documents(docs, words).checkpoint()
     distinct = sketches.where("n_shingles > 0").groupBy("content").agg(
         F.min("doc_id").alias("node"), F.first("buckets").alias("buckets")
     )
-    members = distinct.select("content", "node", F.explode("buckets").alias("bucket"))
+    members = distinct.select("node", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     members = members.join(shared, "bucket").checkpoint()
-    central = members.groupBy("node").agg(F.sum("members").alias("weight"), F.first("content").alias("content")).checkpoint()
-    sets = _full_sets(docs, central.select("node", "content"), words).checkpoint()
+    central = members.groupBy("node").agg(F.sum("members").alias("weight")).checkpoint()
+    sets = _full_sets(docs, distinct.select("node", "content").join(central, "node", "left_semi"), words).checkpoint()
     components = members.select("node", F.col("node").alias("component")).limit(0)
     links = None
-    groups = members.select("bucket", "node").join(central.select("node", "weight"), "node")
-    for finer in (False, True):
-        if finer:
-            unsettled = groups.select("node").distinct().join(central, "node").select("content", "weight")
-            groups = distinct.join(unsettled, "content").select("node", "weight", F.explode(_pairs_of_buckets()).alias("bucket"))
-        while True:
-            found, groups = _star_links(groups, components, sets, percent)
-            if found.isEmpty():
-                break
-            links = found if links is None else links.unionByName(found)
-            components = connected_components(links).checkpoint()
+    groups = members.select("bucket", "node").join(central, "node")
+    while True:
+        found, groups = _star_links(groups, components, sets, percent)
+        if found.isEmpty():
+            break
+        links = found if links is None else links.unionByName(found)
+        components = connected_components(links).checkpoint()
     named = distinct.select("content", "node").join(components, "node", "left").select(
         "content", F.coalesce("component", "node").alias("component_id")
     )
     grouped = sketches.where("n_shingles > 0").join(named, "content").select("doc_id", "n_shingles", "component_id")
     alone = sketches.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return grouped.unionByName(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
-
-
-def _pairs_of_buckets(steps: int = 6):
-    """Buckets of two bands: each band with the ``steps`` after it."""
-    rotated = [f"zip_with(buckets, concat(slice(buckets, {s + 1}, size(buckets)), slice(buckets, 1, {s})), (x, y) -> xxhash64(x, y))"
-               for s in range(1, steps + 1)]
-    return F.expr(f"concat({', '.join(rotated)})")
