@@ -4,7 +4,8 @@ The log (one row per write: columns, ``seq``, ``deleted``) is read as a file
 stream. Each micro-batch in ``foreachBatch``:
 
 1. keeps the batch's *fresh* writes: one row per ``seq``, newer than anything
-   already applied to its key (replayed and late writes change nothing);
+   already applied to its key (replayed and late writes change nothing), or, with
+   ``keep_writes``, every write not read before, so that late ones count too;
 2. merges them into the state (per key the highest-``seq`` write, deletes
    included) with one aggregation;
 3. hands the batch to a handler, which writes its outputs under a folder
@@ -36,6 +37,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from portalpub.operators.changes import emit_changes, live
+from portalpub.sources.files import open_filesystem
 
 
 @dataclass
@@ -52,6 +54,7 @@ class Batch:
     state: DataFrame   # the whole state after the batch: key + ``image``
     scratch_dir: str   # folder for intermediate files of this batch (stored replies)
 
+    earlier: DataFrame | None = None  # all writes to the touched keys in batches before, if the consumer keeps them
     carry_dir: str = ""  # folder of rows a batch hands to the next one (by batch id)
 
     def carried(self, schema: T.StructType | str) -> DataFrame:
@@ -76,15 +79,9 @@ class Batch:
 Handler = Callable[[Batch], None]
 
 
-def _fs(path: str) -> tuple[pafs.FileSystem, str]:
-    if "://" in path and not path.startswith("file:"):
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path.removeprefix("file://").removeprefix("file:")
-
-
 def committed_batches(folder: str) -> list[int]:
     """Ids of batch folders (``batch=<id>``) that were written completely."""
-    filesystem, path = _fs(folder)
+    filesystem, path = open_filesystem(folder)
     info = filesystem.get_file_info(path)
     if info.type != pafs.FileType.Directory:
         return []
@@ -102,7 +99,7 @@ def read_log_stream(spark: SparkSession, path: str, schema: T.StructType, max_fi
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    filesystem, local = _fs(path)
+    filesystem, local = open_filesystem(path)
     if filesystem.get_file_info(local).type == pafs.FileType.File:
         parent = path.rsplit("/", 1)[0]
         reader = reader.option("basePath", parent)
@@ -125,6 +122,7 @@ class VersionLogConsumer:
         max_files_per_trigger: int | None = None,
         clock: Callable[[], datetime] | None = None,
         compact_every: int = 16,
+        keep_writes: bool = False,
     ):
         self.spark = spark
         self.source = source
@@ -136,6 +134,7 @@ class VersionLogConsumer:
         self.max_files_per_trigger = max_files_per_trigger
         self.clock = clock or (lambda: datetime.now(timezone.utc))
         self.compact_every = compact_every
+        self.keep_writes = keep_writes
         self.handled: list[int] = []
 
     @property
@@ -192,6 +191,14 @@ class VersionLogConsumer:
             return layers
         return layers.groupBy(*self.key).agg(F.max("image").alias("image"))
 
+    def writes_before(self, batch_id: int) -> DataFrame:
+        """All different writes of the batches before ``batch_id``."""
+        done = [b for b in committed_batches(f"{self.base_dir}/writes") if b < batch_id]
+        columns = [*self.key, *self.value_cols, "seq", "deleted"]
+        if not done:
+            return self.spark.createDataFrame([], T.StructType([self.schema[c] for c in columns]))
+        return self.spark.read.parquet(*[f"{self.base_dir}/writes/batch={b}" for b in done]).select(columns)
+
     def latest_state(self) -> DataFrame:
         return self.state_before(None)
 
@@ -204,12 +211,16 @@ class VersionLogConsumer:
         spark = self.spark
         prev = self.state_before(batch_id)
         writes = batch_df.select(*self.key, *self.value_cols, "seq", "deleted").dropDuplicates(["seq"])
-        applied = prev.select(*self.key, F.col("image.seq").alias("_applied"))
-        fresh = (
-            writes.join(applied, on=self.key, how="left")
-            .where(F.col("_applied").isNull() | (F.col("seq") > F.col("_applied")))
-            .drop("_applied")
-        )
+        if self.keep_writes:
+            # A late write counts like any other; only what was read before is left out.
+            fresh = writes.join(self.writes_before(batch_id).select("seq"), on="seq", how="left_anti").select(writes.columns)
+        else:
+            applied = prev.select(*self.key, F.col("image.seq").alias("_applied"))
+            fresh = (
+                writes.join(applied, on=self.key, how="left")
+                .where(F.col("_applied").isNull() | (F.col("seq") > F.col("_applied")))
+                .drop("_applied")
+            )
         # Kept for the batch's several uses; the source files are immutable, so
         # a lost executor's share is recomputed from them.
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
@@ -241,8 +252,12 @@ class VersionLogConsumer:
                     state=new_state,
                     scratch_dir=f"{self.base_dir}/scratch/batch={batch_id}",
                     carry_dir=f"{self.base_dir}/carry",
+                    earlier=self.writes_before(batch_id).join(touched.select(*self.key), on=self.key, how="left_semi")
+                    if self.keep_writes else None,
                 )
             )
+        if self.keep_writes:
+            fresh.write.mode("overwrite").parquet(f"{self.base_dir}/writes/batch={batch_id}")
         base, deltas = self._layers(batch_id)
         if base is None or len(deltas) + 1 >= self.compact_every:
             new_state.write.mode("overwrite").parquet(f"{self._full_dir}/batch={batch_id}")

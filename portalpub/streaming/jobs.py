@@ -7,7 +7,11 @@ form, processes everything available and returns what it wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portalpub.functions.json_fields import update_body
@@ -36,32 +40,54 @@ def _schema(spark: SparkSession, path: str):
     return spark.read.parquet(path).schema
 
 
-def writes_with_previous(batch: Batch, key: list[str], value_cols: list[str]) -> DataFrame:
-    """The batch's fresh writes with ``prev``: the key's previous write (from the
-    state before the batch or earlier in the batch), NULL if there was none."""
-    carried = batch.before.where(F.col("b_image").isNotNull()).select(
-        *key, *[F.col("b_image")[c].alias(c) for c in value_cols],
-        F.col("b_image.seq").alias("seq"), F.col("b_image.deleted").alias("deleted"), F.lit(True).alias("_carried"),
-    )
-    fresh = batch.fresh.select(*key, *value_cols, "seq", "deleted", F.lit(False).alias("_carried"))
-    both = with_previous_write(fresh.unionByName(carried), key, ["deleted", *value_cols])
-    return both.where(~F.col("_carried")).drop("_carried")
+def newly_due(batch: Batch, key: list[str], value_cols: list[str], is_due: Callable[[Column], Column]) -> DataFrame:
+    """Writes that are due now and were not in earlier batches.
+
+    ``is_due`` judges a write by ``prev``, the write to the same key before it by ``seq`` (NULL if there
+    is none). A late write can make the write after it due as well, so the touched keys' writes are judged
+    with and without the batch. Writes with equal values stand for one another.
+    """
+    columns = [*key, *value_cols]
+
+    def due(writes: DataFrame) -> DataFrame:
+        judged = with_previous_write(writes, key, ["deleted", *value_cols])
+        equal = Window.partitionBy(*columns).orderBy("seq")
+        return judged.where(~F.col("deleted") & is_due(F.col("prev"))).select(*columns, "seq", F.row_number().over(equal).alias("_time"))
+
+    written = [*columns, "seq", "deleted"]
+    now, before = due(batch.earlier.select(written).unionByName(batch.fresh.select(written))).alias("now"), due(batch.earlier.select(written)).alias("before")
+    same = [F.col(f"now.{c}").eqNullSafe(F.col(f"before.{c}")) for c in [*columns, "_time"]]
+    return now.join(before, reduce(and_, same), "left_anti").drop("_time")
+
+
+def newest_links(batch: Batch, key: list[str], columns: list[str]) -> DataFrame:
+    """The present link of every touched key that is not deleted."""
+    image = F.col("a_image")
+    return batch.after.where(~image["deleted"]).select(*key, *[image[c].alias(c) for c in columns], image["seq"].alias("seq"))
 
 
 SEND_SCHEMA = "resource_id string, presigned_url string, table_name string, seq bigint"
 
 
-def _send_updates(batch: Batch, rows: DataFrame, settings: RunSettings, marker: str, table_col: str) -> None:
+def _send_updates(batch: Batch, rows: DataFrame, newest: DataFrame, settings: RunSettings, marker: str) -> None:
     """Send one update per row (``resource_id``, ``presigned_url``) and log each and the batch.
 
     A resource's updates are sent by one task in ``seq`` order, so its
     newest link is applied last. When a resource's newest update fails it is
     handed to the next batch and sent again there, unless that batch sends a
     newer link; a portal error delays a refresh but does not lose it.
+
+    When late writes are sent after a newer link went out in an earlier batch, that link, found in
+    ``newest``, is sent once more at the end, without a log row of its own.
     """
-    rows = rows.select("resource_id", "presigned_url", F.col(table_col).alias("table_name"), "seq")
+    columns = ["resource_id", "presigned_url", "table_name", "seq"]
+    rows = rows.select(columns)
     retry = batch.carried(SEND_SCHEMA).join(rows.select("resource_id"), on="resource_id", how="left_anti")
-    calls = rows.unionByName(retry).withColumn("body", update_body(F.col("resource_id"), F.col("presigned_url")))
+    last = rows.groupBy("resource_id").agg(F.max(F.struct("seq", "presigned_url")).alias("_last"))
+    overtaken = (F.col("seq") > F.col("_last.seq")) & ~F.col("presigned_url").eqNullSafe(F.col("_last.presigned_url"))
+    again = newest.select(columns).join(last, on="resource_id").where(overtaken).select(columns)
+    sent = rows.unionByName(retry).withColumn("again", F.lit(False)).unionByName(again.withColumn("again", F.lit(True)))
+    calls = sent.withColumn("body", update_body(F.col("resource_id"), F.col("presigned_url")))
     done = call_portal(batch.spark, calls, RESOURCE_UPDATE, settings.transport, f"{batch.scratch_dir}/replies",
                        partitions=settings.call_partitions, ordered_by=("resource_id", "seq"))
     newest = done.groupBy("resource_id").agg(
@@ -71,7 +97,7 @@ def _send_updates(batch: Batch, rows: DataFrame, settings: RunSettings, marker:
         "resource_id", "_n.presigned_url", "_n.table_name", "_n.seq"
     ))
     log_rows = (
-        audit.refresh_rows(done.where(F.col("id").isNotNull()), batch.run_time, "id", "table_name")
+        audit.refresh_rows(done.where(F.col("id").isNotNull() & ~F.col("again")), batch.run_time, "id", "table_name")
         .unionByName(audit.error_rows(done.where(F.col("id").isNull()), batch.run_time))
         .unionByName(audit.completion_row(batch.spark, marker, batch.run_time))
     )
@@ -107,16 +133,16 @@ def resource_refresh_consumer(spark: SparkSession, source: str, base_dir: str, s
     """A consumer of a resource version log that refreshes each new or changed link."""
 
     def refresh(batch: Batch) -> None:
-        w = writes_with_previous(batch, RESOURCE_KEY, RESOURCE_VALUES)
-        prev = F.col("prev")
-        changed = ~F.col("presigned_url").eqNullSafe(prev["presigned_url"]) | ~F.col("table_name").eqNullSafe(prev["table_name"])
-        send = w.where(~F.col("deleted") & (prev.isNull() | prev["deleted"] | changed))
-        _send_updates(batch, send.select("resource_id", "presigned_url", "table_name", "seq"), settings,
-                      SCHEDULED_RESOURCE_REFRESH, "table_name")
+        def new_or_changed(prev: Column) -> Column:
+            changed = ~F.col("presigned_url").eqNullSafe(prev["presigned_url"]) | ~F.col("table_name").eqNullSafe(prev["table_name"])
+            return prev.isNull() | prev["deleted"] | changed
+
+        due = newly_due(batch, RESOURCE_KEY, RESOURCE_VALUES, new_or_changed)
+        _send_updates(batch, due, newest_links(batch, RESOURCE_KEY, RESOURCE_VALUES), settings, SCHEDULED_RESOURCE_REFRESH)
 
     return VersionLogConsumer(
         spark, source, _schema(spark, source), RESOURCE_KEY, RESOURCE_VALUES, base_dir, refresh,
-        max_files_per_trigger, settings.batch_time,
+        max_files_per_trigger, settings.batch_time, keep_writes=True,
     )
 
 
@@ -135,18 +161,20 @@ def spoke_refresh_consumer(spark: SparkSession, source: str, ledger_path: str, b
     update of a table the ledger has published; it re-reads the ledger each batch."""
 
     def refresh(batch: Batch) -> None:
-        w = writes_with_previous(batch, KEY, PROVIDER_VALUE_COLUMNS)
-        prev = F.col("prev")
-        now_img = F.struct(*[F.col(c).alias(c) for c in PROVIDER_VALUE_COLUMNS])
-        prev_img = F.struct(*[prev[c].alias(c) for c in PROVIDER_VALUE_COLUMNS])
-        updates = w.where(~F.col("deleted") & prev.isNotNull() & ~prev["deleted"] & ~now_img.eqNullSafe(prev_img))
+        def updated(prev: Column) -> Column:
+            now_img = F.struct(*[F.col(c).alias(c) for c in PROVIDER_VALUE_COLUMNS])
+            prev_img = F.struct(*[prev[c].alias(c) for c in PROVIDER_VALUE_COLUMNS])
+            return prev.isNotNull() & ~prev["deleted"] & ~now_img.eqNullSafe(prev_img)
+
         ledger = batch.spark.read.parquet(ledger_path)
-        pairs = spoke.spoke_changed_links(updates, ledger)
-        _send_updates(batch, pairs, settings, SCHEDULED_SPOKE_REFRESH, "table_name")
+        due = newly_due(batch, KEY, PROVIDER_VALUE_COLUMNS, updated)
+        newest = newest_links(batch, KEY, ["presigned_url"])
+        _send_updates(batch, spoke.spoke_changed_links(due, ledger), spoke.spoke_changed_links(newest, ledger), settings,
+                      SCHEDULED_SPOKE_REFRESH)
 
     return VersionLogConsumer(
         spark, source, _schema(spark, source), KEY, PROVIDER_VALUE_COLUMNS, base_dir, refresh,
-        max_files_per_trigger, settings.batch_time,
+        max_files_per_trigger, settings.batch_time, keep_writes=True,
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 from dataclasses import dataclass, replace
 
@@ -84,42 +85,54 @@ def test_independent_consumers_on_one_log(spark, sf001):
     assert len(one.handled) == 3 and len(two.handled) == 1
 
 
+LOG_ROWS = "dt timestamp, packageid string, table_name string"
+
+
+def _refreshes(consumer):
+    rows = consumer.outputs(LOG_ROWS).where(F.col("table_name").isNull() | (F.col("table_name") != "COMPLETE"))
+    return spark_rows(rows)[1]
+
+
+@pytest.mark.parametrize("batches", [3, 10])
+def test_resource_refresh_in_batches_matches_one_batch(spark, sf001, batches):
+    """In stored order, where later files hold older writes, many batches log what one logs and end with the newest links."""
+    log = os.path.join(sf001, "resource_versions.parquet")
+    one = sj.resource_refresh_consumer(spark, log, tempfile.mkdtemp(prefix="r1-"))
+    one.run_available()
+    many = sj.resource_refresh_consumer(spark, _split_log(log, batches), tempfile.mkdtemp(prefix="rn-"), max_files_per_trigger=1)
+    many.run_available()
+    assert len(many.handled) == batches
+    assert _refreshes(one) == _refreshes(many)
+    assert many.outputs(LOG_ROWS).where(F.col("table_name") == "COMPLETE").count() == batches
+
+    sent = spark.read.option("basePath", f"{many.base_dir}/scratch").parquet(f"{many.base_dir}/scratch/batch=*/replies")
+    last = sent.groupBy("resource_id").agg(F.max(F.struct("batch", "seq", "presigned_url")).alias("last"))
+    wrong = many.live_rows().join(last, "resource_id").where(~F.col("presigned_url").eqNullSafe(F.col("last.presigned_url")))
+    assert wrong.count() == 0
+
+
 def _seq_ordered_copy(source: str) -> str:
     folder = tempfile.mkdtemp(prefix="seq-")
     pq.write_table(pq.read_table(source).sort_by("seq"), os.path.join(folder, "log.parquet"))
     return os.path.join(folder, "log.parquet")
 
 
-def test_resource_refresh_in_batches_matches_one_batch(spark, sf001):
-    """With files in seq order, many batches send exactly what one batch sends."""
-    ordered = _seq_ordered_copy(os.path.join(sf001, "resource_versions.parquet"))
-    one = sj.resource_refresh_consumer(spark, ordered, tempfile.mkdtemp(prefix="r1-"))
-    one.run_available()
-    many = sj.resource_refresh_consumer(spark, _split_log(ordered, 4), tempfile.mkdtemp(prefix="r4-"),
-                                        max_files_per_trigger=1)
-    many.run_available()
-    assert len(many.handled) == 4
-    refreshes = lambda c: spark_rows(c.outputs("dt timestamp, packageid string, table_name string")
-                                     .where(F.col("table_name").isNull() | (F.col("table_name") != "COMPLETE")))[1]
-    assert refreshes(one) == refreshes(many)
-    completions = many.outputs("dt timestamp, packageid string, table_name string").where(
-        F.col("table_name") == "COMPLETE").count()
-    assert completions == 4
-
-
-def test_spoke_publisher_restart_keeps_published_keys(spark, sf001):
-    log = os.path.join(sf001, "provider_versions.parquet")
-    ordered = _seq_ordered_copy(log)
-    folder = _split_log(ordered, 3)
-    base = tempfile.mkdtemp(prefix="spoke-")
+def test_spoke_publisher_goes_on_after_a_restart(spark, sf001):
+    """A publisher restarted before the last file came ends with the ledger of one that never stopped."""
     ledger = os.path.join(sf001, "spoke_ledger.parquet")
-    first = sj.SpokePublisher(spark, folder, ledger, base, max_files_per_trigger=2)
-    mid = spark_rows(first.run_available())[1]
-    again = sj.SpokePublisher(spark, folder, ledger, base, max_files_per_trigger=2)
-    final = again.run_available()
-    assert spark_rows(final)[1] == mid
-    keys = final.select("database_name", "schema_name", "table_name").distinct().count()
-    assert final.count() >= keys
+    folder = _split_log(_seq_ordered_copy(os.path.join(sf001, "provider_versions.parquet")), 3)
+    steady = sj.SpokePublisher(spark, folder, ledger, tempfile.mkdtemp(prefix="steady-"), max_files_per_trigger=1)
+    expected = spark_rows(steady.run_available())[1]
+
+    arriving, base = tempfile.mkdtemp(prefix="arriving-"), tempfile.mkdtemp(prefix="spoke-")
+    parts = sorted(os.listdir(folder))
+    for stage in (parts[:2], parts[2:]):
+        for part in stage:
+            shutil.copy2(os.path.join(folder, part), arriving)
+        publisher = sj.SpokePublisher(spark, arriving, ledger, base, max_files_per_trigger=1)
+        result = spark_rows(publisher.run_available())[1]
+        assert len(publisher.consumer.handled) == len(stage)
+    assert result == expected
 
 
 @dataclass(frozen=True)
