@@ -57,11 +57,17 @@ def request_bodies(registry: DataFrame) -> DataFrame:
 
 
 def reply_id(body: str | Column = "body") -> Column:
-    """The string at ``result.id`` of a reply body; NULL when the body is not JSON,
-    is truncated, lacks ``result`` or holds a non-string id."""
-    parsed = F.try_parse_json(F.col(body) if isinstance(body, str) else body)
-    value = F.try_variant_get(parsed, "$.result.id", "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    """The string at ``result.id`` of a reply body; NULL when the body is not one JSON
+    value, is truncated, lacks ``result`` or holds a non-string id.
+
+    The parser accepts text after a complete value, so the body is read as the first of
+    two elements of a list, where nothing may stand between them.
+    """
+    text = F.col(body) if isinstance(body, str) else body
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    alone = F.try_variant_get(pair, "$[1]", "string").eqNullSafe("end") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    value = F.try_variant_get(pair, "$[0].result.id", "variant")
+    return F.when(alone & (F.schema_of_variant(value) == "STRING"), F.try_variant_get(value, "$", "string"))
 
 
 def response_ids(replies: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from portalpub.functions.json_fields import reply_id
+from portalpub.sources.files import is_complete
 
 PACKAGE_CREATE = "package_create"
 RESOURCE_CREATE = "resource_create"
@@ -91,7 +92,8 @@ class HttpPortal:
     """The portal's action API over HTTPS: ``POST <base_url>/api/3/action/<action>``.
 
     ``load_api_key`` runs on the executor, so the key never travels in a plan.
-    On a repeated package creation the package is looked up by name first.
+    Before a creation is repeated, the package is looked up by name, and a resource by its
+    name in its package.
     """
 
     base_url: str
@@ -118,6 +120,12 @@ class HttpPortal:
             status, text = self._post("package_show", {"id": body["name"]})
             if status == 200:
                 return status, text
+        if action == RESOURCE_CREATE and attempt > 1 and body.get("package_id"):
+            status, text = self._post("package_show", {"id": body["package_id"]})
+            if status == 200:
+                for resource in json.loads(text)["result"].get("resources", []):
+                    if resource.get("name") == body.get("name"):
+                        return status, json.dumps({"success": True, "result": resource})
         return self._post(action, body)
 
 
@@ -144,7 +152,10 @@ def _caller(action: str, transport: Transport, body_col: str, attempt_col: str |
                     statuses.append(None)
                     replies.append(None)
                     continue
-                status, text = transport(action, json.loads(body), attempt)
+                try:
+                    status, text = transport(action, json.loads(body), attempt)
+                except Exception as err:  # whatever went wrong with one call, the others go on
+                    status, text = None, repr(err)
                 statuses.append(status)
                 replies.append(text)
             out = pdf.copy()
@@ -174,8 +185,18 @@ def call_portal(
     (target column, order column), calls to one target are sent by one task
     in that order, so the last call a target gets is its newest. Replies
     are stored at ``store_path`` and read back, so the calls run exactly once
-    per successful task.
+    per successful task. If all replies of an earlier run are there already, they
+    are read and nothing is sent.
     """
+    if not is_complete(store_path):
+        _send(spark, calls, action, transport, store_path, body_col, attempt_col, partitions, ordered_by)
+    stored = spark.read.parquet(store_path)
+    ident = reply_id("reply")
+    error = F.when(ident.isNull(), F.coalesce(F.col("http_status").cast("string"), F.lit("no reply")))
+    return stored.withColumn("id", ident).withColumn("error", error)
+
+
+def _send(spark, calls, action, transport, store_path, body_col, attempt_col, partitions, ordered_by) -> None:
     n = partitions or min(spark.sparkContext.defaultParallelism, DEFAULT_CALL_PARTITIONS)
     schema = T.StructType(calls.schema.fields + REPLY_FIELDS)
     if ordered_by is None:
@@ -185,7 +206,3 @@ def call_portal(
         spread = calls.repartition(n, target).sortWithinPartitions(target, order)
     replied = spread.mapInPandas(_caller(action, transport, body_col, attempt_col), schema)
     replied.write.mode("overwrite").parquet(store_path)
-    stored = spark.read.parquet(store_path)
-    ident = reply_id("reply")
-    error = F.when(ident.isNull(), F.coalesce(F.col("http_status").cast("string"), F.lit("no reply")))
-    return stored.withColumn("id", ident).withColumn("error", error)

@@ -146,7 +146,7 @@ def publish_spoke(
     finished = work.select(
         "package_id", *KEY, status.alias("status"), "resource_id",
         F.when(touched, _ts(now)).otherwise(F.col("last_updated_date")).alias("last_updated_date"),
-        (F.col("_new") | ((status == PUBLISHED) & (F.col("status") != PUBLISHED))).alias("_published_now"),
+        ((status == PUBLISHED) & (F.col("status") != PUBLISHED)).alias("_published_now"),
     )
     finished.write.mode("overwrite").parquet(f"{store_dir}/finished")
     finished = spark.read.parquet(f"{store_dir}/finished")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +78,9 @@ FROM service_requests
 """
 
 
+EXPORTS_AT_ONCE = 4
+
+
 def export_tables(
     spark: SparkSession,
     keys: DataFrame,
@@ -106,16 +110,23 @@ def export_tables(
     classified.write.mode("overwrite").parquet(f"{run_dir}/classified")
     classified = spark.read.parquet(f"{run_dir}/classified")
     sources = [r["source"] for r in classified.where(F.col("error").isNull()).select("source").distinct().collect()]
-    manifests = None
-    for i, name in enumerate(sorted(sources)):
-        m = csv_export.export_csv(spark, load_source(name), f"{run_dir}/sources/{i}.csv", max_bytes).select(
-            F.lit(name).alias("source"), F.col("path").alias("_file"), "rows", F.col("error").alias("_export_error")
-        )
-        manifests = m if manifests is None else manifests.unionByName(m)
+
+    def export(numbered: tuple[int, str]) -> tuple:
+        number, name = numbered
+        try:
+            done = csv_export.export_csv(spark, load_source(name), f"{run_dir}/sources/{number}.csv", max_bytes).first()
+            return name, done["path"], done["rows"], done["error"]
+        except Exception:  # one source that can't be written doesn't keep the others back
+            return name, None, None, "write failed"
+
+    # A few exports run at once, so that small ones don't wait for each other.
+    with ThreadPoolExecutor(EXPORTS_AT_ONCE) as pool:
+        exported = list(pool.map(export, enumerate(sorted(sources))))
+    manifests = spark.createDataFrame(exported, "source string, _file string, rows bigint, _export_error string")
     failed = classified.where(F.col("error").isNotNull()).select(
         *KEY, F.lit(None).cast("string").alias("path"), F.lit(None).cast("bigint").alias("rows"), "error"
     )
-    if manifests is None:
+    if not exported:
         return failed
     root = extract_root.rstrip("/")
     target = F.concat_ws("/", F.lit(root), "database_name", "schema_name", F.concat(F.col("table_name"), F.lit(".csv")))
@@ -287,15 +298,17 @@ FROM (SELECT package_name, 'pkg-' || md5(package_name) AS package_id, 'res-' ||
 # ------------------------------------------------------------ batch publish
 
 
-def publish_datasets(spark: SparkSession, tables_dir: str, settings: RunSettings = SAMPLE_SETTINGS) -> DataFrame:
+def publish_datasets(
+    spark: SparkSession, tables_dir: str, settings: RunSettings = SAMPLE_SETTINGS, run_dir: str | None = None
+) -> DataFrame:
     """Batch publish: register valid requests, export pending tables, create
     packages and resources, record ids and status, and log every outcome.
 
-    Rejected requests go to a quarantine table with their messages. Work is
-    picked by missing ids, so a rerun after a stop resumes where it ended and
-    a rerun of a finished run calls nothing.
+    Rejected requests go to a quarantine table with their messages. A run
+    that stopped is taken up again by naming its ``run_dir``: calls whose replies
+    are stored there are not repeated.
     """
-    run = new_run_dir(spark, "publish_datasets")
+    run = run_dir or new_run_dir(spark, "publish_datasets")
     current, rejects = intake.register_requests(registry(spark, tables_dir), load(spark, tables_dir, "publish_requests"))
     rejects.write.mode("overwrite").parquet(f"{run}/quarantine")
     current.write.mode("overwrite").parquet(f"{run}/registry-0")

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from portalpub.schemas import MAX_EXTRACT_BYTES
+from portalpub.sources.files import open_filesystem
 
 NULL_MARKER = "\\N"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -82,15 +83,9 @@ def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(extract_schema(schema)).options(**READ_OPTIONS).csv(path)
 
 
-def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
-    if "://" in path and not path.startswith("file:"):
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path.removeprefix("file://").removeprefix("file:")
-
-
 def list_parts(path: str) -> list[tuple[str, int]]:
     """Part files of a Spark CSV output folder with their sizes, in part order."""
-    filesystem, folder = _filesystem(path)
+    filesystem, folder = open_filesystem(path)
     infos = filesystem.get_file_info(pafs.FileSelector(folder))
     parts = [(i.path, i.size) for i in infos if i.type == pafs.FileType.File and i.base_name.startswith("part-")]
     return sorted(parts)
@@ -99,7 +94,7 @@ def list_parts(path: str) -> list[tuple[str, int]]:
 def _join_files(sources: list[str], target: str, chunk: int = 1 << 22, prefix: bytes = b"") -> int:
     """Concatenate ``prefix`` and files into ``target`` (via a temporary name, then a
     rename); returns its size."""
-    filesystem, target_path = _filesystem(target)
+    filesystem, target_path = open_filesystem(target)
     parent = target_path.rsplit("/", 1)[0]
     filesystem.create_dir(parent, recursive=True)
     temporary = f"{target_path}.tmp-{uuid.uuid4().hex}"
@@ -121,7 +116,7 @@ def _join_files(sources: list[str], target: str, chunk: int = 1 << 22, prefix: b
 
 def _remove_folder(path: str) -> None:
     """Remove a staging folder this module created (never a caller's path)."""
-    filesystem, folder = _filesystem(path)
+    filesystem, folder = open_filesystem(path)
     if filesystem.get_file_info(folder).type == pafs.FileType.Directory:
         filesystem.delete_dir(folder)
 
@@ -162,7 +157,7 @@ def _join_by_offsets(spark: SparkSession, parts: list[tuple[str, int]], target:
     The driver only creates, sizes and renames the file (metadata); every byte
     is copied by the tasks, and a retried task rewrites the same bytes.
     """
-    _, dst = _filesystem(target)
+    _, dst = open_filesystem(target)
     os.makedirs(dst.rsplit("/", 1)[0] or "/", exist_ok=True)
     temporary = f"{dst}.tmp-{uuid.uuid4().hex}"
     total = len(prefix) + sum(size for _, size in parts)
@@ -214,7 +209,7 @@ def join_parts(
     total = len(prefix) + sum(size for _, size in parts)
     if total > max_bytes:
         return spark.createDataFrame([(target, None, None, TOO_LARGE)], MANIFEST_SCHEMA)
-    filesystem, _ = _filesystem(target)
+    filesystem, _ = open_filesystem(target)
     if isinstance(filesystem, pafs.LocalFileSystem) and len(parts) > 1:
         size = _join_by_offsets(spark, parts, target, prefix)
         return spark.createDataFrame([(target, rows, size, None)], MANIFEST_SCHEMA)
@@ -261,14 +256,12 @@ def export_csv_parts(spark: SparkSession, df: DataFrame, folder: str, max_bytes:
     sizes = spark.createDataFrame(
         [(p, s) for p, s in list_parts(folder)] or [("", 0)], "part string, bytes bigint"
     ).where(F.col("part") != "")
-    counts = (
-        read_csv_extract(spark, folder, df.schema)
-        .select(F.input_file_name().alias("_file"))
-        .groupBy("_file")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.regexp_replace("_file", "^file:(//)?", "").alias("part"), "rows")
+    # Spark reports encoded paths; part names are plain and differ within a folder.
+    name = F.substring_index(F.input_file_name(), "/", -1)
+    counts = read_csv_extract(spark, folder, df.schema).select(name.alias("_name")).groupBy("_name").agg(
+        F.count(F.lit(1)).alias("rows")
     )
-    manifest = sizes.join(counts, on="part", how="left")
+    manifest = sizes.withColumn("_name", F.substring_index("part", "/", -1)).join(counts, on="_name", how="left")
     return manifest.select(F.col("part").alias("path"), F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), "bytes")
 
 
@@ -285,8 +278,8 @@ def _place_file(source: str, target: str) -> int:
     on a local or shared POSIX file system a hard link stands in for a copy;
     elsewhere the file system's own copy is used (server-side on object stores).
     """
-    filesystem, src = _filesystem(source)
-    _, dst = _filesystem(target)
+    filesystem, src = open_filesystem(source)
+    _, dst = open_filesystem(target)
     filesystem.create_dir(dst.rsplit("/", 1)[0], recursive=True)
     temporary = f"{dst}.tmp-{uuid.uuid4().hex}"
     linked = False

@@ -25,3 +25,9 @@ def open_filesystem(path: str) -> tuple[pafs.FileSystem, str]:
     if scheme in ("s3a", "s3n"):
         path = f"s3:{rest}"
     return pafs.FileSystem.from_uri(path)
+
+
+def is_complete(folder: str) -> bool:
+    """Whether Spark has finished writing a table to ``folder``."""
+    filesystem, inner = open_filesystem(folder)
+    return filesystem.get_file_info(f"{inner.rstrip('/')}/_SUCCESS").type == pafs.FileType.File
