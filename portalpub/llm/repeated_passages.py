@@ -3,7 +3,7 @@
 A passage is repeated if it holds a string of ``length`` bytes that also starts
 elsewhere. Each such string is represented by the least hash among its parts of 64
 bytes. Only strings whose representative occurs twice can be repeated, so only those
-are compared, as hashes grouped over the whole corpus.
+are compared over the whole corpus: first whole runs of them, then those at the edges.
 """
 
 from __future__ import annotations
@@ -59,12 +59,38 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc, fill: int) -> np.nd
     return pick(behind[:count], ahead[width - 1 : width - 1 + count])
 
 
-def _representatives(parts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every string its least part's hash, and the hashes of all places that are some string's least part."""
+def _runs(hasher: StringHasher, data: np.ndarray, length: int) -> dict[str, np.ndarray]:
+    """Runs of neighbouring strings with the same least part.
+
+    Returns for each its ``part`` (that part's hash), ``start``, ``count`` of strings, ``run`` (a hash of all the bytes
+    they cover) and ``again`` (whether the run may hold a string twice, as its least part occurs twice close by). No
+    run has more strings than a part can be the least of.
+    """
     width = length - PART + 1
+    parts = hasher.hashes(data, PART)
     least = _sliding(parts, width, np.minimum, (1 << 64) - 1)
-    around = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
-    return least, parts[_sliding(around, width, np.maximum, 0) == parts]
+    beside = np.zeros(width - 1, np.uint64)
+    chosen = np.flatnonzero(_sliding(np.concatenate([beside, least, beside]), width, np.maximum, 0) == parts)
+    close = np.flatnonzero((parts[chosen[1:]] == parts[chosen[:-1]]) & (np.diff(chosen) < width))
+    twice = np.zeros(len(least) + 1, np.int64)
+    np.add.at(twice, np.maximum(chosen[close] - width + 1, 0), 1)
+    np.add.at(twice, np.minimum(chosen[close + 1] + 1, len(least)), -1)
+    place = np.arange(len(least))
+    head = np.concatenate([[True], least[1:] != least[:-1]])
+    head |= (place - np.maximum.accumulate(np.where(head, place, 0))) % width == 0
+    start = np.flatnonzero(head)
+    count = np.diff([*start, len(least)])
+    # A run is shorter than a string, so its first and last string cover it.
+    strings = hasher.hashes(data, length)
+    run = strings[start] * np.uint64(3) + strings[start + count - 1] * np.uint64(5) + count.astype(np.uint64)
+    again = np.maximum.reduceat(np.cumsum(twice)[:-1], start) > 0
+    return {"again": again, "part": least[start].view(np.int64), "run": run.view(np.int64), "start": start.astype(np.int32), "count": count.astype(np.int32)}
+
+
+def _places(runs: pa.Scalar) -> np.ndarray:
+    """First bytes of all strings in a list of runs."""
+    start, count = (runs.values.field(f).to_numpy().astype(np.int64) for f in ("start", "count"))
+    return np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
 
 
 def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -93,17 +119,23 @@ def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         hasher = StringHasher()
         for part, data, offsets in text_batches(batches):
             for content, start, end in zip(part.column("content").to_pylist(), offsets, offsets[1:]):
-                _, places = _representatives(hasher.hashes(data[start:end], PART), length)
-                found, times = np.unique(places, return_counts=True)
-                yield pa.RecordBatch.from_pydict({
-                    "part": found.view(np.int64), "content": np.full(len(found), content, np.int64), "again": times > 1,
-                })
+                runs = _runs(hasher, data[start:end], length)
+                yield pa.RecordBatch.from_pydict(runs | {"content": np.full(len(runs["run"]), content, np.int64)})
 
-    in_part = Window.partitionBy("part")
+    # A run that occurs twice as a whole is settled. Others are compared string by string with each different run
+    # around the same part.
+    at, in_part, in_run = F.struct("content", "start"), Window.partitionBy("part"), Window.partitionBy("part", "run")
+    extent = F.struct("start", "count")
     shared = (
-        texts.mapInArrow(represent, "part bigint, content bigint, again boolean")
-        .select("part", "content", (F.max("again").over(in_part) | (F.min("content").over(in_part) != F.max("content").over(in_part))).alias("shared"))
-        .where("shared").groupBy("content").agg(F.collect_set("part").alias("parts")).checkpoint()
+        texts.mapInArrow(represent, "again boolean, part bigint, run bigint, start int, count int, content bigint")
+        .withColumn("again", F.max("again").over(in_part))
+        .withColumn("shared", F.col("again") | (F.min(at).over(in_part) != F.max(at).over(in_part))).where("shared")
+        .withColumn("first", F.min(at).over(in_run)).withColumn("settled", F.col("first") != F.max(at).over(in_run))
+        .withColumn("unsettled", F.col("again") | ~F.min("settled").over(in_part))
+        .groupBy("content").agg(
+            F.collect_list(F.when(F.col("settled"), extent)).alias("settled"),
+            F.collect_list(F.when(F.col("unsettled") & (~F.col("settled") | (F.col("first") == at)), extent)).alias("compared"),
+        ).checkpoint()
     )
     candidates = texts.join(broadcast_if_small(shared.select("content"), 16), "content", "left_semi")
 
@@ -111,21 +143,18 @@ def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         hasher = StringHasher()
         for part, data, offsets in text_batches(batches):
             for row, (content, start, end) in enumerate(zip(part.column("content").to_pylist(), offsets, offsets[1:])):
-                least, _ = _representatives(hasher.hashes(data[start:end], PART), length)
-                heads = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-                known = np.isin(least[heads].view(np.int64), part.column("parts")[row].values.to_numpy())
-                places = np.flatnonzero(np.repeat(known, np.diff([*heads, len(least)])))
+                places = _places(part.column("compared")[row])
                 whole = hasher.hashes(data[start:end], length)[places].view(np.int64)
-                for at in range(0, len(places), 1 << 16):
-                    chosen = places[at : at + (1 << 16)]
+                for low in range(0, len(places), 1 << 16):
+                    chosen = places[low : low + (1 << 16)]
                     yield pa.RecordBatch.from_pydict({
-                        "string": whole[at : at + (1 << 16)], "content": np.full(len(chosen), content, np.int64), "place": chosen.astype(np.int32),
+                        "string": whole[low : low + (1 << 16)], "content": np.full(len(chosen), content, np.int64), "place": chosen.astype(np.int32),
                     })
 
     same = Window.partitionBy("string")
     where = F.struct("content", "place")
     repeated = (
-        candidates.join(shared, "content").select("content", "text", "parts")
+        candidates.join(shared.where("size(compared) > 0"), "content").select("content", "text", "compared")
         .mapInArrow(compare, "string bigint, content bigint, place int")
         .select("content", "place", (F.min(where).over(same) != F.max(where).over(same)).alias("repeated"))
         .where("repeated").groupBy("content").agg(F.collect_set("place").alias("places")).checkpoint()
@@ -134,9 +163,10 @@ def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in text_batches(batches):
             for row, (content, start, end) in enumerate(zip(part.column("content").to_pylist(), offsets, offsets[1:])):
-                places = np.sort(part.column("places")[row].values.to_numpy()).astype(np.int64)
-                gaps = np.flatnonzero(places[1:] > places[:-1] + length)
-                starts, stops = places[[0, *(gaps + 1)]], places[[*gaps, -1]] + length
+                single = part.column("places")[row].values.to_numpy().astype(np.int64)
+                places = np.sort(np.concatenate([_places(part.column("settled")[row]), single]))
+                ends = np.flatnonzero(np.diff(places, append=1 << 62) > length) if len(places) else np.zeros(0, np.int64)
+                starts, stops = places[np.concatenate([[0], ends[:-1] + 1])[: len(ends)].astype(np.int64)], places[ends] + length
                 kept, at = hashlib.sha256(), int(start)
                 for first, last in zip(starts + start, stops + start):
                     kept.update(data[at:first])
@@ -149,8 +179,10 @@ def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                 })
 
     spans = "array<struct<start: bigint, stop: bigint>>"
-    changed = texts.join(broadcast_if_small(repeated.select("content"), 16), "content", "left_semi").join(repeated, "content")
-    results = changed.select("content", "text", "places").mapInArrow(cut, f"content bigint, found_sha256 string, found {spans}")
+    found = shared.select("content", "settled").join(repeated, "content", "left").select(
+        "content", "settled", F.coalesce("places", F.expr("cast(array() as array<int>)")).alias("places")
+    )
+    results = candidates.join(found, "content").select("content", "text", "settled", "places").mapInArrow(cut, f"content bigint, found_sha256 string, found {spans}")
     copied = F.coalesce(F.col("copies") > 1, F.lit(False))
     everything = F.array(F.struct(F.lit(0).cast("bigint").alias("start"), F.col("n_bytes").alias("stop")))
     return (
