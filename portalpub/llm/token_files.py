@@ -30,6 +30,7 @@ from portalpub.sources.files import open_filesystem, qualified
 
 MAGIC = b"TOKENS8B"
 FOOTER_BYTES = 4 * 8 + len(MAGIC)
+MARKS = (".", ",", "!", "?", ";", ":")
 MANIFEST = "path string, range_no int, documents bigint, tokens bigint"
 
 
@@ -42,9 +43,17 @@ class Pieces(dict):
     def __init__(self, tokenizer, lead: str, most: int = 900_000):
         super().__init__()
         self.tokenizer, self.lead, self.most = tokenizer, lead, most
+        self.marks = {mark: self._encode(mark) for mark in MARKS}
+
+    def _encode(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        ids = array("I", self.tokenizer.encode(self.lead + piece, add_special_tokens=False).ids).tobytes()
+        if piece[-1:] in MARKS and piece[-2:-1].isalpha():
+            # The tokenizer never joins a letter and the mark after it.
+            ids = self[piece[:-1]] + self.marks[piece[-1]]
+        else:
+            ids = self._encode(self.lead + piece)
         if len(piece) <= 32:
             if len(self) >= self.most:
                 self.clear()
