@@ -177,6 +177,13 @@ def read_audit_partitioned(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def append_audit(rows: DataFrame, path: str) -> None:
-    """Append rows to an audit log kept as plain Parquet files."""
-    rows.select(*AUDIT_COLUMNS).write.mode("append").parquet(path)
+def append_audit(rows: DataFrame, path: str, run: str | None = None) -> None:
+    """Append rows to an audit log kept as plain Parquet files.
+
+    Naming the ``run`` keeps its rows in a folder of their own, which the same run replaces when
+    it is taken up again. All writers of one log must then name theirs.
+    """
+    if run is None:
+        rows.select(*AUDIT_COLUMNS).write.mode("append").parquet(path)
+    else:
+        rows.select(*AUDIT_COLUMNS).write.mode("overwrite").parquet(f"{path}/run={run}")

@@ -223,3 +223,20 @@ def late_writes(log: DataFrame, key: list[str], seq: str = "seq", time_col: str
     return with_lead.where(F.col("_lead") > F.col(time_col)).select(
         *key, seq, time_col, behind.alias("behind_seconds")
     )
+
+
+def unlogged_changes(log: DataFrame, present: DataFrame, key: list[str], value_cols: list[str]) -> DataFrame:
+    """What a version log lacks to describe ``present``: one write per key whose states differ.
+
+    A key of ``present`` is written with its values, a key that only the log has as ``deleted``
+    with the logged values. Exact repeats in ``present`` count once; a key with two different
+    rows there is left out, since nothing says which one holds. ``seq`` and the time are the caller's.
+    """
+    image = F.struct(*[F.col(c).alias(c) for c in value_cols])
+    rows = present.groupBy(*key).agg(F.min(image).alias("_low"), F.max(image).alias("_high"))
+    logged = current_state(log, key, value_cols, with_seq=False).select(*key, image.alias("_old"))
+    pairs = rows.join(logged, key, "full").where(F.col("_low").eqNullSafe(F.col("_high")))
+    kept = F.coalesce("_low", "_old")
+    return pairs.where(~F.col("_low").eqNullSafe(F.col("_old"))).select(
+        *key, *[kept[c].alias(c) for c in value_cols], F.col("_low").isNull().alias("deleted")
+    )

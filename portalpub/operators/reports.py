@@ -11,7 +11,16 @@ from portalpub.functions.json_fields import reply_id
 from portalpub.operators.audit import day_of
 from portalpub.functions.names import key_unsafe, package_name
 from portalpub.operators.changes import current_state, dedup_writes, with_previous_write
-from portalpub.schemas import KEY, PROVIDER_VALUE_COLUMNS, PUBLISHED, REFRESH_PREFIX, REGISTRY_COLUMNS
+from portalpub.operators.portal import PACKAGE_CREATE
+from portalpub.schemas import (
+    KEY,
+    PERIOD_MONTHS,
+    PERIOD_SECONDS,
+    PROVIDER_VALUE_COLUMNS,
+    PUBLISHED,
+    REFRESH_PREFIX,
+    REGISTRY_COLUMNS,
+)
 
 
 def duplicate_registrations(registry: DataFrame) -> DataFrame:
@@ -285,3 +294,43 @@ def key_history(log: DataFrame, key: list[str], value_cols: list[str], link_col:
         F.max("written_at").alias("last_written_at"),
         (~F.max(F.struct("seq", "deleted"))["deleted"]).alias("present"),
     )
+
+
+def last_extracts(extracts: DataFrame) -> DataFrame:
+    """Per table key, when its last complete extract was written."""
+    return extracts.where(F.col("error").isNull()).groupBy(*KEY).agg(F.max("written_at").alias("last_written_at"))
+
+
+def overdue_datasets(registry: DataFrame, extracts: DataFrame, now: datetime) -> DataFrame:
+    """Published tables whose last extract is older than their update frequency allows, or that have none.
+
+    Calendar periods keep the day and time, or take the last day of a shorter month. Codes
+    without a period are never overdue.
+    """
+    code = F.col("accrualperiodicity")
+    months = F.create_map(*[F.lit(x) for item in PERIOD_MONTHS.items() for x in item])
+    seconds = F.create_map(*[F.lit(x) for item in PERIOD_SECONDS.items() for x in item])
+    published = registry.where((F.col("status") == PUBLISHED) & code.isin(*PERIOD_MONTHS, *PERIOD_SECONDS))
+    written, day = F.col("last_written_at"), day_of("last_written_at")
+    # Counted in UTC days and seconds, so that the session's time zone has no part in it.
+    days = F.datediff(F.add_months(day, F.coalesce(months[code], F.lit(0))), day)
+    period = days * F.lit(86400) + F.coalesce(seconds[code], F.lit(0))
+    due = F.timestamp_micros(F.unix_micros(written) + period.cast("bigint") * F.lit(1_000_000))
+    dated = published.select(*KEY, code).distinct().join(last_extracts(extracts), KEY, "left").select(
+        *KEY, code, written, due.alias("due_at")
+    )
+    return dated.where(F.col("due_at").isNull() | (F.col("due_at") <= F.lit(now).cast("timestamp")))
+
+
+def orphaned_packages(replies: DataFrame, registry_log: DataFrame, registry: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Packages that were once created or registered and that neither the registry nor the ledger holds now.
+
+    One row per package id with all names it was known by, sorted.
+    """
+    created = replies.where(F.col("action") == PACKAGE_CREATE).select(reply_id().alias("package_id"), F.col("target").alias("name"))
+    known = created.unionByName(registry_log.select("package_id", package_name().alias("name")))
+    tracked = registry.select("package_id").unionByName(ledger.select("package_id")).distinct()
+    return (
+        known.where(F.col("package_id") != "").distinct().join(tracked, "package_id", "left_anti")
+        .groupBy("package_id").agg(F.sort_array(F.collect_set("name")).alias("names"))
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portalpub.functions.names import package_name
@@ -179,3 +179,28 @@ def spoke_changed_links(updates: DataFrame, ledger: DataFrame) -> DataFrame:
     return updates.select(*KEY, "seq", "presigned_url").join(booked, on=KEY, how="inner").select(
         "seq", "resource_id", "presigned_url", F.col("_ledger_table").alias("table_name")
     )
+
+
+def listed_rows(snapshots: DataFrame) -> DataFrame:
+    """The rows of a provider's full listings, one per table key and ``snapshot_id``.
+
+    Exact repeats count once; a key with two different rows in a listing is left out of it.
+    """
+    image = F.struct(*[F.col(c).alias(c) for c in PROVIDER_VALUE_COLUMNS])
+    rows = snapshots.groupBy(*KEY, "snapshot_id").agg(F.min(image).alias("_low"), F.max(image).alias("_high"))
+    return rows.where(F.col("_low").eqNullSafe(F.col("_high"))).select(*KEY, "snapshot_id", "_low.*")
+
+
+def first_listed(listed: DataFrame) -> DataFrame:
+    """Each table key as the first listing that holds it gives it."""
+    first = F.min(F.struct("snapshot_id", *PROVIDER_VALUE_COLUMNS)).alias("_first")
+    return listed.groupBy(*KEY).agg(first).select(*KEY, *[F.col("_first")[c].alias(c) for c in PROVIDER_VALUE_COLUMNS])
+
+
+def listing_updates(listed: DataFrame) -> DataFrame:
+    """Rows that differ from the last earlier listing holding their key; ``seq`` is the listing's id."""
+    image = F.struct(*[F.col(c).alias(c) for c in PROVIDER_VALUE_COLUMNS])
+    # One row per listing and key, so no window group grows with the data.
+    before = F.lag(image).over(Window.partitionBy(*KEY).orderBy("snapshot_id"))
+    compared = listed.withColumn("_before", before).where(F.col("_before").isNotNull() & ~image.eqNullSafe(F.col("_before")))
+    return compared.drop("_before").withColumnRenamed("snapshot_id", "seq")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portalpub.functions import json_fields
 from portalpub.operators import audit, reports
-from portalpub.plans.common import NOW_SQL, load
+from portalpub.plans.common import NOW_SQL, PACKAGE_NAME_SQL, load
 from portalpub.plans.registry_jobs import registry
 from portalpub.schemas import AUDIT_SCHEMA, LINK_TTL_SECONDS, SCHEDULED_REFRESH
 from portalpub.session import new_run_dir
@@ -248,3 +248,21 @@ SELECT case_id, CAST(p AS INTEGER) AS pos, arr[p + 1] AS label FROM (
     SELECT case_id, from_json(labels_json, '["VARCHAR"]') AS arr FROM service_requests
     WHERE labels_json IS NOT NULL))
 """
+
+
+def orphaned_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Portal packages that neither the registry nor the ledger holds any more, to be taken down."""
+    return reports.orphaned_packages(
+        replies(spark, tables_dir), load(spark, tables_dir, "registry_versions"), registry(spark, tables_dir),
+        load(spark, tables_dir, "spoke_ledger"),
+    )
+
+
+ORPHANED_PACKAGES_SQL = f"""
+WITH known AS (SELECT {REPLY_ID_SQL} AS package_id, target AS name FROM portal_replies WHERE action = 'package_create'
+               UNION SELECT package_id, {PACKAGE_NAME_SQL} FROM registry_versions),
+tracked AS (SELECT package_id FROM registry UNION SELECT package_id FROM spoke_ledger)
+SELECT package_id, coalesce(list_sort(list(name) FILTER (name IS NOT NULL)), []) AS names
+FROM known WHERE package_id <> '' AND NOT EXISTS (SELECT 1 FROM tracked t WHERE t.package_id = known.package_id)
+GROUP BY package_id
+"""

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portalpub.functions import links, names
 from portalpub.functions.json_fields import package_body, resource_body
 from portalpub.operators import audit, intake, publishing
 from portalpub.operators import registry as reg
+from portalpub.operators.numbering import number_rows
 from portalpub.operators.portal import PACKAGE_CREATE, RESOURCE_CREATE, call_portal
+from portalpub.operators.reports import last_extracts
 from portalpub.plans.common import (
     NOW_SQL,
     PACKAGE_NAME_SQL,
@@ -27,10 +31,14 @@ from portalpub.session import new_run_dir
 from portalpub.settings import FLAKY_SAMPLE_SETTINGS, SAMPLE_SETTINGS, RunSettings
 from portalpub.sources import csv_export
 from portalpub.sources.catalog import catalog_inventory
+from portalpub.sources.table_extracts import WRITE_FAILED, export_contents
 
 # The table the sample exports write: a source table registered for publication.
 SAMPLE_SOURCE = "service_requests"
 
+# The columns of ``source_rows`` that belong to the tables themselves.
+CONTENT_COLUMNS = ["row_id", "recorded_at", "description", "amount"]
+
 
 # ----------------------------------------------------------------- exports
 
@@ -117,7 +125,7 @@ def export_tables(
             done = csv_export.export_csv(spark, load_source(name), f"{run_dir}/sources/{number}.csv", max_bytes).first()
             return name, done["path"], done["rows"], done["error"]
         except Exception:  # one source that can't be written doesn't keep the others back
-            return name, None, None, "write failed"
+            return name, None, None, WRITE_FAILED
 
     # A few exports run at once, so that small ones don't wait for each other.
     with ThreadPoolExecutor(EXPORTS_AT_ONCE) as pool:
@@ -171,13 +179,15 @@ def export_changed_tables(spark: SparkSession, tables_dir: str, settings: RunSet
 # ------------------------------------------------------------ link refresh
 
 
-def refresh_links(spark: SparkSession, tables_dir: str, settings: RunSettings = SAMPLE_SETTINGS) -> DataFrame:
-    """The daily renewal: a fresh seven-day link for every published row, sent to
-    the portal, with one log row per refresh (or failure) and one completion row."""
-    run = new_run_dir(spark, "refresh_links")
-    rows = registry(spark, tables_dir).where((F.col("status") == PUBLISHED) & F.col("resource_id").isNotNull())
-    rows = rows.select(
-        "resource_id", "table_name",
+def send_fresh_links(
+    spark: SparkSession, table: DataFrame, settings: RunSettings, run: str, log_path: str, log_run: str | None = None
+) -> DataFrame:
+    """Send a fresh link for every published row of the registry ``table`` and log the run at ``log_path``.
+
+    Returns one row per call: the table key, ``resource_id``, ``url`` and the call's outcome.
+    """
+    rows = table.where((F.col("status") == PUBLISHED) & F.col("resource_id").isNotNull()).select(
+        "resource_id", *KEY,
         links.signed_link(settings.files_base_url, settings.signer, settings.now, settings.link_ttl).alias("url"),
     )
     done = publishing.update_resources(spark, rows, settings.transport, f"{run}/replies", settings.call_partitions)
@@ -186,7 +196,15 @@ def refresh_links(spark: SparkSession, tables_dir: str, settings: RunSettings =
         .unionByName(audit.error_rows(done.where(F.col("id").isNull()), settings.now))
         .unionByName(audit.completion_row(spark, SCHEDULED_REFRESH, settings.now))
     )
-    audit.append_audit(log_rows, f"{run}/audit_log")
+    audit.append_audit(log_rows, log_path, log_run)
+    return done
+
+
+def refresh_links(spark: SparkSession, tables_dir: str, settings: RunSettings = SAMPLE_SETTINGS) -> DataFrame:
+    """The daily renewal: a fresh seven-day link for every published row, sent to
+    the portal, with one log row per refresh (or failure) and one completion row."""
+    run = new_run_dir(spark, "refresh_links")
+    send_fresh_links(spark, registry(spark, tables_dir), settings, run, f"{run}/audit_log")
     return spark.read.schema(AUDIT_SCHEMA).parquet(f"{run}/audit_log")
 
 
@@ -298,12 +316,24 @@ FROM (SELECT package_name, 'pkg-' || md5(package_name) AS package_id, 'res-' ||
 # ------------------------------------------------------------ batch publish
 
 
+def _complete() -> Column:
+    """Whether a registry row may be published: a safe key and every required column."""
+    return ~names.key_unsafe() & ~names.any_null(REQUIRED_COLUMNS)
+
+
 def publish_datasets(
-    spark: SparkSession, tables_dir: str, settings: RunSettings = SAMPLE_SETTINGS, run_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    settings: RunSettings = SAMPLE_SETTINGS,
+    run_dir: str | None = None,
+    export: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> DataFrame:
     """Batch publish: register valid requests, export pending tables, create
     packages and resources, record ids and status, and log every outcome.
 
+    ``export`` takes the registry and the run's folder, writes the extracts and returns a row per
+    table key with its ``error``; without it, every pending key gets the sample table. A table
+    whose extract could not be written is not published, and an ERROR row says why.
     Rejected requests go to a quarantine table with their messages. A run
     that stopped is taken up again by naming its ``run_dir``: calls whose replies
     are stored there are not repeated.
@@ -314,9 +344,10 @@ def publish_datasets(
     current.write.mode("overwrite").parquet(f"{run}/registry-0")
     current = spark.read.parquet(f"{run}/registry-0")
 
-    _export_pending(spark, tables_dir, current, run, settings)
+    exported = export(current, run) if export else _export_pending(spark, tables_dir, current, run, settings)
+    unwritten = exported.where(F.col("error").isin(csv_export.TOO_LARGE, WRITE_FAILED)).select(*KEY, F.col("error").alias("_unwritten"))
 
-    current = current.withColumn("_ok", ~names.key_unsafe() & ~names.any_null(REQUIRED_COLUMNS))
+    current = current.join(unwritten, KEY, "left").withColumn("_ok", _complete() & F.col("_unwritten").isNull())
     need_pkg = current.where(F.col("package_id").isNull() & F.col("_ok"))
     made = publishing.create_packages(spark, need_pkg, settings.transport, f"{run}/package_replies", settings.call_partitions)
     created = made.where(F.col("id").isNotNull()).select(*KEY, F.col("id").alias("_pkg")).dropDuplicates(KEY)
@@ -355,8 +386,14 @@ def publish_datasets(
         .dropDuplicates(["package_name"]).select("http_status", "reply")
         .unionByName(res.where(F.col("id").isNull()).dropDuplicates(["package_id"]).select("http_status", "reply"))
     )
-    log_rows = audit.published_rows(newly, settings.now).unionByName(audit.error_rows(failures, settings.now))
-    audit.append_audit(log_rows, f"{run}/audit_log")
+    no_extract = unwritten.select(
+        F.lit(None).cast("int").alias("http_status"),
+        F.concat(F.col("_unwritten"), F.lit(": "), names.qualified_name()).alias("reply"),
+    )
+    log_rows = audit.published_rows(newly, settings.now).unionByName(
+        audit.error_rows(failures.unionByName(no_extract), settings.now)
+    )
+    audit.append_audit(log_rows, f"{run}/audit_log", "publish")
     return spark.read.parquet(f"{run}/registry").select(*REGISTRY_COLUMNS)
 
 
@@ -377,3 +414,85 @@ SELECT CASE WHEN ok THEN pkg ELSE package_id END AS package_id,
 FROM flagged
 """
 )
+
+
+def _contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The present rows of all warehouse tables, with the key of the table that each belongs to."""
+    return load(spark, tables_dir, "source_rows").where("not deleted").select(*KEY, *CONTENT_COLUMNS)
+
+
+def publish_then_refresh(
+    spark: SparkSession, tables_dir: str, settings: RunSettings = SAMPLE_SETTINGS, state_dir: str | None = None
+) -> DataFrame:
+    """Publish every pending table with its own content and, a day later, refresh all links of the stored registry.
+
+    Registry, log and extracts stay in ``state_dir``; naming it again takes up a run that
+    stopped without repeating its calls. Returns each refreshed row with the link sent and the
+    number of rows in the file behind it (NULL if this run wrote none).
+    """
+    state = state_dir or new_run_dir(spark, "publish_then_refresh")
+
+    def export(table: DataFrame, run: str) -> DataFrame:
+        lacking = table.where(F.col("resource_id").isNull() & _complete())
+        return export_contents(
+            spark, lacking, _contents(spark, tables_dir), f"{state}/extracts", run, settings.max_extract_bytes
+        )
+
+    publish_datasets(spark, tables_dir, settings, state, export)
+    next_day = replace(settings, now=settings.now + timedelta(days=1))
+    stored = spark.read.parquet(f"{state}/registry")
+    sent = send_fresh_links(spark, stored, next_day, f"{state}/refresh", f"{state}/audit_log", "refresh")
+    files = spark.read.parquet(f"{state}/manifest").select(*KEY, "rows")
+    return sent.where(F.col("id").isNotNull()).join(files, KEY, "left").select("resource_id", *KEY, "url", "rows")
+
+
+def republish_changed_extracts(
+    spark: SparkSession, tables_dir: str, settings: RunSettings = SAMPLE_SETTINGS, run_dir: str | None = None
+) -> DataFrame:
+    """Export every published table anew whose content changed since its last extract, and send its new link.
+
+    Returns one row per table and resource that was due. A table that could not be exported
+    keeps its earlier file and link, and ``error`` says why.
+    """
+    run = run_dir or new_run_dir(spark, "republish_changed_extracts")
+    log = load(spark, tables_dir, "extracts")
+    changed = load(spark, tables_dir, "source_rows").groupBy(*KEY).agg(F.max("changed_at").alias("_changed"))
+    inventory = catalog_inventory(load(spark, tables_dir, "table_listing"), load(spark, tables_dir, "view_listing"))
+    listed = inventory.select("database_name", "schema_name", F.col("name").alias("table_name"), F.lit(True).alias("_listed"))
+    published = registry(spark, tables_dir).where((F.col("status") == PUBLISHED) & F.col("resource_id").isNotNull())
+    written = F.col("last_written_at")
+    due = (
+        published.select(*KEY, "resource_id").distinct()
+        .join(last_extracts(log), KEY, "left").join(changed, KEY, "left")
+        .where(written.isNull() | (F.col("_changed") > written))
+        .join(listed.distinct(), KEY, "left")
+        .select(
+            *KEY, "resource_id", written,
+            F.when(names.key_unsafe(), "unsafe name").when(F.col("_listed").isNull(), "not found").alias("_refused"),
+        )
+    )
+    due.write.mode("overwrite").parquet(f"{run}/due")
+    due = spark.read.parquet(f"{run}/due")
+
+    files = export_contents(
+        spark, due.where(F.col("_refused").isNull()), _contents(spark, tables_dir), f"{run}/extracts", run,
+        settings.max_extract_bytes,
+    )
+    url = links.signed_link(settings.files_base_url, settings.signer, settings.now, settings.link_ttl)
+    result = due.join(files, KEY, "left").withColumn("error", F.coalesce("_refused", "error")).select(
+        *KEY, "resource_id", written, "rows", F.when(F.col("error").isNull(), url).alias("url"), "error"
+    )
+    renewed = result.where(F.col("error").isNull())
+    sent = publishing.update_resources(spark, renewed.drop("error"), settings.transport, f"{run}/replies", settings.call_partitions)
+    audit.append_audit(
+        audit.refresh_rows(sent.where(F.col("id").isNotNull()), settings.now).unionByName(
+            audit.error_rows(sent.where(F.col("id").isNull()), settings.now)
+        ),
+        f"{run}/audit_log", "republish",
+    )
+    last = log.agg(F.max("extract_id")).first()[0] or 0
+    new_files = number_rows(spark, files.where(F.col("error").isNull()).drop("path"), "extract_id", last, f"{run}/written")
+    new_files.withColumn("written_at", F.lit(settings.now).cast("timestamp")).select(log.columns).write.mode("overwrite").parquet(
+        f"{run}/extracts_log"
+    )
+    return result

@@ -12,15 +12,19 @@ from pyspark.sql import functions as F
 
 from portalpub.functions import json_fields, links, names
 from portalpub.operators import publishing, registry as reg, reports
+from portalpub.operators.changes import unlogged_changes
+from portalpub.operators.numbering import number_rows
 from portalpub.plans.common import (
     NOW_SQL,
     PACKAGE_NAME_SQL,
     REQUIRED_NOT_NULL_SQL,
     SIGNED_LINK_SQL,
     UNSAFE_KEY_SQL,
+    distinct_sql,
+    latest_sql,
     load,
 )
-from portalpub.schemas import PUBLISHED, REGISTRY_COLUMNS, REQUIRED_COLUMNS
+from portalpub.schemas import KEY, PERIOD_MONTHS, PERIOD_SECONDS, PUBLISHED, REGISTRY_COLUMNS, REQUIRED_COLUMNS
 from portalpub.session import new_run_dir
 from portalpub.settings import SAMPLE_SETTINGS, RunSettings
 from portalpub.sources.tables import registry_scan as scan_registry
@@ -357,3 +361,48 @@ FROM (SELECT *, CASE WHEN status = 'PUBLISHED' AND resource_id IS NOT NULL THEN
                      WHEN package_id IS NULL THEN 'new' ELSE 'inconsistent' END AS state FROM registry)
 GROUP BY ALL
 """
+
+
+def registry_history(spark: SparkSession, tables_dir: str, settings: RunSettings = SAMPLE_SETTINGS) -> DataFrame:
+    """Write to the registry's version log what has changed since its last write, and return the new rows."""
+    run = new_run_dir(spark, "registry_history")
+    log = load(spark, tables_dir, "registry_versions")
+    values = [c for c in REGISTRY_COLUMNS if c not in KEY]
+    changes = unlogged_changes(log, registry(spark, tables_dir), KEY, values)
+    last = log.agg(F.max("seq")).first()[0] or 0
+    numbered = number_rows(spark, changes, "seq", last, f"{run}/changes")
+    written = numbered.select(*REGISTRY_COLUMNS, "seq", "deleted", F.lit(settings.now).cast("timestamp").alias("written_at"))
+    written.write.mode("append").parquet(f"{run}/registry_versions")
+    return spark.read.parquet(f"{run}/registry_versions")
+
+
+# The new rows without their numbers, whose order is open.
+REGISTRY_HISTORY_SQL = f"""
+WITH present AS (SELECT * FROM (SELECT DISTINCT {REGISTRY_COLS_SQL} FROM registry)),
+twice AS (SELECT {', '.join(KEY)} FROM present GROUP BY ALL HAVING count(*) > 1),
+logged AS (SELECT {REGISTRY_COLS_SQL} FROM {latest_sql('registry_versions', ', '.join(KEY))} WHERE NOT deleted)
+SELECT {', '.join(f'p.{c}' for c in REGISTRY_COLUMNS)}, false AS deleted, {NOW_SQL} AS written_at
+FROM present p ANTI JOIN twice USING ({', '.join(KEY)}) LEFT JOIN logged l USING ({', '.join(KEY)})
+WHERE l.status IS NULL OR {distinct_sql('p', 'l', [c for c in REGISTRY_COLUMNS if c not in KEY])}
+UNION ALL
+SELECT {REGISTRY_COLS_SQL}, true, {NOW_SQL} FROM logged ANTI JOIN present USING ({', '.join(KEY)})
+"""
+
+
+def overdue_datasets(spark: SparkSession, tables_dir: str, settings: RunSettings = SAMPLE_SETTINGS) -> DataFrame:
+    """Published tables whose data is older than their update frequency allows."""
+    return reports.overdue_datasets(registry(spark, tables_dir), load(spark, tables_dir, "extracts"), settings.now)
+
+
+_PERIOD_SQL = " ".join(
+    [f"WHEN '{code}' THEN to_months({months})" for code, months in PERIOD_MONTHS.items()]
+    + [f"WHEN '{code}' THEN to_seconds({seconds})" for code, seconds in PERIOD_SECONDS.items()]
+)
+OVERDUE_DATASETS_SQL = f"""
+WITH last AS (SELECT {', '.join(KEY)}, max(written_at) AS last_written_at FROM extracts WHERE error IS NULL GROUP BY ALL),
+dated AS (SELECT *, CASE accrualperiodicity {_PERIOD_SQL} END AS period
+          FROM (SELECT DISTINCT {', '.join(KEY)}, accrualperiodicity FROM registry WHERE status = 'PUBLISHED')
+          LEFT JOIN last USING ({', '.join(KEY)}))
+SELECT {', '.join(KEY)}, accrualperiodicity, last_written_at, last_written_at + period AS due_at FROM dated
+WHERE period IS NOT NULL AND (last_written_at IS NULL OR last_written_at + period <= {NOW_SQL})
+"""

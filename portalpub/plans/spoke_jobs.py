@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portalpub.functions.json_fields import update_body
 from portalpub.operators import audit, publishing, reports, spoke
+from portalpub.operators.portal import RESOURCE_UPDATE, call_portal
 from portalpub.plans.common import NOW_SQL, PACKAGE_NAME_SQL, latest_sql, load
 from portalpub.schemas import AUDIT_SCHEMA, KEY, LEDGER_COLUMNS, PROVIDER_COLUMNS, PROVIDER_VALUE_COLUMNS
 from portalpub.session import new_run_dir
@@ -115,6 +117,43 @@ FROM {_FRESH_SQL}
 """
 
 
+def publish_spoke_from_snapshots(
+    spark: SparkSession, tables_dir: str, settings: RunSettings = SAMPLE_SETTINGS, run_dir: str | None = None
+) -> DataFrame:
+    """Publish the tables of a provider that delivers full listings, then send the links that later
+    listings changed; returns the new ledger.
+
+    A run that stopped is taken up again by naming its ``run_dir``; finished calls are not repeated.
+    """
+    run = run_dir or new_run_dir(spark, "publish_spoke_from_snapshots")
+    spoke.listed_rows(load(spark, tables_dir, "provider_snapshots")).write.mode("overwrite").parquet(f"{run}/listed")
+    listed = spark.read.parquet(f"{run}/listed")
+    result = spoke.publish_spoke(
+        spark, ledger(spark, tables_dir), spoke.first_listed(listed), settings.transport, run, settings.now,
+        settings.call_partitions,
+    )
+    result.ledger.write.mode("overwrite").parquet(f"{run}/ledger")
+    booked = spark.read.parquet(f"{run}/ledger")
+    changed = spoke.spoke_changed_links(spoke.listing_updates(listed), booked)
+    sent = call_portal(
+        spark, changed.withColumn("body", update_body(F.col("resource_id"), F.col("presigned_url"))), RESOURCE_UPDATE,
+        settings.transport, f"{run}/update_replies", partitions=settings.call_partitions, ordered_by=("resource_id", "seq"),
+    )
+    log_rows = (
+        result.published.unionByName(result.errors)
+        .unionByName(audit.refresh_rows(sent.where(F.col("id").isNotNull()), settings.now))
+        .unionByName(audit.error_rows(sent.where(F.col("id").isNull()), settings.now))
+    )
+    audit.append_audit(log_rows, f"{run}/audit_log", "publish")
+    return booked
+
+
+_LISTED_SQL = f"""(SELECT DISTINCT {_KEY_SQL} FROM (
+  SELECT * FROM (SELECT DISTINCT snapshot_id, {', '.join(PROVIDER_COLUMNS)} FROM provider_snapshots)
+  QUALIFY count(*) OVER (PARTITION BY snapshot_id, {_KEY_SQL}) = 1))"""
+PUBLISH_SPOKE_FROM_SNAPSHOTS_SQL = PUBLISH_SPOKE_SQL.replace(STATE_SQL, _LISTED_SQL)
+
+
 def spoke_published_log(spark: SparkSession, tables_dir: str, settings: RunSettings = SAMPLE_SETTINGS) -> DataFrame:
     """The audit rows of a spoke publishing run: one per ledger row it published or added."""
     run, _ = _run_publish_spoke(spark, tables_dir, settings)

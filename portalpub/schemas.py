@@ -87,6 +87,19 @@ FREQUENCY_CODES = {
     "Decennial": "R/P10Y",
 }
 
+# How long data may stay unchanged under each recurrence code that has a period: calendar
+# months, or seconds.
+PERIOD_MONTHS = {"R/P1M": 1, "R/P2M": 2, "R/P3M": 3, "R/P6M": 6, "R/P2Y": 24, "R/P10Y": 120}
+PERIOD_SECONDS = {
+    "R/PT1S": 1,
+    "R/P1H": 3600,
+    "R/P1D": 86400,
+    "R/P0.5W": 302400,
+    "R/P3.5D": 302400,
+    "R/P1W": 604800,
+    "R/P2W": 1209600,
+}
+
 # Pattern a contact email must start with; text after the match is allowed.
 EMAIL_PREFIX_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 

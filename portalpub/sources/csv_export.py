@@ -91,7 +91,7 @@ def list_parts(path: str) -> list[tuple[str, int]]:
     return sorted(parts)
 
 
-def _join_files(sources: list[str], target: str, chunk: int = 1 << 22, prefix: bytes = b"") -> int:
+def join_files(sources: list[str], target: str, chunk: int = 1 << 22, prefix: bytes = b"") -> int:
     """Concatenate ``prefix`` and files into ``target`` (via a temporary name, then a
     rename); returns its size."""
     filesystem, target_path = open_filesystem(target)
@@ -114,8 +114,8 @@ def _join_files(sources: list[str], target: str, chunk: int = 1 << 22, prefix: b
     return written
 
 
-def _remove_folder(path: str) -> None:
-    """Remove a staging folder this module created (never a caller's path)."""
+def remove_folder(path: str) -> None:
+    """Remove a staging folder created in the same run (never a caller's path)."""
     filesystem, folder = open_filesystem(path)
     if filesystem.get_file_info(folder).type == pafs.FileType.Directory:
         filesystem.delete_dir(folder)
@@ -216,7 +216,7 @@ def join_parts(
     sources = [p for p, _ in parts]
 
     def join(pdf: pd.DataFrame) -> pd.DataFrame:
-        size = _join_files(sources, str(pdf["target"].iloc[0]), prefix=prefix)
+        size = join_files(sources, str(pdf["target"].iloc[0]), prefix=prefix)
         return pd.DataFrame({"path": [str(pdf["target"].iloc[0])], "bytes": [size]})
 
     joined = _run_on_executor(spark, pd.DataFrame({"target": [target]}), join, "path string, bytes bigint").collect()
@@ -245,7 +245,7 @@ def export_csv(
         return join_parts(spark, staging, target, df.count(), max_bytes, prefix)
     finally:
         if made_staging:
-            _remove_folder(staging)
+            remove_folder(staging)
 
 
 def export_csv_parts(spark: SparkSession, df: DataFrame, folder: str, max_bytes: int = MAX_EXTRACT_BYTES) -> DataFrame:

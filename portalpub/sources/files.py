@@ -31,3 +31,9 @@ def is_complete(folder: str) -> bool:
     """Whether Spark has finished writing a table to ``folder``."""
     filesystem, inner = open_filesystem(folder)
     return filesystem.get_file_info(f"{inner.rstrip('/')}/_SUCCESS").type == pafs.FileType.File
+
+
+def exists(path: str) -> bool:
+    """Whether a file or folder lies at ``path``."""
+    filesystem, inner = open_filesystem(path)
+    return filesystem.get_file_info(inner).type != pafs.FileType.NotFound

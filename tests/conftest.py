@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "registry", "publish_requests", "table_listing", "view_listing", "spoke_ledger", "provider_versions",
     "provider_snapshots", "resource_versions", "audit_log", "portal_replies", "service_requests",
+    "registry_versions", "source_rows", "extracts",
 ]
 
 
