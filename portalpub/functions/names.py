@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portalpub.schemas import KEY, METADATA_COLUMNS
+from portalpub.schemas import KEY, METADATA_COLUMNS, REQUIRED_COLUMNS
 
 
 def package_name(database: str = "database_name", schema: str = "schema_name", table: str = "table_name") -> Column:
@@ -57,6 +57,11 @@ def any_null(cols: list[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
 
+def publishable_row() -> Column:
+    """Whether a registry row may be published: a safe key and every required column."""
+    return ~key_unsafe() & ~any_null(REQUIRED_COLUMNS)
+
+
 def fingerprint() -> Column:
     """Hex MD5 of the twelve metadata columns joined with no separator; NULL if one is NULL."""
     return F.md5(F.concat(*[F.col(c) for c in METADATA_COLUMNS]))

@@ -40,6 +40,8 @@ REQUIRED_NOT_NULL_SQL = " AND ".join(
     )
 )
 
+NOT_PUBLISHABLE_SQL = f"{UNSAFE_KEY_SQL} OR NOT ({REQUIRED_NOT_NULL_SQL})"
+
 
 def _hmac_pads(key: str) -> tuple[str, str]:
     raw = key.encode("utf-8").ljust(64, b"\0")

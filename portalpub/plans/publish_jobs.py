@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portalpub.functions import links, names
@@ -31,14 +31,11 @@ from portalpub.session import new_run_dir
 from portalpub.settings import FLAKY_SAMPLE_SETTINGS, SAMPLE_SETTINGS, RunSettings
 from portalpub.sources import csv_export
 from portalpub.sources.catalog import catalog_inventory
-from portalpub.sources.table_extracts import WRITE_FAILED, export_contents
+from portalpub.sources.table_extracts import WRITE_FAILED, export_contents, table_contents
 
 # The table the sample exports write: a source table registered for publication.
 SAMPLE_SOURCE = "service_requests"
 
-# The columns of ``source_rows`` that belong to the tables themselves.
-CONTENT_COLUMNS = ["row_id", "recorded_at", "description", "amount"]
-
 
 # ----------------------------------------------------------------- exports
 
@@ -316,11 +313,6 @@ FROM (SELECT package_name, 'pkg-' || md5(package_name) AS package_id, 'res-' ||
 # ------------------------------------------------------------ batch publish
 
 
-def _complete() -> Column:
-    """Whether a registry row may be published: a safe key and every required column."""
-    return ~names.key_unsafe() & ~names.any_null(REQUIRED_COLUMNS)
-
-
 def publish_datasets(
     spark: SparkSession,
     tables_dir: str,
@@ -347,7 +339,7 @@ def publish_datasets(
     exported = export(current, run) if export else _export_pending(spark, tables_dir, current, run, settings)
     unwritten = exported.where(F.col("error").isin(csv_export.TOO_LARGE, WRITE_FAILED)).select(*KEY, F.col("error").alias("_unwritten"))
 
-    current = current.join(unwritten, KEY, "left").withColumn("_ok", _complete() & F.col("_unwritten").isNull())
+    current = current.join(unwritten, KEY, "left").withColumn("_ok", names.publishable_row() & F.col("_unwritten").isNull())
     need_pkg = current.where(F.col("package_id").isNull() & F.col("_ok"))
     made = publishing.create_packages(spark, need_pkg, settings.transport, f"{run}/package_replies", settings.call_partitions)
     created = made.where(F.col("id").isNotNull()).select(*KEY, F.col("id").alias("_pkg")).dropDuplicates(KEY)
@@ -416,11 +408,6 @@ FROM flagged
 )
 
 
-def _contents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The present rows of all warehouse tables, with the key of the table that each belongs to."""
-    return load(spark, tables_dir, "source_rows").where("not deleted").select(*KEY, *CONTENT_COLUMNS)
-
-
 def publish_then_refresh(
     spark: SparkSession, tables_dir: str, settings: RunSettings = SAMPLE_SETTINGS, state_dir: str | None = None
 ) -> DataFrame:
@@ -433,9 +420,9 @@ def publish_then_refresh(
     state = state_dir or new_run_dir(spark, "publish_then_refresh")
 
     def export(table: DataFrame, run: str) -> DataFrame:
-        lacking = table.where(F.col("resource_id").isNull() & _complete())
+        lacking = table.where(F.col("resource_id").isNull() & names.publishable_row())
         return export_contents(
-            spark, lacking, _contents(spark, tables_dir), f"{state}/extracts", run, settings.max_extract_bytes
+            spark, lacking, table_contents(load(spark, tables_dir, "source_rows")), f"{state}/extracts", run, settings.max_extract_bytes
         )
 
     publish_datasets(spark, tables_dir, settings, state, export)
@@ -475,7 +462,7 @@ def republish_changed_extracts(
     due = spark.read.parquet(f"{run}/due")
 
     files = export_contents(
-        spark, due.where(F.col("_refused").isNull()), _contents(spark, tables_dir), f"{run}/extracts", run,
+        spark, due.where(F.col("_refused").isNull()), table_contents(load(spark, tables_dir, "source_rows")), f"{run}/extracts", run,
         settings.max_extract_bytes,
     )
     url = links.signed_link(settings.files_base_url, settings.signer, settings.now, settings.link_ttl)

@@ -24,6 +24,9 @@ METADATA_COLUMNS = REQUIRED_COLUMNS
 
 REGISTRY_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in REGISTRY_COLUMNS])
 
+# Columns of the tables whose rows are kept together in one table of contents.
+CONTENT_COLUMNS = ["row_id", "recorded_at", "description", "amount"]
+
 # The provider's registry: a table key, metadata and the provider's own link.
 PROVIDER_COLUMNS = [
     "database_name", "schema_name", "table_name", "notes", "accesslevel", "contact_name",

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portalpub.schemas import KEY, MAX_EXTRACT_BYTES
+from portalpub.schemas import CONTENT_COLUMNS, KEY, MAX_EXTRACT_BYTES
 from portalpub.sources.csv_export import TOO_LARGE, WRITE_OPTIONS, csv_ready, join_files, list_parts, remove_folder
 from portalpub.sources.files import exists, qualified
 
@@ -21,6 +21,11 @@ ROWS_PER_PART = 1_000_000
 WRITE_FAILED = "write failed"
 
 
+def table_contents(rows: DataFrame) -> DataFrame:
+    """The present rows of many tables kept in one, each with the key of its table and that table's own columns."""
+    return rows.where(~F.col("deleted")).select(*KEY, *CONTENT_COLUMNS)
+
+
 def export_contents(
     spark: SparkSession,
     keys: DataFrame,

@@ -15,7 +15,7 @@ from portalpub.operators.portal import DryRunPortal
 from portalpub.operators.reports import overdue_datasets
 from portalpub.operators.spoke import first_listed, listed_rows, listing_updates
 from portalpub.plans import audit_jobs, publish_jobs, registry_jobs, spoke_jobs
-from portalpub.schemas import KEY, PROVIDER_COLUMNS, PROVIDER_VALUE_COLUMNS, REGISTRY_COLUMNS
+from portalpub.schemas import CONTENT_COLUMNS, KEY, PROVIDER_COLUMNS, PROVIDER_VALUE_COLUMNS, REGISTRY_COLUMNS
 from portalpub.settings import SAMPLE_SETTINGS
 from portalpub.sources.csv_export import read_csv_extract
 from portalpub.sources.table_extracts import export_contents
@@ -86,7 +86,7 @@ def test_next_day_refreshes_what_was_published_and_a_rerun_calls_nobody(spark, s
     new = {r["resource_id"] for r in published.collect()}
     assert new and new <= {r["resource_id"] for r in first if r["rows"] is not None}
     filled = max((r for r in first if r["rows"]), key=lambda r: r["rows"])
-    schema = spark.read.parquet(f"{sf001}/source_rows.parquet").select(*publish_jobs.CONTENT_COLUMNS).schema
+    schema = spark.read.parquet(f"{sf001}/source_rows.parquet").select(*CONTENT_COLUMNS).schema
     file = "/".join(filled[k] for k in KEY)
     assert read_csv_extract(spark, f"{state}/extracts/{file}.csv", schema).count() == filled["rows"]
     assert "expires=1707436800&" in filled["url"]
