@@ -16,7 +16,6 @@ from portalpub.schemas import (
     KEY,
     PERIOD_MONTHS,
     PERIOD_SECONDS,
-    PROVIDER_VALUE_COLUMNS,
     PUBLISHED,
     REFRESH_PREFIX,
     REGISTRY_COLUMNS,
@@ -195,7 +194,7 @@ def shared_resource_ids(ledger: DataFrame) -> DataFrame:
 
 def ledger_provider_drift(ledger: DataFrame, provider_log: DataFrame) -> DataFrame:
     """Table keys where the ledger and the provider's current registry disagree."""
-    state = current_state(provider_log, KEY, PROVIDER_VALUE_COLUMNS, with_seq=False).select(
+    state = current_state(provider_log, KEY, [], with_seq=False).select(
         *KEY, F.lit(True).alias("_in_state")
     )
     booked = ledger.groupBy(*KEY).agg(

@@ -28,9 +28,12 @@ from portalpub.schemas import (
 )
 
 
-def provider_state(provider_log: DataFrame) -> DataFrame:
-    """The provider's current registry: per key the latest write, deletes dropped."""
-    return current_state(provider_log, KEY, PROVIDER_VALUE_COLUMNS)
+def provider_state(provider_log: DataFrame, columns: list[str] = PROVIDER_VALUE_COLUMNS) -> DataFrame:
+    """The provider's current registry: per key the latest write, deletes dropped.
+
+    Naming the ``columns`` needed keeps the others from being read and shuffled.
+    """
+    return current_state(provider_log, KEY, columns)
 
 
 def _ts(now: datetime):

@@ -23,8 +23,12 @@ def ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "spoke_ledger").select(*LEDGER_COLUMNS)
 
 
-def state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spoke.provider_state(load(spark, tables_dir, "provider_versions"))
+def state(spark: SparkSession, tables_dir: str, columns: list[str] = PROVIDER_VALUE_COLUMNS) -> DataFrame:
+    return spoke.provider_state(load(spark, tables_dir, "provider_versions"), columns)
+
+
+# What a resource takes from the provider's registry.
+_RESOURCE_VALUES = ["notes", "presigned_url"]
 
 
 def spoke_register_packages(spark: SparkSession, tables_dir: str, settings: RunSettings = SAMPLE_SETTINGS) -> DataFrame:
@@ -49,7 +53,7 @@ FROM {STATE_SQL} l WHERE NOT EXISTS (SELECT 1 FROM spoke_ledger s WHERE {_SAME_K
 
 def spoke_pending_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger rows awaiting a resource with the provider's current notes and link."""
-    return spoke.spoke_pending_resources(ledger(spark, tables_dir), state(spark, tables_dir))
+    return spoke.spoke_pending_resources(ledger(spark, tables_dir), state(spark, tables_dir, _RESOURCE_VALUES))
 
 
 SPOKE_PENDING_RESOURCES_SQL = f"""
@@ -64,7 +68,7 @@ def spoke_mark_published(spark: SparkSession, tables_dir: str, settings: RunSett
     """Create the awaited resources and record each on its own package's rows."""
     run = new_run_dir(spark, "spoke_mark_published")
     book = ledger(spark, tables_dir)
-    pending = spoke.spoke_pending_resources(book, state(spark, tables_dir)).withColumnRenamed("presigned_url", "url")
+    pending = spoke.spoke_pending_resources(book, state(spark, tables_dir, _RESOURCE_VALUES)).withColumnRenamed("presigned_url", "url")
     made = publishing.create_resources(spark, pending, settings.transport, f"{run}/replies", settings.call_partitions)
     return spoke.spoke_mark_published(book, made.select("package_id", "id"), settings.now)
 
