@@ -214,6 +214,17 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_near_duplicates_with_a_stranger_in_the_middle(spark, monkeypatch):
+    # All documents share one bucket, whose centre is the last of them, which is like no other.
+    sketch = near_duplicates.sketch_documents
+    monkeypatch.setattr(near_duplicates, "sketch_documents", lambda *a: sketch(*a).withColumn("buckets", F.expr("array(7L)")))
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 4, raising=False)
+    pages = [invented(1, 60), invented(1, 60) + " more", *(invented(k, 60) for k in range(2, 10)), invented(9, 60) + " yet more", invented(10, 60)]
+    table = spark.createDataFrame(list(enumerate(pages)), "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(table).collect()}
+    assert found == {k: k for k in range(12)} | {1: 0, 10: 9}
+
+
 def test_quality(spark, empty):
     # "vilword" stands for an insult, "!!" for shouting; both are made up for the test.
     def text(i: int) -> str:
