@@ -63,15 +63,26 @@ class TermReader:
 
 @dataclass
 class QualityModel:
-    """Terms that tell of a fault, sorted, with the log odds each adds (one column per fault), and the faults' shares."""
+    """Terms that tell of a fault, sorted, with the log odds each adds (one column per fault), and the faults' shares.
+
+    ``silent`` has the log odds of each fault for a text that holds none of its terms.
+    """
 
     terms: np.ndarray
     evidence: np.ndarray
     shares: np.ndarray
+    silent: np.ndarray
 
     def log_odds(self, reader: TermReader, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Log odds of each fault by the text alone; a term counts once per text."""
-        out = np.tile(np.log(self.shares / (1 - self.shares)), (len(offsets) - 1, 1))
+        """Log odds of each fault by the text alone; a term counts once per text, and an empty text tells nothing."""
+        usual = np.log(self.shares / (1 - self.shares))
+        added = self.added(reader, data, offsets)
+        silent = (added == 0) & (np.diff(offsets) > 0)[:, None]
+        return np.where(silent, self.silent, usual + added)
+
+    def added(self, reader: TermReader, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """What the terms of each text add to the log odds of each fault."""
+        out = np.zeros((len(offsets) - 1, len(FAULTS)))
         terms, texts = reader.terms(data, offsets)
         known = np.zeros(1 << 16, bool)
         known[self.terms >> np.uint64(48)] = True
@@ -90,7 +101,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 16_000, least_sh
 
     About ``most`` labelled documents are drawn by a hash of their id. Of those that share their least run of
     five words in one of a few orders, as copies do, one counts. A term tells of a fault if at least ``least_share`` of the faulty
-    documents hold it and far more of them than of the others. Rows with a NULL among the labels are left
+    documents hold it and far more of them than of the others. How often documents without any such term are faulty is
+    counted as well, without the terms that tell only thanks to a single document. Rows with a NULL among the labels are left
     out; without labels no term tells anything.
     """
     work_root(docs.sparkSession)
@@ -139,9 +151,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 16_000, least_sh
                 columns[fault] = np.add.reduceat(flags[texts_of], heads)
             yield pa.RecordBatch.from_pydict(columns)
 
+    learned = texts.join(F.broadcast(chosen), "doc_id").select("text", *FAULTS).checkpoint()
     counts = (
-        texts.join(F.broadcast(chosen), "doc_id").select("text", *FAULTS)
-        .mapInArrow(count, "term bigint, held bigint, low_quality bigint, toxic bigint")
+        learned.mapInArrow(count, "term bigint, held bigint, low_quality bigint, toxic bigint")
         .groupBy("term").agg(*[F.sum(c).alias(c) for c in ("held", *FAULTS)])
     )
     # Only frequent terms come back: each faulty document holds a bounded number of those.
@@ -155,11 +167,32 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 16_000, least_sh
     order = np.argsort(terms)
     held = rows.column("held").to_numpy()[order]
     evidence = np.zeros((len(terms), len(FAULTS)))
+    firm = np.zeros((len(terms), len(FAULTS)), bool)
     for k, fault in enumerate(FAULTS):
         bad = rows.column(fault).to_numpy()[order]
         ratio = np.log((bad + 0.5) / (faulty[k] + 1)) - np.log((held - bad + 0.5) / (total - faulty[k] + 1))
         evidence[:, k] = np.where((bad >= enough[k]) & (bad >= PURITY * held), ratio, 0)
-    return QualityModel(terms[order], evidence, (faulty + 0.5) / (total + 1 + 0.5 * len(FAULTS)) if total else np.full(len(FAULTS), 0.01))
+        firm[:, k] = (bad - 1 >= enough[k]) & (bad - 1 >= PURITY * (held - 1))
+    shares = (faulty + 0.5) / (total + 1 + 0.5 * len(FAULTS)) if total else np.full(len(FAULTS), 0.01)
+    usual = np.log(shares / (1 - shares))
+    model = QualityModel(terms[order], evidence, shares, usual)
+    # A document must not vouch for the very terms by which it is found.
+    tested = QualityModel(terms[order], np.where(firm, evidence, 0), shares, usual)
+
+    def count_silent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = TermReader()
+        for part, data, offsets in text_batches(batches):
+            silent = (tested.added(reader, data, offsets) == 0) & (np.diff(offsets) > 0)[:, None]
+            flags = np.stack([part.column(f).to_numpy(zero_copy_only=False) for f in FAULTS], axis=1).astype(bool)
+            sums = [*silent.sum(axis=0), *(silent & flags).sum(axis=0)]
+            yield pa.RecordBatch.from_pydict({f"n{k}": pa.array([int(x)], pa.int64()) for k, x in enumerate(sums)})
+
+    names = [f"n{k}" for k in range(2 * len(FAULTS))]
+    sums = learned.mapInArrow(count_silent, ", ".join(f"{n} bigint" for n in names)).agg(*[F.sum(n) for n in names]).first()
+    silent, bad = np.array([x or 0 for x in sums], float).reshape(2, -1)
+    # One document with the usual share of faults stands for what the labels don't show.
+    model.silent = np.log(bad + shares) - np.log(silent - bad + 1 - shares)
+    return model
 
 
 def _log_odds(share: Column) -> Column:

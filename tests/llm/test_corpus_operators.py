@@ -241,3 +241,15 @@ def test_quality(spark, empty):
     nothing = quality.fit_quality(frame, labels.limit(0))
     assert quality.score_documents(frame, nothing, "source", "lang").where("not kept").count() == 0
     assert quality.score_documents(empty, model, "source", "lang").count() == 0
+
+
+def test_clean_documents_of_a_faulty_site_stay(spark):
+    # "vilword" stands for an insult and is made up for the test; nine in ten documents of the site "bad" hold it.
+    def toxic(i: int) -> bool:
+        return i % 4 == 0 and i % 40 != 0
+
+    table = [(i, invented(5000 + i, 30) + (" vilword" if toxic(i) else ""), "en", "good" if i % 4 else "bad") for i in range(1600)]
+    frame = spark.createDataFrame(table, "doc_id bigint, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, 1, int(toxic(i))) for i in range(800)], "doc_id bigint, quality int, toxic int")
+    judged = quality.score_documents(frame, quality.fit_quality(frame, labels), "source", "lang").collect()
+    assert {r["doc_id"]: r["kept"] for r in judged} == {i: not toxic(i) for i in range(1600)}
