@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from portalpub.session import work_root
 
 BLOCK = 256
+PLANES = 24
 LINKS = "a bigint, b bigint, nearness float"
 
 
@@ -41,6 +42,34 @@ def _links(owners: list[np.ndarray], others: list[np.ndarray], nearness: list[np
     })
 
 
+def _coded(points: DataFrame, seed: int) -> DataFrame:
+    """``points`` with a ``code``: the sides of ``PLANES`` random planes on which each lies."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                unit = _unit(batch)
+                planes = np.random.default_rng(seed).normal(size=(unit.shape[1], PLANES)).astype(np.float32)
+                code = (unit @ planes > 0) @ (1 << np.arange(PLANES)[::-1])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(code, pa.int64())], [*batch.schema.names, "code"])
+
+    return points.select("node", "vector", "target").mapInArrow(sign, "node bigint, vector array<double>, target boolean, code bigint")
+
+
+def _entries(points: DataFrame, asked: DataFrame, seed: int) -> DataFrame:
+    """For each of ``asked`` (``a``, ``asked``) a point ``b`` for every beginning that its code shares with a point's.
+
+    The empty beginning is shared by all, so no query goes without.
+    """
+    begins = F.explode(F.expr(f"transform(sequence(0, {PLANES}), cut -> struct(cut, shiftright(code, cut) as rest))")).alias("begin")
+    queries = _coded(asked.select(F.col("a").alias("node"), F.col("asked").alias("vector"), F.lit(False).alias("target")), seed)
+    queries = queries.select(F.col("node").alias("a"), "code").checkpoint()
+    held = _coded(points.withColumn("target", F.lit(True)), seed).groupBy("code").agg(F.min("node").alias("b"))
+    held = held.select("b", begins).groupBy("begin").agg(F.min("b").alias("b"))
+    near = queries.select("code").distinct().select("code", begins).join(held, "begin").select("code", "b").distinct()
+    return queries.join(near, "code").select("a", "b")
+
+
 def _block_links(points: DataFrame, trees: int, keep: int, seed: int) -> DataFrame:
     """Links of each point to its nearest in blocks of at most ``BLOCK`` points, one block per tree.
 
@@ -48,16 +77,6 @@ def _block_links(points: DataFrame, trees: int, keep: int, seed: int) -> DataFra
     random planes on which they lie, and cuts that order into blocks, so that no block is ever larger.
     """
 
-    def sign(tree: int):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if len(batch):
-                    unit = _unit(batch)
-                    planes = np.random.default_rng(seed + tree).normal(size=(unit.shape[1], 24)).astype(np.float32)
-                    code = (unit @ planes > 0) @ (1 << np.arange(24)[::-1])
-                    yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(code, pa.int64())], [*batch.schema.names, "code"])
-        return run
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), BLOCK):
@@ -74,8 +93,7 @@ def _block_links(points: DataFrame, trees: int, keep: int, seed: int) -> DataFra
 
     links = None
     for tree in range(trees):
-        coded = points.mapInArrow(sign(tree), "node bigint, vector array<double>, target boolean, code bigint")
-        ordered = coded.repartitionByRange("code", "node").sortWithinPartitions("code", "node")
+        ordered = _coded(points, seed + tree).repartitionByRange("code", "node").sortWithinPartitions("code", "node")
         found = ordered.mapInArrow(compare, LINKS)
         links = found if links is None else links.unionByName(found)
     return links
@@ -148,6 +166,12 @@ def search_graph(graph: DataFrame, points: DataFrame, queries: DataFrame, width:
                 yield _links([batch.column("a").to_numpy()], [batch.column("b").to_numpy()], [near])
 
     asked = queries.select(F.col("query").alias("a"), F.col("vector").alias("asked"))
+    # A block may hold nothing but queries, which then have no start yet.
+    lost = asked.join(beam, "a", "left_anti").checkpoint()
+    if not lost.isEmpty():
+        entries = _entries(points, lost, seed).join(points.select(F.col("node").alias("b"), "vector"), "b").join(lost, "a")
+        entries = entries.select("a", "b", "asked", "vector").mapInArrow(measure, LINKS)
+        beam = beam.unionByName(entries.withColumn("seen", F.lit(False))).checkpoint()
     ahead = beam.where("not seen")
     while not ahead.isEmpty():
         steps = ahead.select("a", F.col("b").alias("via")).join(graph.select(F.col("a").alias("via"), "b"), "via").select("a", "b").distinct()
@@ -167,7 +191,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 5) -
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the cosine of the original vectors in double precision; of
     equally near vectors that with the smaller id comes first. Vectors that are NULL, zero, or hold a NULL or non-finite
-    part take no part, nor do those whose length isn't the most frequent one. Equal vectors are one point of the graph.
+    part take no part, nor do those whose length isn't the most frequent one. Equal vectors are one point of the graph,
+    and equal queries are searched for once.
     """
     work_root(vectors.sparkSession)
     usable = usable_vectors(vectors)
@@ -177,7 +202,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 5) -
     copies = usable.select("content", "vec_id").distinct().withColumn("place", F.row_number().over(first)).where(F.col("place") <= count + 1)
     nodes = copies.groupBy("content").agg(F.min("vec_id").alias("node"), F.array_sort(F.collect_list("vec_id")).alias("ids")).checkpoint()
     points = usable.withColumnRenamed("vec_id", "node").join(nodes, ["content", "node"]).dropDuplicates(["node"]).select("node", "vector").checkpoint()
-    asked = usable_vectors(queries).where(F.size("vector") == (length[0] if length else 0)).withColumnRenamed("vec_id", "query").dropDuplicates(["query"]).checkpoint()
+    asked = usable_vectors(queries).where(F.size("vector") == (length[0] if length else 0)).withColumnRenamed("vec_id", "query").dropDuplicates(["query"])
+    asked = asked.withColumn("content", F.sha2(F.to_json("vector"), 256)).checkpoint()
+    single = asked.groupBy("content").agg(F.min("query").alias("searched"))
+    equal = asked.join(single, "content").select(F.col("query").alias("query_id"), "searched", "vector").checkpoint()
+    asked = equal.where("query_id = searched").select(F.col("searched").alias("query"), "vector")
     found = search_graph(neighbour_graph(points), points, asked)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,15 +214,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 5) -
             if len(batch):
                 left, right = (batch.column(c).flatten().to_numpy().reshape(len(batch), -1) for c in ("asked", "vector"))
                 cosine = (left * right).sum(axis=1) / (np.sqrt((left * left).sum(axis=1)) * np.sqrt((right * right).sum(axis=1)))
-                yield pa.RecordBatch.from_pydict({"query_id": batch.column("a"), "node": batch.column("b"), "score": cosine})
+                yield pa.RecordBatch.from_pydict({"searched": batch.column("a"), "node": batch.column("b"), "score": cosine})
 
     scored = (
         found.select("a", "b").join(points.withColumnRenamed("node", "b"), "b").join(asked.select(F.col("query").alias("a"), F.col("vector").alias("asked")), "a")
-        .select("a", "b", "asked", "vector").mapInArrow(score, "query_id bigint, node bigint, score double")
+        .select("a", "b", "asked", "vector").mapInArrow(score, "searched bigint, node bigint, score double")
     )
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        scored.join(nodes.select("node", "ids"), "node").select("query_id", F.explode("ids").alias("vec_id"), "score")
+        scored.join(equal.select("query_id", "searched"), "searched").join(nodes.select("node", "ids"), "node").select("query_id", F.explode("ids").alias("vec_id"), "score")
         .where("vec_id != query_id").withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= count)
         .select("query_id", "rank", "vec_id", "score")
     )

@@ -158,6 +158,16 @@ def test_neighbours(spark):
     assert neighbours.nearest_neighbours(frame.limit(0), frame.limit(0)).count() == 0
 
 
+def test_many_alike_queries_all_find_neighbours(spark):
+    # 700 queries are equal, 1,400 more differ only in length, so that all have the same direction.
+    vectors = np.random.default_rng(3).normal(size=(300, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    asked = [(1000 + i, (vectors[7] * (1 + max(i - 699, 0))).tolist()) for i in range(2100)]
+    found = neighbours.nearest_neighbours(table, spark.createDataFrame(asked, table.schema)).collect()
+    assert Counter(r["query_id"] for r in found) == {i: 5 for i, _ in asked}
+    assert {r["vec_id"] for r in found if r["rank"] == 1} == {7}
+
+
 def test_repeated_passages(docs, empty):
     texts = {i: (t or "").encode() for i, t, *_ in rows()}
     starts = Counter(t[k : k + 200] for t in texts.values() for k in range(len(t) - 199))
