@@ -167,7 +167,7 @@ def _all_links(groups: DataFrame, components: DataFrame, sizes: DataFrame, sets:
     """
 
     def blocks(members: str, runs: str):
-        return F.expr(f"cast(greatest(ceil({members} / {BLOCK_SETS}), ceil({runs} / {BLOCK_RUNS})) as int)")
+        return F.expr(f"cast(greatest(ceil(({members}) / {BLOCK_SETS}), ceil(({runs}) / {BLOCK_RUNS})) as int)")
 
     placed = groups.join(components, "node", "left").join(sizes, "node").select(
         "bucket", "node", "size", F.coalesce("component", "node").alias("component")
