@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portalpub.llm import decontamination, language_id, mixing, near_duplicates, neighbours, quality, repeated_passages, sharding, token_files, warc
+from portalpub.llm import decontamination, language_id, mixing, near_duplicates, neighbours, quality, repeated_passages, set_join, sharding, token_files, warc
 from portalpub.session import new_run_dir, work_root
 from portalpub.sources.tables import read_table
 
@@ -89,3 +89,8 @@ def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest of all embeddings to every fiftieth one."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def join_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Join all documents whose runs of five words agree by four fifths, and name each one's component."""
+    return set_join.similar_documents(read_table(spark, tables_dir, "documents"))

@@ -10,7 +10,6 @@ a bucket apart, all of them are compared with one another.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,14 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portalpub.llm.components import connected_components
-from portalpub.llm.text_hashes import WordHasher, mix, shingles, text_batches
+from portalpub.llm.linking import SETS, connect_groups, describe_set
+from portalpub.llm.text_hashes import WordHasher, mix, set_digest, shingles, text_batches
 from portalpub.session import work_root
 
 WORDS = 5
 BANDS, ROWS = 40, 5  # documents with a similarity of 0.75 share no bucket once in 50,000 times
-HASH_BYTES = 6  # of each run's hash, kept for confirming links
-BLOCK_SETS, BLOCK_RUNS = 1024, 1 << 20  # about so many sets, and runs in them, come from either side of a comparison in one block
 
 
 class Sketcher:
@@ -60,10 +57,6 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.Re
         yield part, [np.unique(runs[a:b]) for a, b in zip(bounds, bounds[1:])]
 
 
-def _digest(hashes: np.ndarray) -> bytes:
-    return hashlib.blake2b(hashes.tobytes(), digest_size=16).digest()
-
-
 def sketch_documents(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``) the size of its set, a digest of it (``content``) and its ``buckets``."""
 
@@ -73,7 +66,7 @@ def sketch_documents(docs: DataFrame, words: int = WORDS) -> DataFrame:
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part.column("doc_id"),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                "content": pa.array([_digest(s) if len(s) else None for s in sets], pa.binary()),
+                "content": pa.array([set_digest(s) if len(s) else None for s in sets], pa.binary()),
                 "buckets": pa.array([sketcher.buckets(s).view(np.int64) if len(s) else None for s in sets], pa.list_(pa.int64())),
             })
 
@@ -83,127 +76,16 @@ def sketch_documents(docs: DataFrame, words: int = WORDS) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """The sets of the documents in ``nodes`` (``node``, ``content``), as sorted hashes in one binary value."""
+    """The whole sets of the documents in ``nodes`` (``node``, ``content``), ready for comparison."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sets in _sets(batches, words):
-            same = [_digest(s) == c for s, c in zip(sets, part.column("content").to_pylist())]
-            packed = [s.astype(">u8").view("u1").reshape(-1, 8)[:, :HASH_BYTES].tobytes() for s in sets]
-            yield pa.RecordBatch.from_pydict({"node": part.column("node"), "hashes": pa.array(packed, pa.binary())}).filter(pa.array(same))
+            rows = [(n, *describe_set(s)) for n, s, c in zip(part.column("node").to_pylist(), sets, part.column("content").to_pylist()) if set_digest(s) == c]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], ["node", "size", "bits", "hashes"])
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), "text").join(nodes, "node")
-    return texts.select("node", "content", "text").mapInArrow(collect, "node bigint, hashes binary")
-
-
-def _unpack(value: bytes) -> np.ndarray:
-    wide = np.zeros((len(value) // HASH_BYTES, 8), "u1")
-    wide[:, :HASH_BYTES] = np.frombuffer(value, "u1").reshape(-1, HASH_BYTES)
-    return wide.view(">u8").ravel().astype(np.uint64)
-
-
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets are similar enough."""
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            for left, right in zip(batch.column("left"), batch.column("right")):
-                x, y = _unpack(left.as_py()), _unpack(right.as_py())
-                both = np.sort(np.concatenate([x, y]))
-                common = int((both[1:] == both[:-1]).sum())
-                kept.append(100 * common >= percent * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
-
-    left = sets.select(F.col("node").alias("a"), F.col("hashes").alias("left"))
-    right = sets.select(F.col("node").alias("b"), F.col("hashes").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(check, "a bigint, b bigint")
-
-
-def _star_links(groups: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Compare the most central document of each group with those not connected to it yet.
-
-    ``groups`` has ``bucket``, ``node`` and ``weight``. Returns the confirmed links and the groups
-    without their centres, as far as they still hold more than one component.
-    """
-    placed = groups.join(components, "node", "left").select(
-        "bucket", "node", "weight", F.coalesce("component", "node").alias("component")
-    )
-    open_groups = (
-        placed.groupBy("bucket")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max(F.struct("weight", "node", "component")).alias("hub"))
-        .where("low < high")
-    )
-    compared = placed.join(open_groups, "bucket").where("node != hub.node").checkpoint()
-    pairs = compared.where("component != hub.component").select(
-        F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")
-    ).distinct()
-    return _confirm(pairs, sets, percent).checkpoint(), compared.select("bucket", "node", "weight")
-
-
-def _common_runs(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
-    """How many hashes each two of ``sets`` have in common."""
-    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    runs = np.concatenate(sets)
-    order = np.argsort(runs, kind="stable")
-    owners, runs = owners[order], runs[order]
-    heads = np.concatenate([[True], runs[1:] != runs[:-1]])
-    number = np.cumsum(heads) - 1
-    repeated = np.bincount(number)[number] > 1
-    owners, columns = owners[repeated], np.cumsum(heads[repeated]) - 1
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    for first in range(0, columns[-1] + 1 if len(columns) else 0, width):
-        a, b = np.searchsorted(columns, [first, first + width])
-        holds = np.zeros((len(sets), columns[b - 1] + 1 - first), np.float32)
-        holds[owners[a:b], columns[a:b] - first] = 1
-        common += holds @ holds.T
-    return common
-
-
-def _all_links(groups: DataFrame, components: DataFrame, sizes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that join all similar members of each group that are in different components.
-
-    In each group the members outside its largest component meet all members. Both sides are dealt into
-    blocks, and every two blocks are compared on their own, so that no task holds a whole large group.
-    """
-
-    def blocks(members: str, runs: str):
-        return F.expr(f"cast(greatest(ceil(({members}) / {BLOCK_SETS}), ceil(({runs}) / {BLOCK_RUNS})) as int)")
-
-    placed = groups.join(components, "node", "left").join(sizes, "node").select(
-        "bucket", "node", "size", F.coalesce("component", "node").alias("component")
-    )
-    parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("runs"))
-    open_groups = (
-        parts.groupBy("bucket")
-        .agg(F.sum("n").alias("n"), F.sum("runs").alias("runs"), F.max(F.struct("n", "runs", "component")).alias("main"))
-        .where("n > main.n")
-        .select("bucket", F.col("main.component").alias("main"), blocks("n - main.n", "runs - main.runs").alias("few"), blocks("n", "runs").alias("all"))
-    )
-    meets = F.expr("""array_union(
-        transform(sequence(0, few - 1), i -> struct(i as i, cast(pmod(xxhash64(node), all) as int) as j)),
-        if(component = main, array(), transform(sequence(0, all - 1), j -> struct(cast(pmod(xxhash64(node), few) as int) as i, j as j)))
-    )""")
-    dealt = placed.join(open_groups, "bucket").select("bucket", "node", "component", F.explode(meets).alias("block"))
-
-    def compare(block: pa.Table) -> pa.Table:
-        nodes, component = block.column("node").to_numpy(), block.column("component").to_numpy()
-        members = [_unpack(value) for value in block.column("hashes").to_pylist()]
-        common, length = _common_runs(members), np.array([len(s) for s in members], float)
-        close = (100 * common >= percent * (length[:, None] + length - common)) & (component[:, None] != component)
-        free, left, right = np.ones(len(nodes), bool), [nodes[:0]], [nodes[:0]]
-        for start in range(len(nodes)):
-            reached = [start] if free[start] else []
-            free[start] = False
-            while reached:
-                at = reached.pop()
-                new = np.flatnonzero(close[at] & free)
-                free[new] = False
-                reached.extend(new)
-                left.append(np.repeat(nodes[at], len(new)))
-                right.append(nodes[new])
-        return pa.table({"a": np.concatenate(left), "b": np.concatenate(right)})
-
-    return dealt.join(sets, "node").groupBy("bucket", "block").applyInArrow(compare, "a bigint, b bigint")
+    return texts.select("node", "content", "text").mapInArrow(collect, f"node bigint, {SETS}")
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75, words: int = WORDS) -> DataFrame:
@@ -225,25 +107,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, words: int = WORDS
     work_root(docs.sparkSession)
     sketches = sketch_documents(docs, words).checkpoint()
     distinct = sketches.where("n_shingles > 0").groupBy("content").agg(
-        F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"), F.first("n_shingles").alias("size")
+        F.min("doc_id").alias("node"), F.first("buckets").alias("buckets")
     )
-    members = distinct.select("node", "size", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    members = members.join(shared, "bucket").checkpoint()
-    central = members.groupBy("node").agg(F.sum("members").alias("weight"), F.first("size").alias("size")).checkpoint()
-    sets = _full_sets(docs, distinct.select("node", "content").join(central, "node", "left_semi"), words).checkpoint()
-    components = members.select("node", F.col("node").alias("component")).limit(0)
-    links = None
-    groups = members.select("bucket", "node").join(central.select("node", "weight"), "node")
-    while True:
-        found, groups = _star_links(groups, components, sets, percent)
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        components = connected_components(links).checkpoint()
-    found = _all_links(groups, components, central.select("node", "size"), sets, percent).checkpoint()
-    if not found.isEmpty():
-        components = connected_components(found if links is None else links.unionByName(found)).checkpoint()
+    members = distinct.select("node", F.explode("buckets").alias("group"))
+    shared = members.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    members = members.join(shared.select("group"), "group").checkpoint()
+    asked = distinct.select("node", "content").join(members.select("node").distinct(), "node", "left_semi")
+    components = connect_groups(members, _full_sets(docs, asked, words).checkpoint(), percent)
     named = distinct.select("content", "node").join(components, "node", "left").select(
         "content", F.coalesce("component", "node").alias("component_id")
     )

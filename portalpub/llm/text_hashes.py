@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -122,3 +123,8 @@ def shingles(words: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.nda
             code = mix(np.array([code]))[0] ^ word
         out[out_bounds[text]] = mix(np.array([code + np.uint64(1)]))[0]
     return out, out_bounds
+
+
+def set_digest(hashes: np.ndarray) -> bytes:
+    """128 bits that tell sorted sets of hashes apart."""
+    return hashlib.blake2b(hashes.tobytes(), digest_size=16).digest()

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from portalpub.llm import (
-    decontamination, language_id, mixing, near_duplicates, neighbours, quality, repeated_passages, sharding, simple8b, token_files, warc,
+    decontamination, language_id, linking, mixing, near_duplicates, neighbours, quality, repeated_passages, sharding, simple8b, token_files, warc,
 )
 
 DOCS = "doc_id bigint, text string, lang string, source string, place int, size string"
@@ -228,7 +228,7 @@ def test_near_duplicates_with_a_stranger_in_the_middle(spark, monkeypatch):
     # All documents share one bucket, whose centre is the last of them, which is like no other.
     sketch = near_duplicates.sketch_documents
     monkeypatch.setattr(near_duplicates, "sketch_documents", lambda *a: sketch(*a).withColumn("buckets", F.expr("array(7L)")))
-    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 4, raising=False)
+    monkeypatch.setattr(linking, "BLOCK_SETS", 4)
     pages = [invented(1, 60), invented(1, 60) + " more", *(invented(k, 60) for k in range(2, 10)), invented(9, 60) + " yet more", invented(10, 60)]
     table = spark.createDataFrame(list(enumerate(pages)), "doc_id bigint, text string")
     found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(table).collect()}
