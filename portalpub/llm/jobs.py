@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portalpub.llm import decontamination, language_id, mixing, near_duplicates, neighbours, quality, repeated_passages, set_join, sharding, token_files, warc
+from portalpub.llm import decontamination, language_id, mixing, near_duplicates, neighbours, quality, repeated_passages, set_join, sharding, token_files, vector_codes, warc
+from portalpub.llm.joins import broadcast_if_small
 from portalpub.session import new_run_dir, work_root
 from portalpub.sources.tables import read_table
 
@@ -94,3 +96,15 @@ def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Join all documents whose runs of five words agree by four fifths, and name each one's component."""
     return set_join.similar_documents(read_table(spark, tables_dir, "documents"))
+
+
+def compress_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode all embeddings in eight bytes each, with the error of each and of all that share its label."""
+    encoded, books = vector_codes.encode_vectors(read_table(spark, tables_dir, "embeddings"))
+    digests = [F.when(F.col("length") == length, hashlib.sha256(",".join(
+        str(x) for part in parts for entry in part for x in entry.tolist()).encode()).hexdigest()) for length, parts in books.items()]
+    labels = encoded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    labels = broadcast_if_small(labels, 32 + F.coalesce(F.octet_length("same"), F.lit(0)))
+    return encoded.join(labels, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.coalesce(*digests).alias("codebooks_sha256")
+    )
