@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portalpub.llm import decontamination, language_id, mixing, near_duplicates, neighbours, quality, repeated_passages, set_join, sharding, token_files, vector_codes, warc
+from portalpub.llm import decontamination, language_id, mixing, near_duplicates, neighbours, phrases, quality, repeated_passages, set_join, sharding, token_files, vector_codes, warc
 from portalpub.llm.joins import broadcast_if_small
 from portalpub.session import new_run_dir, work_root
 from portalpub.sources.tables import read_table
@@ -108,3 +108,8 @@ def compress_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encoded.join(labels, F.col("label").eqNullSafe(F.col("same"))).select(
         "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.coalesce(*digests).alias("codebooks_sha256")
     )
+
+
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language that occur a hundred times in all documents."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
