@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 from portalpub.llm.components import connected_components
 
 SETS = "size bigint, bits binary, hashes binary"
-BLOCK_SETS, BLOCK_RUNS = 1024, 1 << 20  # about so many sets, and hashes in them, come from either side of a comparison in one block
+BLOCK_SETS, BLOCK_RUNS = 4096, 1 << 21  # about so many sets, and hashes in them, come from either side of a comparison in one block
 
 
 def describe_set(hashes: np.ndarray) -> tuple[int, bytes, bytes]:
     """Size, bitmap and content of a sorted set of 64-bit hashes, as the columns of ``SETS``.
 
-    The bitmap has a power of two of bits, two to four for each hash, so that a larger one folds into a smaller one.
+    The bitmap has a power of two of bits, 8 to 16 for each hash, so that a larger one folds into a smaller one.
     """
-    width = max(64, 1 << (2 * len(hashes) - 1).bit_length())
+    width = max(64, 1 << (8 * len(hashes) - 1).bit_length())
     marks = np.zeros(width, bool)
     marks[hashes & np.uint64(width - 1)] = True
     return len(hashes), np.packbits(marks, bitorder="little").tobytes(), hashes.astype("<u8").tobytes()
@@ -82,7 +82,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _tiles(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Cut groups into overlapping tiles (``tile``, ``node``, ``size``, ``weight``) of sets that can be similar by size.
+    """Cut groups into overlapping tiles (``tile``, ``members``, ``node``, ``size``, ``weight``) of sets that can be similar by size.
 
     Sets that are similar enough lie in one band of sizes or in two that adjoin; tile k holds bands k - 1 and k. Of tiles
     with the same members one is kept. A node's weight is how many others it meets.
@@ -94,7 +94,7 @@ def _tiles(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     kept = placed.groupBy("tile").agg(F.count(F.lit(1)).alias("members"), *mark).where("members > 1")
     kept = kept.groupBy("members", "mark1", "mark2").agg(F.min("tile").alias("tile"))
     placed = placed.join(kept.select("tile", "members"), "tile").checkpoint()
-    return placed.join(placed.groupBy("node").agg(F.sum("members").alias("weight")), "node").select("tile", "node", "size", "weight").checkpoint()
+    return placed.join(placed.groupBy("node").agg(F.sum("members").alias("weight")), "node").select("tile", "members", "node", "size", "weight").checkpoint()
 
 
 def _star_links(tiles: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -167,10 +167,12 @@ def _block_links(tiles: DataFrame, components: DataFrame, sets: DataFrame, perce
                 right.append(nodes[near])
         return pa.table({"a": np.concatenate(left), "b": np.concatenate(right)})
 
-    possible = dealt.join(sets.select("node", "size", "bits"), "node").groupBy("tile", "block").applyInArrow(
+    # Comparing takes long for few bytes, so a fixed number of partitions keeps Spark from merging them.
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    possible = dealt.join(sets.select("node", "size", "bits"), "node").repartition(tasks, "tile", "block").groupBy("tile", "block").applyInArrow(
         preselect, "tile bigint, node bigint, component bigint, block struct<i: int, j: int>"
     )
-    return possible.join(sets, "node").groupBy("tile", "block").applyInArrow(compare, "a bigint, b bigint")
+    return possible.join(sets, "node").repartition(tasks, "tile", "block").groupBy("tile", "block").applyInArrow(compare, "a bigint, b bigint").checkpoint()
 
 
 def connect_groups(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -179,19 +181,27 @@ def connect_groups(groups: DataFrame, sets: DataFrame, percent: int) -> DataFram
     ``groups`` has BIGINT ``group`` and ``node``; ``sets`` (``node`` and the columns of ``SETS``) is read often, so it should be
     stored. Two sets are linked if ``percent`` of their union is common to both. Nodes without a link are left out.
 
-    Centres are compared as long as that finds links. In tiles that then still hold more than one component all members of
-    different components are compared, so that no link depends on which set was in the middle.
+    Centres are compared as long as that finds many links. In tiles that then still hold more than one component all members of
+    different components are compared, so that no link depends on which set was in the middle. The largest tile of each node
+    comes first, since what it joins closes many of the others.
     """
     tiles = _tiles(groups, sets, percent)
     components = sets.select("node", F.col("node").alias("component")).limit(0)
-    links, left = None, tiles
+    links, total, left = None, 0, tiles
+
+    def add(found: DataFrame) -> int:
+        nonlocal links, total, components
+        count = found.count()
+        if count:
+            links, total = found if links is None else links.unionByName(found), total + count
+            components = connected_components(links).checkpoint()
+        return count
+
     while True:
         found, left = _star_links(left, components, sets, percent)
-        if found.isEmpty():
+        if 20 * add(found) <= total:
             break
-        links = found if links is None else links.unionByName(found)
-        components = connected_components(links).checkpoint()
-    found = _block_links(tiles, components, sets, percent).checkpoint()
-    if found.isEmpty():
-        return components
-    return connected_components(found if links is None else links.unionByName(found)).checkpoint()
+    largest = tiles.groupBy("node").agg(F.max(F.struct("members", "tile")).alias("best")).select("best.tile").distinct().checkpoint()
+    for how in ("left_semi", "left_anti"):
+        add(_block_links(tiles.join(largest, "tile", how), components, sets, percent))
+    return components
