@@ -17,9 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from portalpub.llm.joins import broadcast_if_small
-from portalpub.session import work_root
+from portalpub.session import new_run_dir, work_root
 
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 SHARD = "shard bigint, lang string, transform binary, width int, words array<struct<word: string, lo: int, n: int>>"
 BREAKS, SPACES = b".,;:!?\n\v\f\r", b" \t"
 
@@ -127,7 +127,9 @@ def _extended(shards: DataFrame, words: DataFrame, intervals: DataFrame) -> Data
 
     known = words.groupBy("shard").agg(F.collect_list(F.struct("number", "id")).alias("known"))
     asked = intervals.groupBy("shard").agg(F.collect_list(F.struct("id", "lo", "n")).alias("asked"))
-    rows = shards.select("shard", "transform", "width").join(known, "shard").join(asked, "shard")
+    rows = shards.select("shard", "transform", "width")
+    for held, column in ((known, "known"), (asked, "asked")):
+        rows = rows.join(broadcast_if_small(held, 16 + 16 * F.size(column)), "shard")
     return rows.mapInArrow(step, "shard bigint, first bigint, rest bigint, lo int, n int")
 
 
@@ -151,10 +153,13 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tup
     known = words.join(single.select("lang", "phrase", "id"), ["lang", "phrase"]).select("shard", "number", "id", "lo", "n").checkpoint()
     tables, intervals = [single], known
     for length in range(2, longest + 1):
-        found = _extended(shards, known, intervals).checkpoint()
+        # Far more phrases are found than are frequent; as Parquet they take a fraction of a checkpoint's room.
+        path = new_run_dir(docs.sparkSession, f"phrases-{length}")
+        _extended(shards, known, intervals).write.parquet(path)
+        found = docs.sparkSession.read.parquet(path)
         counted = found.groupBy("first", "rest").agg(F.sum("n").alias("a")).where(F.col("a") >= least).select(
             F.monotonically_increasing_id().alias("id"), "first", "rest", "a").checkpoint()
-        intervals = found.join(counted.drop("a"), ["first", "rest"]).select("shard", "id", "lo", "n")
+        intervals = found.join(broadcast_if_small(counted.drop("a"), 24), ["first", "rest"]).select("shard", "id", "lo", "n").checkpoint()
         shorter = tables[-1]
         rests = shorter.select(F.col("id").alias("rest"), "lang", F.col("phrase").alias("ending"), F.col("a").alias("rest_a"), "tails", F.col("front").alias("middle"))
         begins = single.select(F.col("id").alias("first"), F.col("phrase").alias("beginning"))

@@ -52,7 +52,7 @@ def _describe(rows: DataFrame, percent: int, words: int) -> DataFrame:
 
 
 def _runs(rows: DataFrame, percent: int, words: int) -> DataFrame:
-    """The runs of each row that are counted, and where these are too few, those that follow by hash (``late``).
+    """The runs of each row that are counted, and where these are too few, those that follow by hash.
 
     Of equal sets in one task only the first is listed.
     """
@@ -71,10 +71,10 @@ def _runs(rows: DataFrame, percent: int, words: int) -> DataFrame:
             values = np.concatenate(runs) if runs else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_pydict({
                 "row_no": pa.array(np.repeat(np.array(owners, np.int64), [len(r) for r in runs])),
-                "run": pa.array(values.view(np.int64)), "late": pa.array(values >= limit),
+                "run": pa.array(values.view(np.int64)),
             })
 
-    return rows.mapInArrow(collect, "row_no bigint, run bigint, late boolean")
+    return rows.mapInArrow(collect, "row_no bigint, run bigint")
 
 
 def _groups(rows: DataFrame, described: DataFrame, nodes: DataFrame, percent: int, words: int) -> DataFrame:
@@ -83,10 +83,14 @@ def _groups(rows: DataFrame, described: DataFrame, nodes: DataFrame, percent: in
     Runs that only one set has come first in that order and link nothing, so only their number matters.
     """
     runs = _runs(rows, percent, words)
+    limit = _counted_below(percent)
+    # As signed numbers hashes from 2^63 on are negative.
+    late = F.expr(f"run < 0 or run >= {limit}" if limit < 1 << 63 else f"run < 0 and run >= {limit - (1 << 64)}")
     repeated = runs.groupBy("run").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    shared = runs.join(repeated, "run").join(described.where("size > 0").select("row_no", "content"), "row_no").join(
-        nodes.select("content", "node", "size", "counted"), "content"
-    ).select("node", "size", "counted", "run", "late", "holders").distinct()
+    held_by = described.where("size > 0").join(nodes.select("content", "node"), "content").select("row_no", "node", "size", "counted").checkpoint()
+    shared = runs.join(repeated, "run").join(broadcast_if_small(held_by, 40), "row_no").select("node", "size", "counted", "run", "holders")
+    # Dealt by node once, for dropping repeats as well as for ranking.
+    shared = shared.repartition("node").dropDuplicates(["node", "run"]).withColumn("late", late)
     own = Window.partitionBy("node")
     place = F.row_number().over(own.orderBy("late", "holders", "run"))
     alone = F.col("counted") - F.count(F.when(~F.col("late"), 1)).over(own)
@@ -112,7 +116,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = WORDS) ->
     rows = numbered(docs.select(F.col("doc_id").cast("bigint"), "text"))
     described = _describe(rows, percent, words).checkpoint()
     nodes = described.where("size > 0").groupBy("content").agg(
-        F.min("row_no").alias("node"), F.min("doc_id").alias("least"), F.first("size").alias("size"), F.first("counted").alias("counted")
+        F.min("row_no").alias("node"), F.min("doc_id").alias("least")
     ).checkpoint()
     groups = _groups(rows, described, nodes, percent, words).checkpoint()
 
