@@ -8,16 +8,21 @@ name up before creating it again.
 
 Calls happen in ``mapInPandas`` and the replies are written to Parquet once
 and read back before any join or log: a lazy plan would otherwise repeat the
-calls on every action. Task retries can still repeat a call, so delivery is
-at least once; updates are safe to repeat and creations are looked up first.
+calls on every action. While a step runs, each task also notes its replies
+about once a second. After a stop in the middle of the step, a rerun takes the
+noted replies and sends only the other calls. A call whose reply wasn't noted
+any more, or that a retried task sends again, counts as a repeat: updates are
+safe to repeat and creations are looked up first.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import time
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -27,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from portalpub.functions.json_fields import reply_id
-from portalpub.sources.files import is_complete
+from portalpub.sources.files import exists, is_complete, open_filesystem, qualified
 
 PACKAGE_CREATE = "package_create"
 RESOURCE_CREATE = "resource_create"
@@ -135,33 +140,62 @@ REPLY_FIELDS = [
 ]
 
 
-def _caller(action: str, transport: Transport, body_col: str, attempt_col: str | None):
+CALL_KEY = "call_key"
+NOTES_SCHEMA = T.StructType([T.StructField(CALL_KEY, T.StringType(), True), *REPLY_FIELDS])
+NOTE_SECONDS = 1.0
+
+
+class _Notes:
+    """Replies that a task has received, written to a file of their own about once a second."""
+
+    def __init__(self, folder: str):
+        self.folder, self.lines, self.since = folder, [], time.monotonic()
+
+    def add(self, key: str, status: int | None, text: str | None) -> None:
+        self.lines.append(json.dumps({CALL_KEY: key, "http_status": status, "reply": text}))
+        if time.monotonic() - self.since >= NOTE_SECONDS:
+            self.write()
+
+    def write(self) -> None:
+        if self.lines:
+            filesystem, inner = open_filesystem(f"{self.folder}/{uuid.uuid4().hex}.json")
+            with filesystem.open_output_stream(inner) as out:
+                out.write(("\n".join(self.lines) + "\n").encode("utf-8"))
+        self.lines, self.since = [], time.monotonic()
+
+
+def _caller(action: str, transport: Transport, body_col: str, attempt_col: str | None, notes_path: str, resumed: bool):
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
         context = TaskContext.get()
-        # A re-run task may have sent some of its calls already: mark them as repeats.
-        repeated = context is not None and context.attemptNumber() > 0
-        for pdf in batches:
-            statuses, replies = [], []
-            for i, body in enumerate(pdf[body_col]):
-                attempt = 1 if attempt_col is None else int(pdf[attempt_col].iloc[i])
-                if repeated:
-                    attempt = max(attempt, 2)
-                if body is None:
-                    statuses.append(None)
-                    replies.append(None)
-                    continue
-                try:
-                    status, text = transport(action, json.loads(body), attempt)
-                except Exception as err:  # whatever went wrong with one call, the others go on
-                    status, text = None, repr(err)
-                statuses.append(status)
-                replies.append(text)
-            out = pdf.copy()
-            out["http_status"] = pd.array(statuses, dtype="Int32")
-            out["reply"] = pd.Series(replies, dtype=object)
-            yield out
+        # What an earlier run or task of this step began may have been sent already.
+        repeated = resumed or (context is not None and context.attemptNumber() > 0)
+        notes = _Notes(notes_path)
+        try:
+            for pdf in batches:
+                statuses, replies = [], []
+                for i, (key, body) in enumerate(zip(pdf[CALL_KEY], pdf[body_col])):
+                    attempt = 1 if attempt_col is None else int(pdf[attempt_col].iloc[i])
+                    if repeated:
+                        attempt = max(attempt, 2)
+                    if body is None:
+                        statuses.append(None)
+                        replies.append(None)
+                        continue
+                    try:
+                        status, text = transport(action, json.loads(body), attempt)
+                    except Exception as err:  # whatever went wrong with one call, the others go on
+                        status, text = None, repr(err)
+                    statuses.append(status)
+                    replies.append(text)
+                    notes.add(key, status, text)
+                out = pdf.drop(columns=CALL_KEY)
+                out["http_status"] = pd.array(statuses, dtype="Int32")
+                out["reply"] = pd.Series(replies, dtype=object)
+                yield out
+        finally:
+            notes.write()
 
     return call
 
@@ -186,7 +220,8 @@ def call_portal(
     in that order, so the last call a target gets is its newest. Replies
     are stored at ``store_path`` and read back, so the calls run exactly once
     per successful task. If all replies of an earlier run are there already, they
-    are read and nothing is sent.
+    are read and nothing is sent; if that run was stopped, only calls without a noted reply
+    are sent (a call is known by all values of its row).
     """
     if not is_complete(store_path):
         _send(spark, calls, action, transport, store_path, body_col, attempt_col, partitions, ordered_by)
@@ -199,10 +234,23 @@ def call_portal(
 def _send(spark, calls, action, transport, store_path, body_col, attempt_col, partitions, ordered_by) -> None:
     n = partitions or min(spark.sparkContext.defaultParallelism, DEFAULT_CALL_PARTITIONS)
     schema = T.StructType(calls.schema.fields + REPLY_FIELDS)
+    notes_path = qualified(spark, f"{store_path}-notes")
+    resumed = exists(notes_path)
+    waiting, answered = calls.withColumn(CALL_KEY, F.sha2(F.to_json(F.struct(*calls.columns)), 256)), None
+    if resumed:
+        # The files are listed here, so notes of this run are not taken for earlier ones.
+        noted = spark.read.schema(NOTES_SCHEMA).json(notes_path).where(F.col(CALL_KEY).isNotNull()).dropDuplicates([CALL_KEY])
+        answered = waiting.join(noted, CALL_KEY).select(*schema.names)
+        waiting = waiting.join(noted, CALL_KEY, "left_anti")
+    else:
+        filesystem, inner = open_filesystem(notes_path)
+        filesystem.create_dir(inner)
     if ordered_by is None:
-        spread = calls.repartition(n)
+        spread = waiting.repartition(n)
     else:
         target, order = ordered_by
-        spread = calls.repartition(n, target).sortWithinPartitions(target, order)
-    replied = spread.mapInPandas(_caller(action, transport, body_col, attempt_col), schema)
+        spread = waiting.repartition(n, target).sortWithinPartitions(target, order)
+    replied = spread.mapInPandas(_caller(action, transport, body_col, attempt_col, notes_path, resumed), schema)
+    if answered is not None:
+        replied = replied.unionByName(answered)
     replied.write.mode("overwrite").parquet(store_path)

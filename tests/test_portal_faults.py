@@ -9,6 +9,7 @@ import tempfile
 from dataclasses import dataclass, replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import spark_rows
 from portalpub.functions.json_fields import response_ids
@@ -132,3 +133,45 @@ def test_a_stopped_publication_resumes_without_repeating_calls(spark, monkeypatc
     with open(settings.transport.notes) as notes:
         assert notes.read().split().count(PACKAGE_CREATE) == len(packages)
     assert spark_rows(resumed)[1] == spark_rows(publish_jobs.publish_datasets(spark, tables))[1]
+
+
+@dataclass(frozen=True)
+class StoppingPortal(DryRunPortal):
+    """Notes every call with its attempt; the worker process ends at the call ``last`` while the file ``armed`` exists."""
+
+    folder: str = ""
+    last: str = "c"
+    hard: bool = False
+
+    def __call__(self, action, body, attempt=1):
+        if body["name"] == self.last and os.path.exists(f"{self.folder}/armed"):
+            if self.hard:
+                os._exit(1)
+            raise KeyboardInterrupt
+        with open(f"{self.folder}/calls", "a") as out:
+            out.write(f"{body['name']}{attempt}\n")
+        return super().__call__(action, body, attempt)
+
+
+@pytest.mark.parametrize("hard", [False, True])
+def test_a_step_stopped_at_its_third_call_goes_on_there(spark, hard):
+    folder = tempfile.mkdtemp(prefix="stopped-")
+    open(f"{folder}/armed", "w").close()
+    portal = StoppingPortal(folder=folder, hard=hard)
+    calls = spark.createDataFrame([(n, i, json.dumps({"name": n})) for i, n in enumerate("abcdefghij")], "name string, place int, body string")
+    calls = calls.withColumn("one", F.lit(1))
+
+    def send():
+        return call_portal(spark, calls, PACKAGE_CREATE, portal, f"{folder}/replies", partitions=1, ordered_by=("one", "place"))
+
+    with pytest.raises(Exception):
+        send()
+    with open(f"{folder}/calls") as sent:
+        assert sent.read().split() == ["a1", "b1"]
+    os.rename(f"{folder}/armed", f"{folder}/disarmed")
+    done = send().collect()
+    assert {r["name"]: r["id"] for r in done} == {n: portal.id_for(PACKAGE_CREATE, {"name": n}) for n in "abcdefghij"} and len(done) == 10
+    with open(f"{folder}/calls") as sent:
+        again = sent.read().split()[2:]
+    # Replies that were noted are not asked for again; a process that dies at once may lose the last second's, which then count as repeats.
+    assert again == [f"{n}2" for n in ("abcdefghij" if hard else "cdefghij")]
