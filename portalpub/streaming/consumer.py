@@ -21,6 +21,12 @@ Everything a batch writes is named by its id and overwritten on replay, and
 the state a batch starts from is the latest one of a lower id, so a batch
 that is run again after a failure gives the same result. Each consumer has
 its own checkpoint, so several consumers read one log independently.
+
+Only the latest batch can be run again. What neither it nor later batches need
+is removed after each batch, as far as this consumer wrote it itself, so the
+number of state folders stays level however long the stream runs. Kept writes
+are laid out by a hash of their key, so a batch reads only the shares of the log
+in which its own keys lie.
 """
 
 from __future__ import annotations
@@ -78,6 +84,8 @@ class Batch:
 
 Handler = Callable[[Batch], None]
 
+WRITE_SHARES = 32  # into which kept writes are dealt by key
+
 
 def committed_batches(folder: str) -> list[int]:
     """Ids of batch folders (``batch=<id>``) that were written completely."""
@@ -136,6 +144,7 @@ class VersionLogConsumer:
         self.compact_every = compact_every
         self.keep_writes = keep_writes
         self.handled: list[int] = []
+        self._made: set[str] = set()
 
     @property
     def checkpoint(self) -> str:
@@ -191,13 +200,29 @@ class VersionLogConsumer:
             return layers
         return layers.groupBy(*self.key).agg(F.max("image").alias("image"))
 
-    def writes_before(self, batch_id: int) -> DataFrame:
-        """All different writes of the batches before ``batch_id``."""
+    def _share(self) -> F.Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(WRITE_SHARES)).cast("int")
+
+    def writes_before(self, batch_id: int, shares: list[int] | None = None) -> DataFrame:
+        """All different writes of the batches before ``batch_id``, or those whose keys lie in ``shares``."""
         done = [b for b in committed_batches(f"{self.base_dir}/writes") if b < batch_id]
         columns = [*self.key, *self.value_cols, "seq", "deleted"]
         if not done:
             return self.spark.createDataFrame([], T.StructType([self.schema[c] for c in columns]))
-        return self.spark.read.parquet(*[f"{self.base_dir}/writes/batch={b}" for b in done]).select(columns)
+        kept = self.spark.read.option("basePath", f"{self.base_dir}/writes").parquet(*[f"{self.base_dir}/writes/batch={b}" for b in done])
+        return (kept if shares is None else kept.where(F.col("key_share").isin(shares))).select(columns)
+
+    def _remove_expired(self, batch_id: int) -> None:
+        """Remove folders that this consumer wrote and that neither a repeat of ``batch_id`` nor a later batch reads."""
+        base, deltas = self._layers(batch_id)
+        carried = [b for b in committed_batches(f"{self.base_dir}/carry") if b < batch_id]
+        needed = {f"{self._full_dir}/batch={base}", *(f"{self._delta_dir}/batch={d}" for d in deltas)}
+        needed |= {f"{self.base_dir}/carry/batch={b}" for b in carried[-1:]}
+        for path in [p for p in self._made if p not in needed and not p.endswith(f"/batch={batch_id}")]:
+            filesystem, inner = open_filesystem(path)
+            if filesystem.get_file_info(inner).type == pafs.FileType.Directory:
+                filesystem.delete_dir(inner)
+            self._made.discard(path)
 
     def latest_state(self) -> DataFrame:
         return self.state_before(None)
@@ -209,11 +234,13 @@ class VersionLogConsumer:
 
     def _process(self, batch_df: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        prev = self.state_before(batch_id)
+        prev, earlier = self.state_before(batch_id), None
         writes = batch_df.select(*self.key, *self.value_cols, "seq", "deleted").dropDuplicates(["seq"])
         if self.keep_writes:
             # A late write counts like any other; only what was read before is left out.
-            fresh = writes.join(self.writes_before(batch_id).select("seq"), on="seq", how="left_anti").select(writes.columns)
+            shares = [r[0] for r in writes.select(self._share()).distinct().collect()]
+            earlier = self.writes_before(batch_id, shares)
+            fresh = writes.join(earlier.select("seq"), on="seq", how="left_anti").select(writes.columns)
         else:
             applied = prev.select(*self.key, F.col("image.seq").alias("_applied"))
             fresh = (
@@ -226,11 +253,11 @@ class VersionLogConsumer:
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if not fresh.isEmpty():
-                self._apply(fresh, prev, batch_id)
+                self._apply(fresh, prev, earlier, batch_id)
         finally:
             fresh.unpersist()
 
-    def _apply(self, fresh: DataFrame, prev: DataFrame, batch_id: int) -> None:
+    def _apply(self, fresh: DataFrame, prev: DataFrame, earlier: DataFrame | None, batch_id: int) -> None:
         spark = self.spark
         touched = fresh.groupBy(*self.key).agg(F.max(self._image()).alias("_new"))
         before = prev.join(touched.select(*self.key), on=self.key, how="inner")
@@ -252,17 +279,20 @@ class VersionLogConsumer:
                     state=new_state,
                     scratch_dir=f"{self.base_dir}/scratch/batch={batch_id}",
                     carry_dir=f"{self.base_dir}/carry",
-                    earlier=self.writes_before(batch_id).join(touched.select(*self.key), on=self.key, how="left_semi")
-                    if self.keep_writes else None,
+                    earlier=None if earlier is None else earlier.join(touched.select(*self.key), on=self.key, how="left_semi"),
                 )
             )
+            self._made |= {f"{self.base_dir}/{kind}/batch={batch_id}" for kind in ("scratch", "carry")}
         if self.keep_writes:
-            fresh.write.mode("overwrite").parquet(f"{self.base_dir}/writes/batch={batch_id}")
+            # The second key spreads a hot key's writes over a few tasks.
+            dealt = fresh.withColumn("key_share", self._share()).repartition("key_share", F.pmod("seq", F.lit(4)))
+            dealt.write.mode("overwrite").partitionBy("key_share").parquet(f"{self.base_dir}/writes/batch={batch_id}")
         base, deltas = self._layers(batch_id)
-        if base is None or len(deltas) + 1 >= self.compact_every:
-            new_state.write.mode("overwrite").parquet(f"{self._full_dir}/batch={batch_id}")
-        else:
-            merged.write.mode("overwrite").parquet(f"{self._delta_dir}/batch={batch_id}")
+        whole = base is None or len(deltas) + 1 >= self.compact_every
+        path = f"{self._full_dir if whole else self._delta_dir}/batch={batch_id}"
+        (new_state if whole else merged).write.mode("overwrite").parquet(path)
+        self._made.add(path)
+        self._remove_expired(batch_id)
         self.handled.append(batch_id)
 
     def start(self, available_now: bool = True, processing_time: str = "1 minute") -> StreamingQuery:

@@ -167,3 +167,36 @@ def test_failed_refreshes_are_retried_in_the_next_batch(spark, sf001):
     last = max(consumer.handled)
     carried_last = {r["resource_id"] for r in spark.read.parquet(f"{consumer.base_dir}/carry/batch={last}").collect()}
     assert failed_first - refreshed == carried_last
+
+
+def test_state_folders_stay_level(spark, sf001):
+    log = os.path.join(sf001, "resource_versions.parquet")
+    base, counts = tempfile.mkdtemp(prefix="level-"), []
+
+    def count(batch):
+        batch.carry(spark.range(1))
+        spark.range(1).write.parquet(f"{batch.scratch_dir}/replies")
+        counts.append({kind: len(os.listdir(f"{base}/{kind}")) for kind in ("state/full", "state/delta", "scratch", "carry") if os.path.isdir(f"{base}/{kind}")})
+
+    consumer = VersionLogConsumer(spark, _split_log(log, 12), spark.read.parquet(log).schema, ["resource_id"], ["presigned_url", "table_name"], base,
+                                  count, max_files_per_trigger=1, compact_every=2)
+    consumer.run_available()
+    assert len(counts) == 12 and all(n <= 3 for c in counts for n in c.values())
+    expected = current_state(spark.read.parquet(log), ["resource_id"], ["presigned_url", "table_name"])
+    assert spark_rows(consumer.live_rows())[1] == spark_rows(expected)[1]
+
+
+def test_a_batch_reads_only_the_shares_of_its_keys(spark):
+    folder, rows = tempfile.mkdtemp(prefix="log-"), [(f"r{i}", "u", i, False) for i in range(400)]
+    for part, chosen in enumerate((rows, [("r7", "v", 900, False)])):
+        spark.createDataFrame(chosen, "id string, url string, seq bigint, deleted boolean").coalesce(1).write.mode("append").parquet(f"{folder}/{part}")
+    seen = []
+
+    def look(batch):
+        seen.append(batch.earlier.count())
+
+    consumer = VersionLogConsumer(spark, f"{folder}/*", spark.read.parquet(f"{folder}/0").schema, ["id"], ["url"], tempfile.mkdtemp(prefix="shares-"),
+                                  look, max_files_per_trigger=1, keep_writes=True)
+    consumer.run_available()
+    assert seen == [0, 1]
+    assert 0 < consumer.writes_before(9, [3]).count() < 100
