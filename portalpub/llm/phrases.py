@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from portalpub.llm.joins import broadcast_if_small
 from portalpub.session import new_run_dir, work_root
+from portalpub.sources.files import exists, open_filesystem, qualified
 
 SHARD_BYTES = 8 << 20
 SHARD = "shard bigint, lang string, transform binary, width int, words array<struct<word: string, lo: int, n: int>>"
@@ -105,32 +107,44 @@ def _shards(docs: DataFrame, depth: int) -> DataFrame:
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(deal, SHARD)
 
 
-def _extended(shards: DataFrame, words: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Intervals of one word more: that ``first`` word, the phrase (``rest``) that it precedes, ``shard``, ``lo`` and ``n``."""
+def _store_by_shard(rows: DataFrame, name: str) -> str:
+    """Write ``rows`` as one small table per ``shard`` and return their folder."""
+    spark = rows.sparkSession
+    path = qualified(spark, new_run_dir(spark, name))
+    rows.repartition("shard").write.partitionBy("shard").parquet(path)
+    return path
+
+
+def _extended(shards: DataFrame, words: str, intervals: str) -> DataFrame:
+    """Intervals of one word more: that ``first`` word, the phrase (``rest``) that it precedes, ``shard``, ``lo`` and ``n``.
+
+    The tables of each shard's frequent ``words`` and ``intervals`` are read beside its index, so that no index is ever shuffled.
+    """
+
+    def beside(folder: str, shard: int) -> pa.Table | None:
+        filesystem, inner = open_filesystem(f"{folder}/shard={shard}")
+        return pq.read_table(inner, filesystem=filesystem, partitioning=None) if exists(f"{folder}/shard={shard}") else None
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                width = batch.column("width")[row].as_py()
+                shard, width = batch.column("shard")[row].as_py(), batch.column("width")[row].as_py()
+                known, asked = beside(words, shard), beside(intervals, shard)
+                if known is None or asked is None:
+                    continue
                 bwt = np.frombuffer(batch.column("transform")[row].as_py(), f"<u{width}")
-                known, asked = batch.column("known")[row].values, batch.column("asked")[row].values
                 word = np.full(int(bwt.max(initial=0)) + 1, -1, np.int64)
-                word[known.field("number").to_numpy()] = known.field("id").to_numpy()
-                lo, n, phrase = (asked.field(c).to_numpy().astype(np.int64) for c in ("lo", "n", "id"))
+                word[known.column("number").to_numpy()] = known.column("id").to_numpy()
+                lo, n, phrase = (asked.column(c).to_numpy().astype(np.int64) for c in ("lo", "n", "id"))
                 owner, before, start, count = extend(bwt, lo, n)
                 kept = word[before] >= 0
                 yield pa.RecordBatch.from_pydict({
-                    "shard": pa.array(np.full(int(kept.sum()), batch.column("shard")[row].as_py()), pa.int64()),
+                    "shard": pa.array(np.full(int(kept.sum()), shard), pa.int64()),
                     "first": pa.array(word[before[kept]]), "rest": pa.array(phrase[owner[kept]]),
                     "lo": pa.array(start[kept], pa.int32()), "n": pa.array(count[kept], pa.int32()),
                 })
 
-    known = words.groupBy("shard").agg(F.collect_list(F.struct("number", "id")).alias("known"))
-    asked = intervals.groupBy("shard").agg(F.collect_list(F.struct("id", "lo", "n")).alias("asked"))
-    rows = shards.select("shard", "transform", "width")
-    for held, column in ((known, "known"), (asked, "asked")):
-        rows = rows.join(broadcast_if_small(held, 16 + 16 * F.size(column)), "shard")
-    return rows.mapInArrow(step, "shard bigint, first bigint, rest bigint, lo int, n int")
+    return shards.select("shard", "transform", "width").mapInArrow(step, "shard bigint, first bigint, rest bigint, lo int, n int")
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tuple[list[DataFrame], DataFrame]:
@@ -150,8 +164,9 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tup
         F.monotonically_increasing_id().alias("id"), "lang", "phrase", "a", none.alias("heads"), none.alias("tails"),
         F.lit(None).cast("bigint").alias("rest"), F.lit(None).cast("bigint").alias("front"),
     ).checkpoint()
-    known = words.join(single.select("lang", "phrase", "id"), ["lang", "phrase"]).select("shard", "number", "id", "lo", "n").checkpoint()
-    tables, intervals = [single], known
+    known = words.join(single.select("lang", "phrase", "id"), ["lang", "phrase"]).select("shard", "number", "id", "lo", "n")
+    known = intervals = _store_by_shard(known, "phrases-1")
+    tables = [single]
     for length in range(2, longest + 1):
         # Far more phrases are found than are frequent; as Parquet they take a fraction of a checkpoint's room.
         path = new_run_dir(docs.sparkSession, f"phrases-{length}")
@@ -159,7 +174,9 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tup
         found = docs.sparkSession.read.parquet(path)
         counted = found.groupBy("first", "rest").agg(F.sum("n").alias("a")).where(F.col("a") >= least).select(
             F.monotonically_increasing_id().alias("id"), "first", "rest", "a").checkpoint()
-        intervals = found.join(broadcast_if_small(counted.drop("a"), 24), ["first", "rest"]).select("shard", "id", "lo", "n").checkpoint()
+        if length < longest:
+            frequent = found.join(broadcast_if_small(counted.drop("a"), 24), ["first", "rest"])
+            intervals = _store_by_shard(frequent.select("shard", "id", "lo", "n"), f"intervals-{length}")
         shorter = tables[-1]
         rests = shorter.select(F.col("id").alias("rest"), "lang", F.col("phrase").alias("ending"), F.col("a").alias("rest_a"), "tails", F.col("front").alias("middle"))
         begins = single.select(F.col("id").alias("first"), F.col("phrase").alias("beginning"))
