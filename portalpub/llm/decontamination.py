@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portalpub.llm.joins import broadcast_if_small
+from portalpub.llm.joins import broadcast_if_small, numbered
 from portalpub.session import work_root
 
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -44,13 +44,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> Da
     An item of fewer than ``length`` words, but not none, is one window. Returns ``doc_id``, ``n_words``,
     ``hits`` (the runs of words covered by occurrences of windows, as structs of ``start`` and ``stop`` counted
     from 0, apart from each other) and ``items`` (ids of the items with an occurring window, as sorted
-    strings). NULL text has no words; items that are NULL in either column match nothing; rows that share a
-    ``doc_id`` each have the hits of both. An empty table on either side gives no hits.
+    strings). NULL text has no words; items that are NULL in either column match nothing; each row has its own
+    hits, also where its ``doc_id`` is NULL or repeated. An empty table on either side gives no hits.
     """
     work_root(docs.sparkSession)
+    docs = numbered(docs.select("doc_id", "text"))
     pairs = _windows(benchmark.where("item_id is not null and text is not null"), length)
     windows = pairs.select("window_no", "window").distinct()
-    texts = docs.select("doc_id", words_of("text").alias("words"))
+    texts = docs.select("row_no", words_of("text").alias("words"))
     # How often each word of a window occurs in the whole corpus.
     places = windows.select("window_no", F.posexplode("window").alias("place", "word"))
     vocabulary = places.select("word").distinct()
@@ -63,15 +64,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> Da
     # The words array stays a reference until a word has matched, so only candidates are copied.
     start = F.col("at") - F.col("place")
     hits = (
-        texts.select("doc_id", "words", F.posexplode_outer("words").alias("at", "word"))
+        texts.select("row_no", "words", F.posexplode_outer("words").alias("at", "word"))
         .join(broadcast_if_small(keys, F.octet_length("word") + 16 * F.col("window_words") + 64), "word")
         .where((start >= 0) & (start + F.col("window_words") <= F.size("words")))
         .where(F.slice("words", start + 1, F.col("window_words")) == F.col("window"))
-        .select("doc_id", start.alias("start"), (start + F.col("window_words")).alias("stop"), "window_no")
+        .select("row_no", start.alias("start"), (start + F.col("window_words")).alias("stop"), "window_no")
         .checkpoint()
     )
-    covered = hits.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("runs")).select(
-        "doc_id", F.expr("""
+    covered = hits.groupBy("row_no").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("runs")).select(
+        "row_no", F.expr("""
             aggregate(runs, cast(array() as array<struct<start: int, stop: int>>), (done, run) ->
               if(size(done) > 0 and element_at(done, -1).stop >= run.start,
                  concat(slice(done, 1, size(done) - 1), array(named_struct(
@@ -79,13 +80,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> Da
                  concat(done, array(run))))""").alias("hits")
     )
     held = (
-        hits.select("doc_id", "window_no").distinct()
+        hits.select("row_no", "window_no").distinct()
         .join(pairs.select("window_no", "item_id"), "window_no")
-        .groupBy("doc_id").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
+        .groupBy("row_no").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
     )
-    found = covered.join(held, "doc_id")
+    found = covered.join(held, "row_no")
     n_words = F.coalesce(F.size(F.array_remove(F.split("text", BETWEEN_WORDS), "")), F.lit(0)).cast("bigint")
-    return docs.select("doc_id", n_words.alias("n_words")).join(found, "doc_id", "left").select(
+    return docs.select("row_no", "doc_id", n_words.alias("n_words")).join(found, "row_no", "left").select(
         "doc_id", "n_words",
         F.coalesce("hits", F.expr("cast(array() as array<struct<start: int, stop: int>>)")).alias("hits"),
         F.coalesce("items", F.expr("cast(array() as array<string>)")).alias("items"),

@@ -107,6 +107,14 @@ def test_benchmark_passages(spark, docs, empty):
     assert decontamination.find_passages(docs, benchmark.limit(0)).where("size(hits) > 0").count() == 0
 
 
+def test_benchmark_passages_of_rows_without_an_id_of_their_own(spark):
+    item, other = invented(1, 12), invented(2, 15)
+    docs = spark.createDataFrame([(1, item), (1, "one two"), (None, "so " + item), (None, other), (3, None)], "doc_id bigint, text string")
+    found = decontamination.find_passages(docs, spark.createDataFrame([(5, item)], "item_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_words, [tuple(h) for h in r.hits], r["items"]) for r in found) == [
+        (0, 13, [(1, 13)], ["5"]), (0, 15, [], []), (1, 2, [], []), (1, 12, [(0, 12)], ["5"]), (3, 0, [], [])]
+
+
 def test_languages(spark, empty):
     alphabets = {"en": "the and of ing tion", "de": "der und sch ung ein", "fr": "les que eau ment dans", "es": "los ción ado que para"}
 
