@@ -18,9 +18,8 @@ def to_json_keep_nulls(*fields: Column) -> Column:
     return F.to_json(F.struct(*fields), _KEEP_NULLS)
 
 
-def package_body() -> Column:
-    """Body of a package-creation call for a registry-shaped row. Tags stay one string."""
-    return to_json_keep_nulls(
+def _package_fields() -> list[Column]:
+    return [
         package_name().alias("name"),
         F.col("notes").alias("notes"),
         F.col("accesslevel").alias("accessLevel"),
@@ -30,7 +29,17 @@ def package_body() -> Column:
         F.col("accrualperiodicity").alias("accrualPeriodicity"),
         F.col("tag_string").alias("tag_string"),
         F.col("owner_org").alias("owner_org"),
-    )
+    ]
+
+
+def package_body() -> Column:
+    """Body of a package-creation call for a registry-shaped row. Tags stay one string."""
+    return to_json_keep_nulls(*_package_fields())
+
+
+def package_edit_body() -> Column:
+    """Body of a call that gives an existing package the metadata of its registry-shaped row."""
+    return to_json_keep_nulls(F.col("package_id").alias("id"), *_package_fields())
 
 
 def resource_body(package_id: Column, name: Column, description: Column, url: Column) -> Column:

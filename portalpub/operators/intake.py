@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portalpub.functions.names import key_has_path_chars, package_name
+from portalpub.functions.names import key_has_path_chars, key_unsafe, package_name
 from portalpub.functions.validation import frequency_code, request_errors
 from portalpub.schemas import PENDING, REGISTRY_COLUMNS
 
@@ -93,3 +93,33 @@ def register_requests(registry: DataFrame, requests: DataFrame) -> tuple[DataFra
     accepted = normalize_requests(decided.where("accepted")).select(*REGISTRY_COLUMNS)
     rejects = decided.where(~F.col("accepted"))
     return registry.select(*REGISTRY_COLUMNS).unionByName(accepted), rejects
+
+
+def propose_relations(tables: DataFrame, views: DataFrame, registry: DataFrame, database: str, metadata: dict[str, str]) -> DataFrame:
+    """A PENDING registry row for each table and view of ``database`` whose package name the registry lacks.
+
+    ``metadata`` gives the columns that all rows share. The description is the relation's comment,
+    or its name without one. Unsafe keys are left out. Of relations with one package name, the first by
+    schema and name stays, and a table goes before a view.
+    """
+    def listed(listing: DataFrame, is_view: bool) -> DataFrame:
+        return listing.where(F.col("database_name") == database).select(
+            "database_name", "schema_name", F.col("name").alias("table_name"), F.lit(is_view).alias("is_view"), "comment"
+        )
+
+    first = F.min(F.struct("schema_name", "table_name", "is_view", "comment"))
+    chosen = (
+        listed(tables, False).unionByName(listed(views, True)).where(~key_unsafe())
+        .groupBy(package_name().alias("_name")).agg(first.alias("_r"))
+        .join(registry.select(package_name().alias("_name")), "_name", "left_anti")
+    )
+    comment = F.when(F.col("_r.comment") != "", F.col("_r.comment"))
+    values = {
+        **{column: F.lit(value) for column, value in metadata.items()},
+        "notes": F.lower(F.coalesce(comment, F.col("_r.table_name"))),
+        "database_name": F.lit(database),
+        "schema_name": F.col("_r.schema_name"),
+        "table_name": F.col("_r.table_name"),
+        "status": F.lit(PENDING),
+    }
+    return chosen.select(*[values.get(c, F.lit(None).cast("string")).alias(c) for c in REGISTRY_COLUMNS])

@@ -35,6 +35,8 @@ from portalpub.functions.json_fields import reply_id
 from portalpub.sources.files import exists, is_complete, open_filesystem, qualified
 
 PACKAGE_CREATE = "package_create"
+# Changes only the fields that are sent; the package's resources stay.
+PACKAGE_PATCH = "package_patch"
 RESOURCE_CREATE = "resource_create"
 RESOURCE_UPDATE = "resource_update"
 
@@ -67,7 +69,7 @@ class DryRunPortal:
             return None if body.get("name") is None else "pkg-" + _md5(body["name"])
         if action == RESOURCE_CREATE:
             return None if body.get("package_id") is None else "res-" + _md5(body["package_id"])
-        if action == RESOURCE_UPDATE:
+        if action in (RESOURCE_UPDATE, PACKAGE_PATCH):
             return body.get("id")
         return None
 

@@ -11,8 +11,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portalpub.functions.names import any_null
+from portalpub.functions.json_fields import package_edit_body, reply_id
+from portalpub.functions.names import any_null, package_name
+from portalpub.operators.changes import current_state
+from portalpub.operators.joins import left_join_present
+from portalpub.operators.portal import PACKAGE_CREATE, RESOURCE_CREATE
 from portalpub.schemas import (
+    EDITABLE_COLUMNS,
     KEY,
     LEDGER_COLUMNS,
     METADATA_COLUMNS,
@@ -92,7 +97,7 @@ def mark_published(registry: DataFrame, created: DataFrame) -> DataFrame:
     whose ``resource_id`` is NULL change.
     """
     ids = created.where(F.col("id").isNotNull()).select("package_id", F.col("id").alias("_created_id"))
-    joined = registry.join(ids, on="package_id", how="left")
+    joined = left_join_present(registry, ids, "package_id")
     hit = F.col("_created_id").isNotNull() & F.col("resource_id").isNull()
     out = []
     for c in REGISTRY_COLUMNS:
@@ -133,3 +138,45 @@ def deregister(registry: DataFrame, selected: DataFrame) -> DataFrame:
     Removal only stops link refreshes; portal entries and extracts stay.
     """
     return deregister_by_fingerprint(deregister_by_id(registry, selected), selected).select(*REGISTRY_COLUMNS)
+
+
+def restore_portal_ids(registry: DataFrame, replies: DataFrame) -> DataFrame:
+    """Registry rows with ids and status taken from the portal's replies alone.
+
+    A row gets the id of the latest package created under its name and of the latest resource
+    created in that package, and is PUBLISHED if it has both. Of replies sent at the same time
+    the one with the higher ``reply_id`` counts; replies without an id count for nothing.
+    """
+    created = (
+        replies.select("action", "target", F.struct("sent_at", "reply_id", reply_id("body").alias("id")).alias("_made"))
+        .where(F.col("_made.id").isNotNull())
+        .groupBy("action", "target")
+        .agg(F.max("_made")["id"].alias("_id"))
+    )
+    packages = created.where(F.col("action") == PACKAGE_CREATE).select(F.col("target").alias("_name"), F.col("_id").alias("package_id"))
+    resources = created.where(F.col("action") == RESOURCE_CREATE).select(F.col("target").alias("package_id"), F.col("_id").alias("resource_id"))
+    rows = registry.drop("package_id", "resource_id", "status").withColumn("_name", package_name())
+    restored = left_join_present(rows.join(packages, "_name", "left"), resources, "package_id")
+    status = F.when(F.col("resource_id").isNotNull(), PUBLISHED).otherwise(PENDING)
+    return restored.withColumn("status", status).select(*REGISTRY_COLUMNS)
+
+
+def edited_packages(log: DataFrame, sent: DataFrame | None = None) -> DataFrame:
+    """Packages whose metadata in the registry's version ``log`` differs from what the portal shows.
+
+    The portal shows what was sent last, or else the values at the first write with the package's
+    id. ``sent`` holds earlier edits (key, ``package_id``, metadata, ``sent_at``). Returns the
+    present values, the names of the ``changed`` columns and the ``body`` of the call to send.
+    """
+    image = F.struct(*EDITABLE_COLUMNS)
+    has_package = F.col("package_id") != ""
+    present = current_state(log, KEY, ["package_id", *EDITABLE_COLUMNS], with_seq=False).where(has_package)
+    of_package = [*KEY, "package_id"]
+    first = log.where(has_package & ~F.col("deleted")).groupBy(*of_package).agg(F.min(F.struct("seq", image.alias("v")))["v"].alias("_shown"))
+    pairs = present.join(first, of_package)
+    if sent is not None:
+        last = sent.groupBy(*of_package).agg(F.max(F.struct("sent_at", image.alias("v")))["v"].alias("_sent"))
+        pairs = pairs.join(last, of_package, "left").withColumn("_shown", F.coalesce("_sent", "_shown"))
+    changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col("_shown")[c]), F.lit(c)) for c in EDITABLE_COLUMNS]))
+    edited = pairs.withColumn("changed", changed).where(F.size("changed") > 0)
+    return edited.select("package_id", *KEY, *EDITABLE_COLUMNS, "changed", package_edit_body().alias("body"))

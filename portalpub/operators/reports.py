@@ -300,6 +300,17 @@ def last_extracts(extracts: DataFrame) -> DataFrame:
     return extracts.where(F.col("error").isNull()).groupBy(*KEY).agg(F.max("written_at").alias("last_written_at"))
 
 
+def outdated_tables(tables: DataFrame, extracts: DataFrame, source_rows: DataFrame) -> DataFrame:
+    """Those of ``tables`` without a complete extract, or of which a row was written or removed since the last one.
+
+    Adds ``last_written_at``. Tables are matched by their exact key.
+    """
+    changed = source_rows.groupBy(*KEY).agg(F.max("changed_at").alias("_changed"))
+    dated = tables.join(last_extracts(extracts), KEY, "left").join(changed, KEY, "left")
+    written = F.col("last_written_at")
+    return dated.where(written.isNull() | (F.col("_changed") > written)).drop("_changed")
+
+
 def overdue_datasets(registry: DataFrame, extracts: DataFrame, now: datetime) -> DataFrame:
     """Published tables whose last extract is older than their update frequency allows, or that have none.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from portalpub.functions.names import package_name
 from portalpub.operators.audit import error_rows, published_rows
 from portalpub.operators.changes import current_state, dedup_writes, with_previous_write
+from portalpub.operators.joins import left_join_present
 from portalpub.operators.publishing import create_packages, create_resources
 from portalpub.schemas import (
     KEY,
@@ -52,7 +53,7 @@ def spoke_mark_published(ledger: DataFrame, created: DataFrame, now: datetime) -
     """Record created resources (``package_id``, ``id``) on their own package's
     ``PACKAGE CREATED`` rows only, with PUBLISHED and the update time."""
     ids = created.where(F.col("id").isNotNull()).select("package_id", F.col("id").alias("_rid")).distinct()
-    joined = ledger.join(ids, on="package_id", how="left")
+    joined = left_join_present(ledger, ids, "package_id")
     hit = F.col("_rid").isNotNull() & (F.col("status") == PACKAGE_CREATED)
     return joined.select(
         "package_id", *KEY,

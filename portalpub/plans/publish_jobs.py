@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +14,10 @@ from portalpub.functions import links, names
 from portalpub.functions.json_fields import package_body, resource_body
 from portalpub.operators import audit, intake, publishing
 from portalpub.operators import registry as reg
+from portalpub.operators.joins import left_join_present
 from portalpub.operators.numbering import number_rows
 from portalpub.operators.portal import PACKAGE_CREATE, RESOURCE_CREATE, call_portal
-from portalpub.operators.reports import last_extracts
+from portalpub.operators.reports import outdated_tables
 from portalpub.plans.common import (
     NOW_SQL,
     PACKAGE_NAME_SQL,
@@ -333,10 +334,27 @@ def publish_datasets(
     run = run_dir or new_run_dir(spark, "publish_datasets")
     current, rejects = intake.register_requests(registry(spark, tables_dir), load(spark, tables_dir, "publish_requests"))
     rejects.write.mode("overwrite").parquet(f"{run}/quarantine")
-    current.write.mode("overwrite").parquet(f"{run}/registry-0")
+    write_extracts = export or (lambda table, folder: _export_pending(spark, tables_dir, table, folder, settings))
+    return publish_rows(spark, current, write_extracts, settings, run, f"{run}/audit_log")
+
+
+def publish_rows(
+    spark: SparkSession,
+    table: DataFrame,
+    export: Callable[[DataFrame, str], DataFrame],
+    settings: RunSettings,
+    run: str,
+    log_path: str,
+    log_run: str = "publish",
+) -> DataFrame:
+    """Export the pending ones of the registry rows ``table``, create their packages and resources and log it all.
+
+    Returns the rows with the ids and statuses they have now, stored as ``registry`` in ``run``.
+    """
+    table.write.mode("overwrite").parquet(f"{run}/registry-0")
     current = spark.read.parquet(f"{run}/registry-0")
 
-    exported = export(current, run) if export else _export_pending(spark, tables_dir, current, run, settings)
+    exported = export(current, run)
     unwritten = exported.where(F.col("error").isin(csv_export.TOO_LARGE, WRITE_FAILED)).select(*KEY, F.col("error").alias("_unwritten"))
 
     current = current.join(unwritten, KEY, "left").withColumn("_ok", names.publishable_row() & F.col("_unwritten").isNull())
@@ -358,7 +376,7 @@ def publish_datasets(
     res_ids = res.where(F.col("id").isNotNull()).select("package_id", F.col("id").alias("_rid")).distinct()
     before = current
     hit = F.col("_ok") & F.col("resource_id").isNull() & F.col("_rid").isNotNull()
-    current = current.join(res_ids, on="package_id", how="left").select(
+    current = left_join_present(current, res_ids, "package_id").select(
         *[
             F.when(hit, F.col("_rid")).otherwise(F.col("resource_id")).alias(c) if c == "resource_id"
             else F.when(hit, F.lit(PUBLISHED)).otherwise(F.col("status")).alias(c) if c == "status"
@@ -385,7 +403,7 @@ def publish_datasets(
     log_rows = audit.published_rows(newly, settings.now).unionByName(
         audit.error_rows(failures.unionByName(no_extract), settings.now)
     )
-    audit.append_audit(log_rows, f"{run}/audit_log", "publish")
+    audit.append_audit(log_rows, log_path, log_run)
     return spark.read.parquet(f"{run}/registry").select(*REGISTRY_COLUMNS)
 
 
@@ -433,25 +451,34 @@ def publish_then_refresh(
     return sent.where(F.col("id").isNotNull()).join(files, KEY, "left").select("resource_id", *KEY, "url", "rows")
 
 
+def log_extracts(spark: SparkSession, files: DataFrame, log: DataFrame, now: datetime, path: str, work: str) -> None:
+    """Store a row at ``path`` for each file written at ``now``, numbered on from the extracts ``log``."""
+    last = log.agg(F.max("extract_id")).first()[0] or 0
+    rows = number_rows(spark, files.where(F.col("error").isNull()).drop("path"), "extract_id", last, work)
+    rows.withColumn("written_at", F.lit(now).cast("timestamp")).select(*log.columns).write.mode("overwrite").parquet(path)
+
+
 def republish_changed_extracts(
-    spark: SparkSession, tables_dir: str, settings: RunSettings = SAMPLE_SETTINGS, run_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    settings: RunSettings = SAMPLE_SETTINGS,
+    run_dir: str | None = None,
+    extracts: DataFrame | None = None,
 ) -> DataFrame:
     """Export every published table anew whose content changed since its last extract, and send its new link.
 
     Returns one row per table and resource that was due. A table that could not be exported
-    keeps its earlier file and link, and ``error`` says why.
+    keeps its earlier file and link, and ``error`` says why. ``extracts`` is the log of earlier
+    exports, by default the stored one; the run adds its own as ``extracts_log`` in ``run_dir``.
     """
     run = run_dir or new_run_dir(spark, "republish_changed_extracts")
-    log = load(spark, tables_dir, "extracts")
-    changed = load(spark, tables_dir, "source_rows").groupBy(*KEY).agg(F.max("changed_at").alias("_changed"))
+    log = load(spark, tables_dir, "extracts") if extracts is None else extracts
     inventory = catalog_inventory(load(spark, tables_dir, "table_listing"), load(spark, tables_dir, "view_listing"))
     listed = inventory.select("database_name", "schema_name", F.col("name").alias("table_name"), F.lit(True).alias("_listed"))
     published = registry(spark, tables_dir).where((F.col("status") == PUBLISHED) & F.col("resource_id").isNotNull())
     written = F.col("last_written_at")
     due = (
-        published.select(*KEY, "resource_id").distinct()
-        .join(last_extracts(log), KEY, "left").join(changed, KEY, "left")
-        .where(written.isNull() | (F.col("_changed") > written))
+        outdated_tables(published.select(*KEY, "resource_id").distinct(), log, load(spark, tables_dir, "source_rows"))
         .join(listed.distinct(), KEY, "left")
         .select(
             *KEY, "resource_id", written,
@@ -477,9 +504,5 @@ def republish_changed_extracts(
         ),
         f"{run}/audit_log", "republish",
     )
-    last = log.agg(F.max("extract_id")).first()[0] or 0
-    new_files = number_rows(spark, files.where(F.col("error").isNull()).drop("path"), "extract_id", last, f"{run}/written")
-    new_files.withColumn("written_at", F.lit(settings.now).cast("timestamp")).select(log.columns).write.mode("overwrite").parquet(
-        f"{run}/extracts_log"
-    )
+    log_extracts(spark, files, log, settings.now, f"{run}/extracts_log", f"{run}/written")
     return result

@@ -22,6 +22,9 @@ REQUIRED_COLUMNS = [
 ]
 METADATA_COLUMNS = REQUIRED_COLUMNS
 
+# Registry columns that describe a package at the portal and can be edited there.
+EDITABLE_COLUMNS = REQUIRED_COLUMNS[:8]
+
 REGISTRY_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in REGISTRY_COLUMNS])
 
 # Columns of the tables whose rows are kept together in one table of contents.

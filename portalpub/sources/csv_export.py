@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyarrow import fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,9 +134,12 @@ def _run_on_executor(spark: SparkSession, jobs: pd.DataFrame, fn, schema: str) -
     return tasks.mapInPandas(run, schema)
 
 
-def write_parts(df: DataFrame, folder: str) -> None:
-    """Write ``df`` as headerless CSV part files, in parallel."""
-    csv_ready(df).write.mode("overwrite").options(**WRITE_OPTIONS).csv(folder)
+def write_parts(df: DataFrame, folder: str) -> int:
+    """Write ``df`` as headerless CSV part files, in parallel; returns the rows written, counted on the way."""
+    written = Observation()
+    counted = csv_ready(df).observe(written, F.count(F.lit(1)).alias("rows"))
+    counted.write.mode("overwrite").options(**WRITE_OPTIONS).csv(folder)
+    return written.get["rows"]
 
 
 def header_line(columns: list[str]) -> bytes:
@@ -238,11 +241,11 @@ def export_csv(
     made_staging = staging is None
     staging = staging or f"{target}.parts-{uuid.uuid4().hex}"
     try:
-        write_parts(df, staging)
+        rows = write_parts(df, staging)
         prefix = header_line(df.columns) if header else b""
         if len(prefix) + sum(size for _, size in list_parts(staging)) > max_bytes:
             return spark.createDataFrame([(target, None, None, TOO_LARGE)], MANIFEST_SCHEMA)
-        return join_parts(spark, staging, target, df.count(), max_bytes, prefix)
+        return join_parts(spark, staging, target, rows, max_bytes, prefix)
     finally:
         if made_staging:
             remove_folder(staging)
@@ -271,7 +274,7 @@ def fits_one_file(manifest: DataFrame, max_bytes: int = MAX_EXTRACT_BYTES) -> bo
     return total <= max_bytes
 
 
-def _place_file(source: str, target: str) -> int:
+def place_file(source: str, target: str) -> int:
     """Put the bytes of ``source`` at ``target`` without streaming them; returns the size.
 
     An extract is never edited in place (a new export is renamed over it), so
@@ -303,7 +306,7 @@ def copy_files(copies: DataFrame, partitions: int) -> DataFrame:
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = pdf.copy()
-            out["bytes"] = [_place_file(s, t) for s, t in zip(pdf["source"], pdf["target"])]
+            out["bytes"] = [place_file(s, t) for s, t in zip(pdf["source"], pdf["target"])]
             yield out
 
     return copies.repartition(partitions).mapInPandas(place, schema)

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portalpub.schemas import CONTENT_COLUMNS, KEY, MAX_EXTRACT_BYTES
-from portalpub.sources.csv_export import TOO_LARGE, WRITE_OPTIONS, csv_ready, join_files, list_parts, remove_folder
-from portalpub.sources.files import exists, qualified
+from portalpub.sources.csv_export import TOO_LARGE, WRITE_OPTIONS, csv_ready, join_files, list_parts, place_file, remove_folder
+from portalpub.sources.files import exists, is_complete, qualified
 
 ROWS_PER_PART = 1_000_000
 WRITE_FAILED = "write failed"
@@ -40,8 +40,11 @@ def export_contents(
     ``contents`` holds the key columns, by which rows find their table, and the columns to
     write. A table without rows gives an empty file. Keys must be safe as paths. Returns one row
     per key: ``path``, ``rows``, ``bytes`` and ``error``; with an error (``too large``,
-    ``write failed``) the others are NULL and the earlier file stays.
+    ``write failed``) the others are NULL and the earlier file stays. If a run in ``run_dir`` has
+    written all files already, its rows are returned and nothing is written.
     """
+    if is_complete(qualified(spark, f"{run_dir}/manifest")):
+        return spark.read.parquet(f"{run_dir}/manifest")
     root, staging = qualified(spark, extract_root), qualified(spark, f"{run_dir}/parts-{uuid.uuid4().hex}")
     sizes = contents.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows"))
     targets = keys.select(*KEY).distinct().join(sizes, KEY, "left").select(
@@ -67,6 +70,8 @@ def export_contents(
                     found = list_parts(folder) if exists(folder) else []
                     if sum(length for _, length in found) > max_bytes:
                         error = TOO_LARGE
+                    elif len(found) == 1:
+                        size = place_file(found[0][0], path)
                     else:
                         size = join_files([name for name, _ in found], path)
                 except OSError:  # one file that can't be placed doesn't keep the others back

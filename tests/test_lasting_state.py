@@ -131,6 +131,14 @@ def test_republishing_follows_changes(spark, folder, request):
     assert result.where("error is not null and url is not null").isEmpty()
 
 
+def test_republishing_again_finds_nothing_changed(spark, odd, tmp_path):
+    run = f"file:{tmp_path}/run"
+    first = publish_jobs.republish_changed_extracts(spark, odd, run_dir=run)
+    log = spark.read.parquet(f"{odd}/extracts.parquet").unionByName(spark.read.parquet(f"{run}/extracts_log"))
+    again = publish_jobs.republish_changed_extracts(spark, odd, extracts=log)
+    assert not first.where("error is null").isEmpty() and again.where("error is null").isEmpty()
+
+
 def test_listings_in_order(spark):
     def row(listing, table, notes, url="u"):
         values = {"database_name": "d", "schema_name": "s", "table_name": table, "notes": notes, "presigned_url": url}

@@ -6,6 +6,7 @@ import contextlib
 import io
 import re
 
+from portalpub.operators.joins import left_join_present
 from portalpub.plans import audit_jobs, catalog_jobs, change_jobs, registry_jobs
 
 
@@ -51,3 +52,12 @@ def test_latest_rows_are_aggregated_not_windowed(spark, sf001):
     plan = plan_of(change_jobs.provider_current_state(spark, sf001))
     assert "Window" not in plan
     assert "SortAggregate" in plan or "HashAggregate" in plan or "ObjectHashAggregate" in plan
+
+
+def test_rows_without_a_key_stay_out_of_the_join(spark):
+    rows = spark.range(100).selectExpr("id", "if(id % 4 = 0, cast(id as string), null) k")
+    values = spark.createDataFrame([("4", "four"), ("8", "eight")], "k string, v string")
+    joined = left_join_present(rows, values, "k")
+    assert {(r["id"], r["v"]) for r in joined.collect() if r["v"]} == {(4, "four"), (8, "eight")}
+    assert joined.count() == 100
+    assert "Union" in plan_of(joined)
