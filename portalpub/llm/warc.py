@@ -13,9 +13,14 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portalpub.llm.joins import broadcast_if_small
+from portalpub.session import work_root
+
 END = "\r\n\r\n"
 VERSION = "WARC/1.1\r\nWARC-Record-ID: <urn:capture:"
 HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8"
+# Memory that one repeated digest takes in a broadcast table.
+DIGEST_BYTES = 128
 
 
 def resolve_revisits(headers: DataFrame, least_bytes: int = 1000) -> DataFrame:
@@ -25,16 +30,19 @@ def resolve_revisits(headers: DataFrame, least_bytes: int = 1000) -> DataFrame:
     equal payloads of at least ``least_bytes`` the one with the largest ``page_id`` is the
     ``response``, the others are ``revisit`` records with ``refers_to`` naming it. Repeats of
     the response's own row stay responses; a NULL ``page_id`` is less than any other.
-    Only headers are shuffled, and digests are reduced before that.
+    Digests are reduced before they are shuffled. If the repeated ones are few enough to be
+    broadcast, the rows of ``headers`` stay where they are, with any payloads they carry.
     """
+    work_root(headers.sparkSession)
     repeated = (
         headers.where(F.col("payload_bytes") >= least_bytes)
         .groupBy("payload_digest")
         .agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("captures"))
         .where("captures > 1")
+        .checkpoint()
     )
     revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
-    return headers.join(repeated, "payload_digest", "left").select(
+    return headers.join(broadcast_if_small(repeated, DIGEST_BYTES), "payload_digest", "left").select(
         *headers.columns,
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         F.when(revisit, F.col("original")).alias("refers_to"),
@@ -66,7 +74,7 @@ def write_archive(pages: DataFrame, path: str) -> str:
         F.lit(f"{VERSION}{token}:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"),
         _header("WARC-Type", F.col("record_type")),
         _header("WARC-Target-URI", F.col("url")),
-        _header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        _header("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("payload_digest"))),
         _header("WARC-Refers-To", F.concat(F.lit(f"<urn:capture:{token}:"), F.col("refers_to").cast("string"), F.lit(">"))),
         _header("WARC-Profile", F.when(

@@ -9,6 +9,7 @@ import re
 import tempfile
 import zlib
 from collections import Counter, defaultdict
+from datetime import datetime, timezone
 
 import numpy as np
 import pytest
@@ -64,6 +65,18 @@ def test_archives_hold_each_large_payload_once(spark):
     assert {i: r["refers_to"] for i, r in found.items() if r["record_type"] == "revisit"} == {1: 7, 2: 7}
 
 
+def test_archive_dates_are_in_utc_whatever_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        path, before = tempfile.mkdtemp(prefix="warc-") + "/archive", datetime.now(timezone.utc).replace(microsecond=0)
+        warc.write_archive(spark.createDataFrame([(1, "u", "h")], "page_id bigint, url string, html string"), path)
+        found = re.search(r"WARC-Date: (\S+)Z", " ".join(r["value"] for r in spark.read.text(path).collect()))
+        assert before <= datetime.fromisoformat(found[1] + "+00:00") <= datetime.now(timezone.utc)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_mixture_meets_targets(docs, empty):
     plan = mixing.plan_mixture(docs).toPandas()
     assert sorted(plan["doc_id"]) == list(range(len(rows())))
