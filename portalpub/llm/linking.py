@@ -187,14 +187,15 @@ def connect_groups(groups: DataFrame, sets: DataFrame, percent: int) -> DataFram
     """
     tiles = _tiles(groups, sets, percent)
     components = sets.select("node", F.col("node").alias("component")).limit(0)
-    links, total, left = None, 0, tiles
+    total, left = 0, tiles
 
     def add(found: DataFrame) -> int:
-        nonlocal links, total, components
+        nonlocal total, components
         count = found.count()
         if count:
-            links, total = found if links is None else links.unionByName(found), total + count
-            components = connected_components(links).checkpoint()
+            total += count
+            known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            components = connected_components(known.unionByName(found.select("a", "b"))).checkpoint()
         return count
 
     while True:
