@@ -8,12 +8,14 @@ vectors of its own block toward nearer ones.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from portalpub.llm.joins import broadcast_if_small
 from portalpub.session import work_root
 
 BLOCK = 256
@@ -42,18 +44,21 @@ def _links(owners: list[np.ndarray], others: list[np.ndarray], nearness: list[np
     })
 
 
-def _coded(points: DataFrame, seed: int) -> DataFrame:
-    """``points`` with a ``code``: the sides of ``PLANES`` random planes on which each lies."""
+def _coded(points: DataFrame, trees: int, seed: int) -> DataFrame:
+    """``points`` with ``codes``: for each tree the sides of ``PLANES`` random planes on which they lie."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
                 unit = _unit(batch)
-                planes = np.random.default_rng(seed).normal(size=(unit.shape[1], PLANES)).astype(np.float32)
-                code = (unit @ planes > 0) @ (1 << np.arange(PLANES)[::-1])
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(code, pa.int64())], [*batch.schema.names, "code"])
+                codes = np.empty((len(batch), trees), np.int64)
+                for tree in range(trees):
+                    planes = np.random.default_rng(seed + tree).normal(size=(unit.shape[1], PLANES)).astype(np.float32)
+                    codes[:, tree] = (unit @ planes > 0) @ (1 << np.arange(PLANES)[::-1])
+                codes = pa.ListArray.from_arrays(np.arange(0, codes.size + 1, trees, dtype=np.int32), codes.ravel())
+                yield pa.RecordBatch.from_arrays([*batch.columns, codes], [*batch.schema.names, "codes"])
 
-    return points.select("node", "vector", "target").mapInArrow(sign, "node bigint, vector array<double>, target boolean, code bigint")
+    return points.select("node", "vector", "target").mapInArrow(sign, "node bigint, vector array<float>, target boolean, codes array<bigint>")
 
 
 def _entries(points: DataFrame, asked: DataFrame, seed: int) -> DataFrame:
@@ -62,9 +67,9 @@ def _entries(points: DataFrame, asked: DataFrame, seed: int) -> DataFrame:
     The empty beginning is shared by all, so no query goes without.
     """
     begins = F.explode(F.expr(f"transform(sequence(0, {PLANES}), cut -> struct(cut, shiftright(code, cut) as rest))")).alias("begin")
-    queries = _coded(asked.select(F.col("a").alias("node"), F.col("asked").alias("vector"), F.lit(False).alias("target")), seed)
-    queries = queries.select(F.col("node").alias("a"), "code").checkpoint()
-    held = _coded(points.withColumn("target", F.lit(True)), seed).groupBy("code").agg(F.min("node").alias("b"))
+    queries = _coded(asked.select(F.col("a").alias("node"), F.col("asked").alias("vector"), F.lit(False).alias("target")), 1, seed)
+    queries = queries.select(F.col("node").alias("a"), F.col("codes")[0].alias("code")).checkpoint()
+    held = _coded(points.withColumn("target", F.lit(True)), 1, seed).groupBy(F.col("codes")[0].alias("code")).agg(F.min("node").alias("b"))
     held = held.select("b", begins).groupBy("begin").agg(F.min("b").alias("b"))
     near = queries.select("code").distinct().select("code", begins).join(held, "begin").select("code", "b").distinct()
     return queries.join(near, "code").select("a", "b")
@@ -84,36 +89,42 @@ def _block_links(points: DataFrame, trees: int, keep: int, seed: int) -> DataFra
                 unit, nodes = _unit(block), block.column("node").to_numpy()
                 near = unit @ unit.T
                 near[:, ~block.column("target").to_numpy(zero_copy_only=False)] = -2
-                np.fill_diagonal(near, -2)
+                near[nodes[:, None] == nodes] = -2  # a block may hold the end of one tree and the start of the next
                 best = np.argsort(-near, axis=1)[:, :keep]
                 rows = np.repeat(np.arange(len(nodes)), best.shape[1])
                 found = near[rows, best.ravel()]
                 real = found > -2
                 yield _links([nodes[rows[real]]], [nodes[best.ravel()[real]]], [found[real]])
 
-    links = None
-    for tree in range(trees):
-        ordered = _coded(points, seed + tree).repartitionByRange("code", "node").sortWithinPartitions("code", "node")
-        found = ordered.mapInArrow(compare, LINKS)
-        links = found if links is None else links.unionByName(found)
-    return links
+    # Stored, since dealing by range reads its input twice.
+    coded = _coded(points, trees, seed).checkpoint()
+    dealt = coded.select("node", "vector", "target", F.posexplode("codes").alias("tree", "code"))
+    return dealt.repartitionByRange("tree", "code", "node").sortWithinPartitions("tree", "code", "node").mapInArrow(compare, LINKS)
 
 
-def _nearest(links: DataFrame, keep: int) -> DataFrame:
-    """The ``keep`` nearest different ``b`` of every ``a``."""
+def _first(links: DataFrame, keep: int) -> DataFrame:
+    """The ``keep`` nearest ``b`` of every ``a``."""
     ranked = Window.partitionBy("a").orderBy(F.desc("nearness"), "b")
-    single = links.groupBy("a", "b").agg(F.max("nearness").alias("nearness"))
-    return single.withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= keep).drop("place")
+    return links.withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= keep).drop("place")
+
+
+def _nearest(links: DataFrame, keep: int) -> DataFrame:
+    """The ``keep`` nearest different ``b`` of every ``a``, and whether each is ``known``: listed as such at least once.
+
+    An ``a`` has a bounded number of links here, so they are dealt by it once for both steps.
+    """
+    return _first(links.repartition("a").groupBy("a", "b").agg(F.max("nearness").alias("nearness"), F.max("known").alias("known")), keep)
 
 
-def neighbour_graph(points: DataFrame, keep: int = 20, trees: int = 4, rounds: int = 3, seed: int = 1) -> DataFrame:
+def neighbour_graph(points: DataFrame, keep: int = 20, trees: int = 4, still: float = 0.05, seed: int = 1) -> DataFrame:
     """A graph with links (``a``, ``b``, ``nearness``) from every point to about its ``keep`` nearest.
 
     ``points`` has ``node`` and ``vector``; all vectors differ. Each round compares the neighbours of every point with one
-    another and with the point, and passes on only what is nearer than the farthest neighbour so far.
+    another and with the point, and passes on only what is nearer than the farthest neighbour so far. Rounds end when no more
+    than a share of ``still`` of all links is new.
     """
     targets = points.withColumn("target", F.lit(True))
-    graph = _nearest(_block_links(targets, trees, keep, seed), keep).checkpoint()
+    graph = _nearest(_block_links(targets, trees, keep, seed).withColumn("known", F.lit(False)), keep).checkpoint()
 
     def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,17 +142,20 @@ def neighbour_graph(points: DataFrame, keep: int = 20, trees: int = 4, rounds: i
                 nearness.append(near[first, second])
             yield _links(owners, others, nearness)
 
-    for _ in range(rounds):
+    while True:
         farthest = graph.groupBy("a").agg(F.min("nearness").alias("farthest"))
         known = points.join(farthest, F.col("node") == F.col("a")).select(F.col("node").alias("b"), "vector", "farthest")
         # Of the points that have it as a neighbour a point meets the nearest, as many as it has neighbours.
-        turned = _nearest(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "nearness"), keep)
+        turned = _first(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "nearness"), keep)
         pairs = graph.select("a", "b").unionByName(turned.select("a", "b")).distinct().unionByName(
             farthest.select("a", F.col("a").alias("b"))
         )
         groups = pairs.join(known, "b").groupBy("a").agg(F.collect_list(F.struct("b", "vector", "farthest")).alias("known"))
-        graph = _nearest(graph.unionByName(groups.select("known").mapInArrow(introduce, LINKS)), keep).checkpoint()
-    return graph
+        met = groups.select("known").mapInArrow(introduce, LINKS).withColumn("known", F.lit(False))
+        graph = _nearest(graph.withColumn("known", F.lit(True)).unionByName(met), keep).checkpoint()
+        links, new = graph.agg(F.count(F.lit(1)), F.count_if(~F.col("known"))).first()
+        if new <= still * links:
+            return graph.drop("known")
 
 
 def search_graph(graph: DataFrame, points: DataFrame, queries: DataFrame, width: int = 80, seed: int = 1) -> DataFrame:
@@ -157,7 +171,7 @@ def search_graph(graph: DataFrame, points: DataFrame, queries: DataFrame, width:
     asked = queries.select((F.col("query") - shift).alias("node"), "vector", F.lit(False).alias("target"))
     start = _block_links(points.withColumn("target", F.lit(True)).unionByName(asked), 1, width, seed)
     start = start.join(asked.select(F.col("node").alias("a")), "a", "left_semi").withColumn("a", F.col("a") + shift)
-    beam = _nearest(start, width).withColumn("seen", F.lit(False)).checkpoint()
+    beam = _first(start, width).withColumn("seen", F.lit(False)).checkpoint()
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,7 +179,7 @@ def search_graph(graph: DataFrame, points: DataFrame, queries: DataFrame, width:
                 near = np.einsum("ij,ij->i", _unit(batch, "asked"), _unit(batch))
                 yield _links([batch.column("a").to_numpy()], [batch.column("b").to_numpy()], [near])
 
-    asked = queries.select(F.col("query").alias("a"), F.col("vector").alias("asked"))
+    asked = broadcast_if_small(queries.select(F.col("query").alias("a"), F.col("vector").alias("asked")), 16 + 4 * F.size("asked"))
     # A block may hold nothing but queries, which then have no start yet.
     lost = asked.join(beam, "a", "left_anti").checkpoint()
     if not lost.isEmpty():
@@ -177,37 +191,45 @@ def search_graph(graph: DataFrame, points: DataFrame, queries: DataFrame, width:
         steps = ahead.select("a", F.col("b").alias("via")).join(graph.select(F.col("a").alias("via"), "b"), "via").select("a", "b").distinct()
         fresh = steps.join(beam, ["a", "b"], "left_anti").join(points.select(F.col("node").alias("b"), "vector"), "b").join(asked, "a")
         found = fresh.select("a", "b", "asked", "vector").mapInArrow(measure, LINKS).withColumn("seen", F.lit(False))
-        ranked = Window.partitionBy("a").orderBy(F.desc("nearness"), "b")
-        beam = (
-            beam.withColumn("seen", F.lit(True)).unionByName(found)
-            .withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= width).drop("place").checkpoint()
-        )
+        beam = _first(beam.withColumn("seen", F.lit(True)).unionByName(found), width).checkpoint()
         ahead = beam.where("not seen")
     return beam.drop("seen")
 
 
+def _compact(vectors: DataFrame) -> DataFrame:
+    """``vectors`` as single-precision numbers from -1 to 1, which keeps their direction and halves what is shuffled."""
+    largest = F.array_max(F.transform("vector", F.abs))
+    return vectors.withColumn("vector", F.transform("vector", lambda x: (x / largest).cast("float")))
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` rows of ``vectors`` (``vec_id``, ``embedding``) nearest to each row of ``queries`` by cosine, other than itself.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the cosine of the original vectors in double precision; of
     equally near vectors that with the smaller id comes first. Vectors that are NULL, zero, or hold a NULL or non-finite
-    part take no part, nor do those whose length isn't the most frequent one. Equal vectors are one point of the graph,
-    and equal queries are searched for once.
+    part take no part. Vectors of different length have no cosine, so each length is searched on its own. Equal vectors are
+    one point of the graph, and equal queries are searched for once.
     """
     work_root(vectors.sparkSession)
-    usable = usable_vectors(vectors)
-    length = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    usable = usable.where(F.size("vector") == (length[0] if length else 0)).withColumn("content", F.sha2(F.to_json("vector"), 256)).checkpoint()
+    usable = usable_vectors(vectors).withColumn("content", F.sha2(F.to_json("vector"), 256)).checkpoint()
+    asked = usable_vectors(queries).withColumnRenamed("vec_id", "query").dropDuplicates(["query"])
+    asked = asked.withColumn("content", F.sha2(F.to_json("vector"), 256)).checkpoint()
+    lengths = sorted(row[0] for row in asked.select(F.size("vector")).distinct().collect()) or [0]
+    found = [_search_length(*(table.where(F.size("vector") == length) for table in (usable, asked)), count) for length in lengths]
+    return reduce(DataFrame.unionByName, found)
+
+
+def _search_length(usable: DataFrame, asked: DataFrame, count: int) -> DataFrame:
+    """Neighbours of ``asked`` (``query``, ``vector``, ``content``) among ``usable`` (``vec_id``, ``vector``, ``content``), all of one length."""
     first = Window.partitionBy("content").orderBy("vec_id")
     copies = usable.select("content", "vec_id").distinct().withColumn("place", F.row_number().over(first)).where(F.col("place") <= count + 1)
     nodes = copies.groupBy("content").agg(F.min("vec_id").alias("node"), F.array_sort(F.collect_list("vec_id")).alias("ids")).checkpoint()
     points = usable.withColumnRenamed("vec_id", "node").join(nodes, ["content", "node"]).dropDuplicates(["node"]).select("node", "vector").checkpoint()
-    asked = usable_vectors(queries).where(F.size("vector") == (length[0] if length else 0)).withColumnRenamed("vec_id", "query").dropDuplicates(["query"])
-    asked = asked.withColumn("content", F.sha2(F.to_json("vector"), 256)).checkpoint()
     single = asked.groupBy("content").agg(F.min("query").alias("searched"))
     equal = asked.join(single, "content").select(F.col("query").alias("query_id"), "searched", "vector").checkpoint()
     asked = equal.where("query_id = searched").select(F.col("searched").alias("query"), "vector")
-    found = search_graph(neighbour_graph(points), points, asked)
+    compact = _compact(points).checkpoint()
+    found = search_graph(neighbour_graph(compact), compact, _compact(asked).checkpoint())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -164,8 +164,12 @@ def test_neighbours(spark):
     vectors[50:60] = vectors[0]
     table = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
     odd = [(1000, None), (1001, [0.0] * 16), (1002, [float("nan")] + [1.0] * 15), (1003, [None] + [1.0] * 15), (1004, [1.0])]
+    odd += [(1025, [1.0, 2.0]), (1026, [2.0, 1.0])]  # vectors of another length have neighbours of that length
     frame = spark.createDataFrame(table + odd, "vec_id bigint, embedding array<double>")
     found = neighbours.nearest_neighbours(frame, frame.where("vec_id % 25 = 0")).toPandas()
+    other = found[found["query_id"] == 1025]
+    assert list(other["vec_id"]) == [1026] and other["score"].iloc[0] == pytest.approx(0.8)
+    found = found[found["query_id"] != 1025]
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     hits = []
     for query, part in found.groupby("query_id"):
