@@ -2,7 +2,8 @@
 
 NN-descent starts from neighbours found in small blocks of similar vectors and
 improves them with neighbours of neighbours. A query walks the graph from the
-vectors of its own block toward nearer ones.
+vectors of its own block toward nearer ones. An exact check follows, since a
+walk misses near vectors where these lie in all directions alike.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from portalpub.session import work_root
 
 BLOCK = 256
 PLANES = 24
+# Vectors and queries that one group of the exact check compares.
+CHECKED_POINTS, CHECKED_QUERIES = 8192, 32768
 LINKS = "a bigint, b bigint, nearness float"
 
 
@@ -196,6 +199,46 @@ def search_graph(graph: DataFrame, points: DataFrame, queries: DataFrame, width:
     return beam.drop("seen")
 
 
+def _overlooked(found: DataFrame, points: DataFrame, queries: DataFrame, count: int) -> DataFrame:
+    """Links (``a``, ``b``) from ``queries`` to points at least as near as the last of the ``count`` nearest in ``found``.
+
+    Every query meets every point, in groups of bounded size. Of each group a query keeps its ``count`` nearest at most, so that
+    the nearest of all are among the links.
+    """
+    least = _first(found, count).groupBy("a").agg(F.min("nearness").alias("least"), F.count(F.lit(1)).alias("links"))
+    least = least.select(F.col("a").alias("query"), F.when(F.col("links") == count, F.col("least")).alias("least"))
+    columns, rows = (table.count() // size + 1 for table, size in ((points, CHECKED_POINTS), (queries, CHECKED_QUERIES)))
+    column, row = F.pmod(F.hash("node"), F.lit(columns)), F.pmod(F.hash("query"), F.lit(rows))
+    held = points.select("node", "vector", column.alias("column"), F.explode(F.sequence(F.lit(0), F.lit(rows - 1))).alias("row"))
+    asked = queries.join(least, "query", "left").select(
+        "query", "vector", F.coalesce("least", F.lit(-2.0)).alias("least"), row.alias("row"),
+        F.explode(F.sequence(F.lit(0), F.lit(columns - 1))).alias("column"),
+    )
+
+    def directions(table: pa.Table) -> np.ndarray:
+        rows = table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+        rows = rows / np.abs(rows).max(axis=1, keepdims=True)
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
+        owners, others = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        if len(asked) and len(held):
+            held = held.sort_by("node")
+            nodes, vectors = held["node"].to_numpy(), directions(held)
+            for at in range(0, len(asked), BLOCK):
+                part = asked.slice(at, BLOCK)
+                near = (directions(part) @ vectors.T).round(12)
+                # The walk measured in single precision.
+                for query, line, least in zip(part["query"].to_numpy(), near, part["least"].to_numpy()):
+                    close = np.flatnonzero(line >= least - 1e-5)
+                    close = close[np.argsort(-line[close], kind="stable")[:count]]
+                    owners.append(np.full(len(close), query))
+                    others.append(nodes[close])
+        return pa.table({"a": np.concatenate(owners), "b": np.concatenate(others)})
+
+    return asked.groupBy("row", "column").cogroup(held.groupBy("row", "column")).applyInArrow(compare, "a bigint, b bigint")
+
+
 def _compact(vectors: DataFrame) -> DataFrame:
     """``vectors`` as single-precision numbers from -1 to 1, which keeps their direction and halves what is shuffled."""
     largest = F.array_max(F.transform("vector", F.abs))
@@ -208,7 +251,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 5) -
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the cosine of the original vectors in double precision; of
     equally near vectors that with the smaller id comes first. Vectors that are NULL, zero, or hold a NULL or non-finite
     part take no part. Vectors of different length have no cosine, so each length is searched on its own. Equal vectors are
-    one point of the graph, and equal queries are searched for once.
+    one point of the graph, and equal queries are searched for once. The result is exact; the time of the check that makes it
+    so grows with the number of queries times that of vectors.
     """
     work_root(vectors.sparkSession)
     usable = usable_vectors(vectors).withColumn("content", F.sha2(F.to_json("vector"), 256)).checkpoint()
@@ -230,6 +274,8 @@ def _search_length(usable: DataFrame, asked: DataFrame, count: int) -> DataFrame
     asked = equal.where("query_id = searched").select(F.col("searched").alias("query"), "vector")
     compact = _compact(points).checkpoint()
     found = search_graph(neighbour_graph(compact), compact, _compact(asked).checkpoint())
+    # One more than asked for, as the query may be among them.
+    found = found.select("a", "b").unionByName(_overlooked(found, points, asked, count + 1)).distinct()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -239,7 +285,7 @@ def _search_length(usable: DataFrame, asked: DataFrame, count: int) -> DataFrame
                 yield pa.RecordBatch.from_pydict({"searched": batch.column("a"), "node": batch.column("b"), "score": cosine})
 
     scored = (
-        found.select("a", "b").join(points.withColumnRenamed("node", "b"), "b").join(asked.select(F.col("query").alias("a"), F.col("vector").alias("asked")), "a")
+        found.join(points.withColumnRenamed("node", "b"), "b").join(asked.select(F.col("query").alias("a"), F.col("vector").alias("asked")), "a")
         .select("a", "b", "asked", "vector").mapInArrow(score, "searched bigint, node bigint, score double")
     )
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

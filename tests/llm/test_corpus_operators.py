@@ -183,6 +183,20 @@ def test_neighbours(spark):
     assert neighbours.nearest_neighbours(frame.limit(0), frame.limit(0)).count() == 0
 
 
+def test_vectors_in_all_directions_find_their_true_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CHECKED_POINTS", 700)
+    monkeypatch.setattr(neighbours, "CHECKED_QUERIES", 20)
+    vectors = np.random.default_rng(8).normal(size=(3000, 96))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest_neighbours(frame, frame.where("vec_id % 50 = 0")).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit[::50] @ unit.T
+    near[np.arange(60), np.arange(0, 3000, 50)] = -2
+    best = np.argsort(-near, axis=1)[:, :5]
+    assert {(r["query_id"], r["rank"]): r["vec_id"] for r in found} == {
+        (50 * i, place + 1): vec_id for i, line in enumerate(best) for place, vec_id in enumerate(line)}
+
+
 def test_many_alike_queries_all_find_neighbours(spark):
     # 700 queries are equal, 1,400 more differ only in length, so that all have the same direction.
     vectors = np.random.default_rng(3).normal(size=(300, 8))
