@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -140,3 +141,13 @@ def test_many_parts_join_into_one_exact_file(spark, sf001, tmp_path):
         "description", F.when(F.col("description") != "\\N", F.col("description"))
     )
     assert spark_rows(back)[1] == spark_rows(expected)[1]
+
+
+def test_one_file_never_gets_more_names_than_file_systems_allow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_export, "NAMES_PER_FILE", 5, raising=False)
+    (tmp_path / "source.csv").write_text("1,a\n")
+    targets = [(str(tmp_path / "source.csv"), str(tmp_path / "out" / f"{i}.csv")) for i in range(40)]
+    done = csv_export.copy_files(spark.createDataFrame(targets, "source string, target string"), 3).collect()
+    assert {(r["target"], r["bytes"]) for r in done} == {(target, 4) for _, target in targets}
+    assert all(Path(target).read_text() == "1,a\n" for _, target in targets)
+    assert max(Path(target).stat().st_nlink for _, target in targets) < 20
