@@ -151,3 +151,15 @@ def test_one_file_never_gets_more_names_than_file_systems_allow(spark, tmp_path,
     assert {(r["target"], r["bytes"]) for r in done} == {(target, 4) for _, target in targets}
     assert all(Path(target).read_text() == "1,a\n" for _, target in targets)
     assert max(Path(target).stat().st_nlink for _, target in targets) < 20
+
+
+def test_a_large_extract_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_export, "RANGE_BYTES", 5000, raising=False)
+    df = _odd_table(spark).crossJoin(spark.range(20).withColumnRenamed("id", "copy"))
+    target = str(tmp_path / "large.csv")
+    csv_export.export_csv(spark, df, target)
+    back = csv_export.read_csv_extract(spark, target, df.schema)
+    assert back.schema.simpleString() == csv_export.extract_schema(df.schema).simpleString()
+    assert back.select(F.spark_partition_id()).distinct().count() > 5
+    expected = df.select("id", F.when(F.col("text") != "\\N", F.col("text")).alias("text"), F.to_json("items").alias("items"), "at", "copy")
+    assert sorted(back.collect(), key=str) == sorted(expected.collect(), key=str)
