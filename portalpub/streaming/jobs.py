@@ -51,13 +51,21 @@ def newly_due(batch: Batch, key: list[str], value_cols: list[str], is_due: Calla
 
     def due(writes: DataFrame) -> DataFrame:
         judged = with_previous_write(writes, key, ["deleted", *value_cols])
-        equal = Window.partitionBy(*columns).orderBy("seq")
-        return judged.where(~F.col("deleted") & is_due(F.col("prev"))).select(*columns, "seq", F.row_number().over(equal).alias("_time"))
+        return judged.where(~F.col("deleted") & is_due(F.col("prev"))).select(*columns, "seq")
+
+    def counted(writes: DataFrame) -> DataFrame:
+        return due(writes).withColumn("_time", F.row_number().over(Window.partitionBy(*columns).orderBy("seq")))
 
     written = [*columns, "seq", "deleted"]
-    now, before = due(batch.earlier.select(written).unionByName(batch.fresh.select(written))).alias("now"), due(batch.earlier.select(written)).alias("before")
-    same = [F.col(f"now.{c}").eqNullSafe(F.col(f"before.{c}")) for c in [*columns, "_time"]]
-    return now.join(before, reduce(and_, same), "left_anti").drop("_time")
+    if batch.earlier.isEmpty():
+        found = due(batch.fresh.select(written))
+    else:
+        now, before = counted(batch.earlier.select(written).unionByName(batch.fresh.select(written))).alias("now"), counted(batch.earlier.select(written)).alias("before")
+        same = [F.col(f"now.{c}").eqNullSafe(F.col(f"before.{c}")) for c in [*columns, "_time"]]
+        found = now.join(before, reduce(and_, same), "left_anti").drop("_time")
+    # Stored, since what is sent depends on these rows in several ways.
+    found.write.mode("overwrite").parquet(f"{batch.scratch_dir}/due")
+    return batch.spark.read.parquet(f"{batch.scratch_dir}/due")
 
 
 def newest_links(batch: Batch, key: list[str], columns: list[str]) -> DataFrame:

@@ -200,3 +200,15 @@ def test_a_batch_reads_only_the_shares_of_its_keys(spark):
     consumer.run_available()
     assert seen == [0, 1]
     assert 0 < consumer.writes_before(9, [3]).count() < 100
+
+
+def test_rows_due_are_stored_before_they_are_sent(spark, tmp_path):
+    rows = [("a", "u1", "T", 1, False), ("a", "u1", "T", 2, False), ("a", "u2", "T", 3, False), ("b", "u1", "T", 4, True)]
+    fields = "resource_id string, presigned_url string, table_name string, seq bigint, deleted boolean"
+    spark.createDataFrame(rows, fields).withColumn("written_at", F.lit(SAMPLE_SETTINGS.now)).write.parquet(str(tmp_path / "log"))
+    consumer = sj.resource_refresh_consumer(spark, str(tmp_path / "log"), str(tmp_path / "base"))
+    seen = []
+    handle = consumer.handler
+    consumer.handler = lambda batch: (handle(batch), seen.extend(spark.read.parquet(f"{batch.scratch_dir}/due").collect()))
+    consumer.run_available()
+    assert sorted(r["seq"] for r in seen) == [1, 3]
