@@ -153,6 +153,18 @@ def test_one_file_never_gets_more_names_than_file_systems_allow(spark, tmp_path,
     assert max(Path(target).stat().st_nlink for _, target in targets) < 20
 
 
+def test_a_file_with_very_many_names_is_stored_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_export, "NAMES_PER_FILE", 5)
+    run = tmp_path / "run"
+    run.mkdir()
+    (run / "source.csv").write_text("1,a\n")
+    targets = [(str(run / "source.csv"), str(run / "out" / f"{i}.csv")) for i in range(40)]
+    csv_export.copy_files(spark.createDataFrame(targets, "source string, target string"), 3).collect()
+    assert len({Path(target).stat().st_ino for _, target in targets}) == 1
+    moved = run.rename(tmp_path / "moved")
+    assert [(moved / "out" / f"{i}.csv").read_text() for i in range(40)] == ["1,a\n"] * 40
+
+
 def test_a_large_extract_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_export, "RANGE_BYTES", 5000, raising=False)
     df = _odd_table(spark).crossJoin(spark.range(20).withColumnRenamed("id", "copy"))
