@@ -6,6 +6,7 @@ import datetime as dt
 from dataclasses import dataclass, replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from portalpub.functions import links
@@ -78,6 +79,14 @@ def test_each_table_gets_a_file_with_its_own_rows(spark, tmp_path):
     assert read_csv_extract(spark, f"{root}/d/s/many.csv", contents.select("n", "note").schema).count() == 50
 
 
+def test_many_small_tables_are_written_by_many_tasks(spark, tmp_path):
+    keys = spark.range(60).selectExpr("'DB' AS database_name", "'S' AS schema_name", "concat('T', id) AS table_name")
+    contents = keys.select("*", F.lit("text").alias("description"))
+    done = export_contents(spark, keys, contents, str(tmp_path / "extracts"), str(tmp_path / "run"))
+    assert {(r["rows"], r["error"]) for r in done.collect()} == {(1, None)} and done.count() == 60
+    assert len(list((tmp_path / "run" / "written").glob("part-*"))) > 4
+
+
 def test_next_day_refreshes_what_was_published_and_a_rerun_calls_nobody(spark, sf001, tmp_path):
     state = f"file:{tmp_path}/state"
     first = publish_jobs.publish_then_refresh(spark, sf001, state_dir=state).collect()
