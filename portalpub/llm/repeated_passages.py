@@ -21,6 +21,7 @@ from portalpub.llm.text_hashes import WordHasher, text_batches
 from portalpub.session import work_root
 
 PART = 64
+BESIDE = 31
 PIECE = 1 << 21
 
 
@@ -87,6 +88,21 @@ def _runs(hasher: StringHasher, data: np.ndarray, length: int) -> dict[str, np.n
     return {"again": again, "part": least[start].view(np.int64), "run": run.view(np.int64), "start": start.astype(np.int32), "count": count.astype(np.int32)}
 
 
+def _cores(hasher: StringHasher, data: np.ndarray, length: int) -> np.ndarray:
+    """For each string the least hash among its parts that are only ``BESIDE`` bytes shorter; neighbours often share it."""
+    return _sliding(hasher.hashes(data, length - BESIDE), BESIDE + 1, np.minimum, (1 << 64) - 1)
+
+
+def _packed(strings: np.ndarray, core: np.ndarray, places: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+    """The ``strings`` at the ascending ``places``, with one row for neighbours of the same ``core``, and the ``start`` of the first."""
+    heads = np.flatnonzero(np.concatenate([[True], (np.diff(places) != 1) | (core[places[1:]] != core[places[:-1]])]))
+    ends = pa.array([*heads, len(places)], pa.int32())
+    return {
+        "core": core[places[heads]].view(np.int64), "start": places[heads].astype(np.int32),
+        "strings": pa.ListArray.from_arrays(ends, pa.array(strings[places].view(np.int64))),
+    }
+
+
 def _places(runs: pa.Scalar) -> np.ndarray:
     """First bytes of all strings in a list of runs."""
     start, count = (runs.values.field(f).to_numpy().astype(np.int64) for f in ("start", "count"))
@@ -143,19 +159,20 @@ def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         hasher = StringHasher()
         for part, data, offsets in text_batches(batches):
             for row, (content, start, end) in enumerate(zip(part.column("content").to_pylist(), offsets, offsets[1:])):
-                places = _places(part.column("compared")[row])
-                whole = hasher.hashes(data[start:end], length)[places].view(np.int64)
+                places = np.sort(_places(part.column("compared")[row]))
+                strings, core = hasher.hashes(data[start:end], length), _cores(hasher, data[start:end], length)
                 for low in range(0, len(places), 1 << 16):
-                    chosen = places[low : low + (1 << 16)]
-                    yield pa.RecordBatch.from_pydict({
-                        "string": whole[low : low + (1 << 16)], "content": np.full(len(chosen), content, np.int64), "place": chosen.astype(np.int32),
-                    })
+                    packed = _packed(strings, core, places[low : low + (1 << 16)])
+                    yield pa.RecordBatch.from_pydict(packed | {"content": np.full(len(packed["start"]), content, np.int64)})
 
-    same = Window.partitionBy("string")
+    # Neighbouring strings with a common core travel in one row, which takes far less room than a row for each.
+    same = Window.partitionBy("core", "string")
     where = F.struct("content", "place")
     repeated = (
         candidates.join(shared.where("size(compared) > 0"), "content").select("content", "text", "compared")
-        .mapInArrow(compare, "string bigint, content bigint, place int")
+        .mapInArrow(compare, "core bigint, start int, strings array<bigint>, content bigint").repartition("core")
+        .select("core", "content", "start", F.posexplode("strings").alias("after", "string"))
+        .select("core", "string", "content", (F.col("start") + F.col("after")).alias("place"))
         .select("content", "place", (F.min(where).over(same) != F.max(where).over(same)).alias("repeated"))
         .where("repeated").groupBy("content").agg(F.collect_set("place").alias("places")).checkpoint()
     )

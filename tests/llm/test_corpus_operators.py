@@ -207,6 +207,21 @@ def test_many_alike_queries_all_find_neighbours(spark):
     assert {r["vec_id"] for r in found if r["rank"] == 1} == {7}
 
 
+def test_strings_that_are_compared_share_rows():
+    rng, hasher = np.random.default_rng(5), repeated_passages.StringHasher()
+    shared = rng.integers(0, 256, 260, np.uint8)
+    packed = []
+    for before in (500, 901):
+        data = np.concatenate([rng.integers(0, 256, before, np.uint8), shared, rng.integers(0, 256, 700, np.uint8)])
+        strings, core = hasher.hashes(data, 200), repeated_passages._cores(hasher, data, 200)
+        rows = repeated_passages._packed(strings, core, np.arange(len(strings)))
+        assert 8 * len(rows["start"]) < len(strings)
+        assert np.array_equal(rows["strings"].values.to_numpy(), strings.view(np.int64))
+        packed.append({(c, s) for c, found in zip(rows["core"].tolist(), rows["strings"].to_pylist()) for s in found})
+    # Every string of the shared passage meets its like under the same core.
+    assert len(packed[0] & packed[1]) == 61
+
+
 def test_repeated_passages(docs, empty):
     texts = {i: (t or "").encode() for i, t, *_ in rows()}
     starts = Counter(t[k : k + 200] for t in texts.values() for k in range(len(t) - 199))
