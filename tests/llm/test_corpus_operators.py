@@ -12,11 +12,12 @@ from collections import Counter, defaultdict
 from datetime import datetime, timezone
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from portalpub.llm import (
-    decontamination, language_id, linking, mixing, near_duplicates, neighbours, quality, repeated_passages, sharding, simple8b, token_files, warc,
+    decontamination, language_id, linking, mixing, near_duplicates, neighbours, quality, repeated_passages, sharding, simple8b, text_hashes, token_files, warc,
 )
 
 DOCS = "doc_id bigint, text string, lang string, source string, place int, size string"
@@ -207,6 +208,13 @@ def test_many_alike_queries_all_find_neighbours(spark):
     assert {r["vec_id"] for r in found if r["rank"] == 1} == {7}
 
 
+def test_texts_are_read_in_small_parts():
+    batch = pa.RecordBatch.from_pydict({"text": ["abcd " * 20_000] * 60 + [None, ""]})
+    parts = [(len(part), len(data)) for part, data, _ in text_hashes.text_batches([batch])]
+    assert sum(rows for rows, _ in parts) == 62 and sum(size for _, size in parts) == 6_000_000
+    assert max(size for _, size in parts) <= (2 << 20) + 100_000
+
+
 def test_strings_that_are_compared_share_rows():
     rng, hasher = np.random.default_rng(5), repeated_passages.StringHasher()
     shared = rng.integers(0, 256, 260, np.uint8)
