@@ -160,11 +160,14 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tup
         "shard", "lang", "number", "phrase", "lo", "n")
     totals = words.groupBy("lang").agg(F.sum("n").alias("total")).checkpoint()
     none = F.array().cast("array<bigint>")
-    single = words.groupBy("lang", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= least).select(
-        F.monotonically_increasing_id().alias("id"), "lang", "phrase", "a", none.alias("heads"), none.alias("tails"),
-        F.lit(None).cast("bigint").alias("rest"), F.lit(None).cast("bigint").alias("front"),
+    # All shards' entries of a word meet once; the least of their numbers is the word's id.
+    entries = words.withColumn("entry", F.monotonically_increasing_id())
+    same = Window.partitionBy("lang", "phrase")
+    entries = entries.withColumn("a", F.sum("n").over(same)).withColumn("id", F.min("entry").over(same)).where(F.col("a") >= least).checkpoint()
+    single = entries.where("entry = id").select(
+        "id", "lang", "phrase", "a", none.alias("heads"), none.alias("tails"), F.lit(None).cast("bigint").alias("rest"), F.lit(None).cast("bigint").alias("front")
     ).checkpoint()
-    known = words.join(single.select("lang", "phrase", "id"), ["lang", "phrase"]).select("shard", "number", "id", "lo", "n")
+    known = entries.select("shard", "number", "id", "lo", "n")
     known = intervals = _store_by_shard(known, "phrases-1")
     tables = [single]
     for length in range(2, longest + 1):
