@@ -3,11 +3,15 @@
 Texts are dealt into shards, each with an FM-index over its word numbers: the Burrows-Wheeler transform of the word
 sequence. Frequent phrases are intervals of it. They are extended backward by one word at a time in every shard, and the
 counts of all shards are summed before the next word, so that only phrases that are frequent overall grow further.
+
+Nearly all words and extensions are rare. So that these needn't meet, all shards first add up their counts by a few bits of
+hashes: where such a sum stays below the least count, so does each phrase in it. Only the others are counted by themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +22,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from portalpub.llm.joins import broadcast_if_small
+from portalpub.llm.text_hashes import WordHasher, mix
 from portalpub.session import new_run_dir, work_root
 from portalpub.sources.files import exists, open_filesystem, qualified
 
 SHARD_BYTES = 8 << 20
-SHARD = "shard bigint, lang string, transform binary, width int, words array<struct<word: string, lo: int, n: int>>"
+SHARD = "shard bigint, lang string, total bigint, transform binary, width int, words array<struct<word: string, lo: int, n: int>>"
+SUMS = "slice int, places binary, counts binary"
+INTERVALS = "id bigint, first bigint, rest bigint, a bigint, lo int, n int, named boolean, shard bigint"
 BREAKS, SPACES = b".,;:!?\n\v\f\r", b" \t"
 
 
@@ -69,25 +76,60 @@ def extend(bwt: np.ndarray, lo: np.ndarray, n: np.ndarray) -> tuple[np.ndarray,
     return owner[first], bwt[places[first]].astype(np.int64), leads[places[first]], count
 
 
-def _shards(docs: DataFrame, depth: int) -> DataFrame:
-    """Indexes of about ``SHARD_BYTES`` of text in one language; a larger text has a shard of its own."""
-    schema = to_arrow_schema(StructType.fromDDL(SHARD))
+def _sums(hashes: np.ndarray, n: np.ndarray, bits: int, least: int) -> pa.RecordBatch:
+    """One shard's counts ``n`` by the first ``bits`` bits of ``hashes``, in slices of 65,536 places."""
+    order = np.argsort(hashes)
+    places = hashes[order] >> np.uint64(64 - bits)
+    counts = np.minimum(n[order], least).astype("<u4")
+    slices, heads = np.unique(places >> np.uint64(16), return_index=True)
+    low = places.astype("<u2")
+    parts = list(zip(heads, [*heads[1:], len(places)]))
+    return pa.RecordBatch.from_arrays([
+        pa.array(slices.astype(np.int32)), pa.array([low[a:b].tobytes() for a, b in parts], pa.binary()), pa.array([counts[a:b].tobytes() for a, b in parts], pa.binary()),
+    ], names=["slice", "places", "counts"])
 
-    def index(lang: str, texts: list[bytes], number: int) -> pa.RecordBatch:
-        from pyspark import TaskContext
 
-        words, sequence = word_sequence(texts)
-        bwt = transform(sequence, depth)
-        counts = np.bincount(sequence, minlength=len(words) + 1)
-        width = next(w for w in (2, 4) if len(words) < 1 << (8 * w))
-        listed = pa.StructArray.from_arrays(
-            [words.cast(pa.large_string()).cast(pa.string()), pa.array((np.cumsum(counts) - counts)[1:], pa.int32()), pa.array(counts[1:], pa.int32())], ["word", "lo", "n"]
-        )
-        offsets = pa.array([0, len(listed)], pa.int32())
-        return pa.RecordBatch.from_arrays([
-            pa.array([(TaskContext.get().partitionId() << 24) + number]), pa.array([lang]), pa.array([bwt.astype(f"<u{width}").tobytes()], pa.binary()),
-            pa.array([width], pa.int32()), pa.ListArray.from_arrays(offsets, listed),
-        ], names=schema.names)
+def _store_frequent_places(sums: DataFrame, least: int, name: str) -> str:
+    """Add up the ``sums`` of all shards, write which places reach ``least`` as bitmaps, and return their folder."""
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = np.zeros(1 << 16)
+        for places, counts in zip(rows.column("places"), rows.column("counts")):
+            total += np.bincount(np.frombuffer(places.as_py(), "<u2"), np.frombuffer(counts.as_py(), "<u4"), 1 << 16)
+        return pa.table({"slice": rows.column("slice")[:1].cast(pa.int32()), "bitmap": pa.array([np.packbits(total >= least).tobytes()], pa.binary())})
+
+    spark = sums.sparkSession
+    path = qualified(spark, new_run_dir(spark, name))
+    sums.groupBy("slice").applyInArrow(add, "slice int, bitmap binary").write.parquet(path)
+    return path
+
+
+class FrequentPlaces:
+    """Tells of hashes whether the places that :func:`_store_frequent_places` wrote to ``folder`` allow them to be frequent."""
+
+    def __init__(self, folder: str, bits: int):
+        filesystem, inner = open_filesystem(folder)
+        self.bits, self.bitmap = bits, np.zeros((1 << (bits - 16), 1 << 13), np.uint8)
+        stored = pq.read_table(inner, filesystem=filesystem)
+        for number, bitmap in zip(stored.column("slice").to_pylist(), stored.column("bitmap")):
+            self.bitmap[number] = np.frombuffer(bitmap.as_py(), np.uint8)
+        self.bitmap = self.bitmap.ravel()
+
+    def allow(self, hashes: np.ndarray) -> np.ndarray:
+        places = hashes >> np.uint64(64 - self.bits)
+        return (self.bitmap[places >> np.uint64(3)] << (places & np.uint64(7)).astype(np.uint8)) & 128 > 0
+
+
+def _word_hashes(words: pa.Array, lang: str) -> np.ndarray:
+    """Hashes of the different words of a language."""
+    _, offsets, data = words.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[words.offset : words.offset + len(words) + 1] if len(words) else np.zeros(1, np.int64)
+    text = np.frombuffer(data, np.uint8) if len(words) else np.zeros(0, np.uint8)
+    return mix(WordHasher().hashes(text, offsets[:-1], offsets[1:])[0] ^ np.uint64(zlib.crc32(lang.encode())))
+
+
+def _by_shard(docs: DataFrame, describe: Callable[[str, list[bytes], int], pa.RecordBatch], schema: str) -> DataFrame:
+    """What ``describe`` says of each shard: about ``SHARD_BYTES`` of text in one language; a larger text has a shard of its own."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, sizes, number = {}, {}, 0
@@ -97,14 +139,48 @@ def _shards(docs: DataFrame, depth: int) -> DataFrame:
                 waiting.setdefault(lang, []).append(text)
                 sizes[lang] = sizes.get(lang, 0) + len(text) + 1
                 if sizes[lang] >= SHARD_BYTES:
-                    yield index(lang, waiting.pop(lang), number)
+                    yield describe(lang, waiting.pop(lang), number)
                     number += 1
                     del sizes[lang]
         for lang, texts in waiting.items():
-            yield index(lang, texts, number)
+            yield describe(lang, texts, number)
             number += 1
 
-    return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(deal, SHARD)
+    return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(deal, schema)
+
+
+def _shards(docs: DataFrame, depth: int, least: int, bits: int) -> DataFrame:
+    """Indexes of all shards. Words that are rare in all of them together end a piece of text, as no frequent phrase holds one."""
+    names = to_arrow_schema(StructType.fromDDL(SHARD)).names
+
+    def count(lang: str, texts: list[bytes], number: int) -> pa.RecordBatch:
+        words, sequence = word_sequence(texts)
+        return _sums(_word_hashes(words, lang), np.bincount(sequence, minlength=len(words) + 1)[1:], bits, least)
+
+    folder = _store_frequent_places(_by_shard(docs, count, SUMS), least, "words")
+
+    def index(lang: str, texts: list[bytes], number: int) -> pa.RecordBatch:
+        from pyspark import TaskContext
+
+        words, sequence = word_sequence(texts)
+        total = int(np.count_nonzero(sequence))
+        kept = FrequentPlaces(folder, bits).allow(_word_hashes(words, lang))
+        words = words.filter(pa.array(kept))
+        sequence = np.concatenate([[0], np.where(kept, np.cumsum(kept), 0)])[sequence]
+        sequence = sequence[(sequence > 0) | (np.roll(sequence, 1) > 0)]
+        bwt = transform(sequence, depth)
+        counts = np.bincount(sequence, minlength=len(words) + 1)
+        width = next(w for w in (2, 4) if len(words) < 1 << (8 * w))
+        listed = pa.StructArray.from_arrays(
+            [words.cast(pa.large_string()).cast(pa.string()), pa.array((np.cumsum(counts) - counts)[1:], pa.int32()), pa.array(counts[1:], pa.int32())], ["word", "lo", "n"]
+        )
+        offsets = pa.array([0, len(listed)], pa.int32())
+        return pa.RecordBatch.from_arrays([
+            pa.array([(TaskContext.get().partitionId() << 24) + number]), pa.array([lang]), pa.array([total]),
+            pa.array([bwt.astype(f"<u{width}").tobytes()], pa.binary()), pa.array([width], pa.int32()), pa.ListArray.from_arrays(offsets, listed),
+        ], names=names)
+
+    return _by_shard(docs, index, SHARD)
 
 
 def _store_by_shard(rows: DataFrame, name: str) -> str:
@@ -115,17 +191,19 @@ def _store_by_shard(rows: DataFrame, name: str) -> str:
     return path
 
 
-def _extended(shards: DataFrame, words: str, intervals: str) -> DataFrame:
+def _extended(shards: DataFrame, words: str, intervals: str, least: int, bits: int, name: str) -> DataFrame:
     """Intervals of one word more: that ``first`` word, the phrase (``rest``) that it precedes, ``shard``, ``lo`` and ``n``.
 
     The tables of each shard's frequent ``words`` and ``intervals`` are read beside its index, so that no index is ever shuffled.
+    Of the phrases that occur less than ``least`` times in all shards together, few are left.
     """
 
     def beside(folder: str, shard: int) -> pa.Table | None:
         filesystem, inner = open_filesystem(f"{folder}/shard={shard}")
         return pq.read_table(inner, filesystem=filesystem, partitioning=None) if exists(f"{folder}/shard={shard}") else None
 
-    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extensions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+        """Each shard, the hashes of its extended phrases, and their first words, rests, starts and lengths."""
         for batch in batches:
             for row in range(len(batch)):
                 shard, width = batch.column("shard")[row].as_py(), batch.column("width")[row].as_py()
@@ -138,13 +216,26 @@ def _extended(shards: DataFrame, words: str, intervals: str) -> DataFrame:
                 lo, n, phrase = (asked.column(c).to_numpy().astype(np.int64) for c in ("lo", "n", "id"))
                 owner, before, start, count = extend(bwt, lo, n)
                 kept = word[before] >= 0
-                yield pa.RecordBatch.from_pydict({
-                    "shard": pa.array(np.full(int(kept.sum()), shard), pa.int64()),
-                    "first": pa.array(word[before[kept]]), "rest": pa.array(phrase[owner[kept]]),
-                    "lo": pa.array(start[kept], pa.int32()), "n": pa.array(count[kept], pa.int32()),
-                })
+                first, rest = word[before[kept]], phrase[owner[kept]]
+                yield shard, mix(mix(first.astype(np.uint64)) + rest.astype(np.uint64)), [first, rest, start[kept], count[kept]]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, hashes, columns in extensions(batches):
+            yield _sums(hashes, columns[-1], bits, least)
+
+    indexes = shards.select("shard", "transform", "width")
+    folder = _store_frequent_places(indexes.mapInArrow(count, SUMS), least, name)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = FrequentPlaces(folder, bits)
+        for shard, hashes, columns in extensions(batches):
+            kept = frequent.allow(hashes)
+            first, rest, lo, n = (c[kept] for c in columns)
+            yield pa.RecordBatch.from_pydict({
+                "shard": pa.array(np.full(len(n), shard), pa.int64()), "first": first, "rest": rest, "lo": pa.array(lo, pa.int32()), "n": pa.array(n, pa.int32()),
+            })
 
-    return shards.select("shard", "transform", "width").mapInArrow(step, "shard bigint, first bigint, rest bigint, lo int, n int")
+    return indexes.mapInArrow(select, "shard bigint, first bigint, rest bigint, lo int, n int")
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tuple[list[DataFrame], DataFrame]:
@@ -155,10 +246,14 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tup
     number of all words (``total``) of each language.
     """
     work_root(docs.sparkSession)
-    shards = _shards(docs, longest).checkpoint()
+    spark = docs.sparkSession
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Each place then stands for far fewer words than ``least``, up to 2^28 places; with more text it only tells less.
+    bits = min(max((4 * size // least).bit_length(), 16), 28)
+    shards = _shards(docs, longest, least, bits).checkpoint()
     words = shards.select("shard", "lang", F.posexplode("words").alias("number", "entry")).select("shard", "lang", F.col("number") + 1, "entry.*").toDF(
         "shard", "lang", "number", "phrase", "lo", "n")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("total")).checkpoint()
+    totals = shards.groupBy("lang").agg(F.sum("total").alias("total")).checkpoint()
     none = F.array().cast("array<bigint>")
     # All shards' entries of a word meet once; the least of their numbers is the word's id.
     entries = words.withColumn("entry", F.monotonically_increasing_id())
@@ -171,15 +266,12 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tup
     known = intervals = _store_by_shard(known, "phrases-1")
     tables = [single]
     for length in range(2, longest + 1):
-        # Far more phrases are found than are frequent; as Parquet they take a fraction of a checkpoint's room.
-        path = new_run_dir(docs.sparkSession, f"phrases-{length}")
-        _extended(shards, known, intervals).write.parquet(path)
-        found = docs.sparkSession.read.parquet(path)
-        counted = found.groupBy("first", "rest").agg(F.sum("n").alias("a")).where(F.col("a") >= least).select(
-            F.monotonically_increasing_id().alias("id"), "first", "rest", "a").checkpoint()
-        if length < longest:
-            frequent = found.join(broadcast_if_small(counted.drop("a"), 24), ["first", "rest"])
-            intervals = _store_by_shard(frequent.select("shard", "id", "lo", "n"), f"intervals-{length}")
+        # As with words, all shards' intervals of a phrase meet once, and the least of their numbers is its id.
+        found = _extended(shards, known, intervals, least, bits, f"places-{length}").withColumn("entry", F.monotonically_increasing_id())
+        same = Window.partitionBy("first", "rest")
+        found = found.withColumn("a", F.sum("n").over(same)).withColumn("id", F.min("entry").over(same)).where(F.col("a") >= least)
+        intervals = _store_by_shard(found.select("id", "first", "rest", "a", "lo", "n", (F.col("entry") == F.col("id")).alias("named"), "shard"), f"phrases-{length}")
+        counted = spark.read.schema(INTERVALS).parquet(intervals).where("named").select("id", "first", "rest", "a")
         shorter = tables[-1]
         rests = shorter.select(F.col("id").alias("rest"), "lang", F.col("phrase").alias("ending"), F.col("a").alias("rest_a"), "tails", F.col("front").alias("middle"))
         begins = single.select(F.col("id").alias("first"), F.col("phrase").alias("beginning"))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from portalpub.llm import phrases
+from portalpub.session import new_run_dir
 
 LOWER = {c: c + 32 for c in range(65, 91)}
 
@@ -63,3 +64,15 @@ def test_extension_of_intervals():
     at = start[before == 1]
     _, before, _, n = phrases.extend(bwt, at, n[before == 1])
     assert dict(zip(before.tolist(), n.tolist())) == {0: 1, 2: 2}
+
+
+def test_rare_phrases_are_not_stored(spark, monkeypatch):
+    """Here every word is frequent, but only one phrase is."""
+    paths = {}
+    monkeypatch.setattr(phrases, "new_run_dir", lambda spark, name: paths.setdefault(name, new_run_dir(spark, name)))
+    draw = random.Random(5)
+    texts = [(" ".join(f"w{draw.randrange(300)}" for _ in range(400)) + ". the old mill", "en") for _ in range(50)]
+    found = phrases.collocations(spark.createDataFrame(texts, "text string, lang string").repartition(3), least=20)
+    assert [r.phrase for r in found.collect()] == ["the old mill"]
+    # Each of three parts holds both pairs of the phrase.
+    assert spark.read.schema("n int").parquet(paths["phrases-2"]).count() == 6
