@@ -23,7 +23,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def text_batches(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 1 << 21) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def text_batches(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 1 << 19) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut batches into parts of bounded text, each with its UTF-8 bytes and the texts' offsets in them.
 
     A part is larger only if a single text is; NULL is an empty text.

@@ -212,7 +212,7 @@ def test_texts_are_read_in_small_parts():
     batch = pa.RecordBatch.from_pydict({"text": ["abcd " * 20_000] * 60 + [None, ""]})
     parts = [(len(part), len(data)) for part, data, _ in text_hashes.text_batches([batch])]
     assert sum(rows for rows, _ in parts) == 62 and sum(size for _, size in parts) == 6_000_000
-    assert max(size for _, size in parts) <= (2 << 20) + 100_000
+    assert max(size for _, size in parts) <= (1 << 19) + 100_000
 
 
 def test_strings_that_are_compared_share_rows():
